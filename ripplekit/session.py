@@ -63,3 +63,25 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     local = base[len("file:"):] if base.startswith("file:") else base
     os.makedirs(local, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+
+
+_SHIPPED_ATTR = "_ripplekit_shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Operators that run Python in tasks (pandas functions) call this; it adds a
+    zip of the package to the context like ``--py-files`` would. Clusters that
+    install the package on every executor do not need it, and it is harmless.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, _SHIPPED_ATTR, False):
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="ripplekit-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out_dir, "ripplekit"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    setattr(sc, _SHIPPED_ATTR, True)

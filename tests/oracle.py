@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -29,33 +28,47 @@ def duck_rows(sql: str, folder: str, prelude: list[str] = ()) -> tuple[list[str]
     return cols, cur.fetchall()
 
 
-def _canon_value(v, digits: int):
+def _canon_value(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
-        return round(v.timestamp() * 1000)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+        return round(v.timestamp() * 1_000_000)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return v.item()
     return v
 
 
-def canon(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_canon_value(v, digits) for v in r) for r in rows)
+def _key(row):
+    return tuple((0, "") if v is None else (1, "nan") if isinstance(v, float) and math.isnan(v)
+                 else (2, str(round(v, 3))) if isinstance(v, float) else (3, str(v)) for v in row)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, sql: str, folder: str, prelude: list[str] = (), digits: int = 6):
+def compare(s_rows, d_rows, rel: float = 1e-9):
+    a = sorted((tuple(_canon_value(v) for v in r) for r in s_rows), key=_key)
+    b = sorted((tuple(_canon_value(v) for v in r) for r in d_rows), key=_key)
+    if len(a) != len(b):
+        sa, sb = set(a), set(b)
+        raise AssertionError(f"{len(a)} rows vs {len(b)} expected; only in result {list(sa - sb)[:5]}; "
+                             f"only expected {list(sb - sa)[:5]}")
+    for x, y in zip(a, b):
+        if len(x) != len(y) or not all(_close(p, q, rel) for p, q in zip(x, y)):
+            raise AssertionError(f"row differs: {x} vs expected {y}")
+
+
+def assert_same(df, sql: str, folder: str, prelude: list[str] = (), rel: float = 1e-9):
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(sql, folder, prelude)
     assert s_cols == d_cols, (s_cols, d_cols)
-    a, b = canon(s_rows, digits), canon(d_rows, digits)
-    if a != b:
-        only_s = list((a - b).items())[:5]
-        only_d = list((b - a).items())[:5]
-        raise AssertionError(f"{len(s_rows)} spark rows vs {len(d_rows)} duckdb rows; "
-                             f"only in spark {only_s}; only in duckdb {only_d}")
+    compare(s_rows, d_rows, rel)
