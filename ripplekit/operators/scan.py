@@ -72,6 +72,7 @@ class Running:
     name: str
     kind: str
     col: str | None = None
+    exclusive: bool = False   # only rows with a strictly smaller (single) order value
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Running],
@@ -80,9 +81,10 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
     chunked = with_chunks(df, chunk_col or order[0], rows_per_chunk)
     order_cols = [F.col(o) for o in order]
     w_in = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    inner_exprs, part_exprs, prior_exprs = [], [F.count(F.lit(1)).alias("_n")], []
+    w_ex = Window.partitionBy(*keys, CHUNK).orderBy(*order_cols).rangeBetween(Window.unboundedPreceding, -1)
+    inner_exprs, part_exprs, prior_exprs = [], [F.count(F.lit(1)).alias("_rows")], []
     w_prior = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    prior_exprs.append(F.sum("_n").over(w_prior).alias("_p_n"))
+    prior_exprs.append(F.sum("_rows").over(w_prior).alias("_prior_rows"))
     for s in specs:
         col = F.col(s.col) if s.col else F.lit(1)
         if s.kind == "count":
@@ -91,7 +93,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
             prior_exprs.append(F.sum(f"_c_{s.name}").over(w_prior).alias(f"_p_{s.name}"))
         elif s.kind in ("sum", "min", "max"):
             fn = getattr(F, s.kind)
-            inner_exprs.append(fn(col).over(w_in).alias(f"_i_{s.name}"))
+            if s.exclusive and len(order) != 1:
+                raise ValueError("exclusive running aggregates need a single order column")
+            inner_exprs.append(fn(col).over(w_ex if s.exclusive else w_in).alias(f"_i_{s.name}"))
             part_exprs.append(fn(col).alias(f"_c_{s.name}"))
             prior_fn = F.sum if s.kind == "sum" else fn
             prior_exprs.append(prior_fn(f"_c_{s.name}").over(w_prior).alias(f"_p_{s.name}"))
@@ -104,7 +108,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
     scanned = chunked.select("*", *inner_exprs)
     summary = chunked.groupBy(*keys, CHUNK).agg(*part_exprs).select(*keys, CHUNK, *prior_exprs)
     joined = _null_safe_join(scanned, summary, keys + [CHUNK])
-    has_prior = F.coalesce(F.col("_p_n"), F.lit(0)) > 0
+    has_prior = F.coalesce(F.col("_prior_rows"), F.lit(0)) > 0
     outs = []
     for s in specs:
         i, p = F.col(f"_i_{s.name}"), F.col(f"_p_{s.name}")

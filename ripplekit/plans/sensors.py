@@ -233,3 +233,37 @@ def latest_hash_entries(latest: DataFrame, hash_name: str = "sensor") -> DataFra
     """``(hash, field, value)`` rows for upserting the latest temperatures."""
     return latest.select(F.lit(hash_name).alias("hash"), F.col("sensor_id").alias("field"),
                          F.col("temperature").cast("string").alias("value"))
+
+
+def _running_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ripplekit.operators.scan import Running, running
+    rows = readings(spark, data_dir).select("seq", "sensor_id", "ts", "temperature")
+    return running(rows, ["sensor_id"], ["seq"],
+                   [Running("n", "count"), Running("first_ts", "first", "ts"),
+                    Running("min_temp", "min", "temperature")])
+
+
+def running_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading in arrival order: the sensor's first timestamp and its minimum so far."""
+    return _running_per_sensor(spark, data_dir).select("seq", "sensor_id", "first_ts", "min_temp")
+
+
+def running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running fold to (id, 0, lowest temperature): the first reading keeps its time
+    in epoch milliseconds, every later one carries 0."""
+    scanned = _running_per_sensor(spark, data_dir)
+    return scanned.select("seq", "sensor_id",
+                          F.when(F.col("n") == 1, F.unix_millis("ts")).otherwise(F.lit(0)).alias("ts_ms"),
+                          "min_temp")
+
+
+def retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count per sensor as a changelog: retract the old count, add the new one."""
+    from ripplekit.operators.scan import Running, running
+    rows = readings(spark, data_dir).select("seq", "sensor_id")
+    counted = running(rows, ["sensor_id"], ["seq"], [Running("n", "count")])
+    changes = F.when(F.col("n") == 1, F.array(F.struct(F.lit(True).alias("is_add"), F.col("n").alias("c")))).otherwise(
+        F.array(F.struct(F.lit(False).alias("is_add"), (F.col("n") - 1).alias("c")),
+                F.struct(F.lit(True).alias("is_add"), F.col("n").alias("c"))))
+    return counted.select("seq", "sensor_id", F.inline(changes)).select(
+        "seq", "sensor_id", "is_add", F.col("c").alias("reading_count"))
