@@ -1,8 +1,3 @@
--- Tokens of every word line split on ' ', '_' and '#' with JVM rules (trailing empties dropped).
-CREATE OR REPLACE MACRO jvm_split(v, sep) AS
-  CASE WHEN v = '' THEN ['']
-       WHEN regexp_replace(v, '(?:' || sep || ')+$', '') = '' THEN []::VARCHAR[]
-       ELSE string_split(regexp_replace(v, '(?:' || sep || ')+$', ''), sep) END;
-CREATE OR REPLACE TEMP VIEW word_tokens AS
-SELECT seq, arrived_at, value, CAST(i - 1 AS INTEGER) AS pos, jvm_split(value, ' ')[i] AS word
-FROM (SELECT *, unnest(range(1, len(jvm_split(value, ' ')) + 1)) AS i FROM word_lines);
+-- Tokens of every word line split on ' ' with JVM rules (trailing empties dropped), with 0-based positions.
+SELECT seq, arrived_at, value, CAST(i - 1 AS INTEGER) AS pos, (CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, '(?: )+$', '') = '' THEN []::VARCHAR[] ELSE string_split(regexp_replace(value, '(?: )+$', ''), ' ') END)[i] AS word
+FROM (SELECT *, unnest(range(1, len(CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, '(?: )+$', '') = '' THEN []::VARCHAR[] ELSE string_split(regexp_replace(value, '(?: )+$', ''), ' ') END) + 1)) AS i FROM word_lines)
