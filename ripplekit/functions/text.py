@@ -25,12 +25,21 @@ def jvm_split(col: Column | str, sep: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     pat = _java_regex_literal(sep)
-    stripped = F.regexp_replace(c, f"(?:{pat})+\\z", "")
+    if len(sep) == 1:
+        stripped = F.rtrim(c, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(c, f"(?:{pat})+\\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pat, -1)))
 
 
+def jvm_field_count_at_least(fields: Column, n: int) -> Column:
+    """Whether ``String.split`` would give at least ``n`` fields, given the fields of
+    a split that kept trailing empties: some field at index ``n - 1`` or later is non-empty."""
+    return F.exists(F.slice(fields, n, 1 << 30), lambda x: x != "")
+
+
 def utf16_length(col: Column | str) -> Column:
     """Length in UTF-16 code units, as the JVM counts it (an emoji counts 2)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -18,6 +18,7 @@ SQL_DIR = Path(__file__).resolve().parent
 PRELUDES = {
     "hot_items": ["behaviour_parsed"], "page_views": ["behaviour_parsed"], "unique_visitors": ["behaviour_parsed"],
     "shop_hourly_report": ["behaviour_parsed"], "ingest_behaviour": ["behaviour_parsed"],
+    "ingest_access_log": ["access_parsed"], "hot_urls": ["access_parsed"],
     "ingest_keyed_lines": ["keyed_parsed"], "event_time_count": ["keyed_parsed"],
     "short_window_count": ["keyed_parsed"], "watermarked_count": ["keyed_parsed"],
     "late_event_routing": ["keyed_parsed"], "late_window_updates": ["keyed_parsed"],
@@ -26,7 +27,7 @@ PRELUDES = {
     "replicate_rows": ["word_tokens"],
     "consecutive_failures": ["failure_bursts"], "login_attack_report": ["failure_bursts"],
 }
-_STEPS = {"behaviour_parsed", "keyed_parsed", "word_tokens", "failure_bursts"}
+_STEPS = {"behaviour_parsed", "keyed_parsed", "access_parsed", "word_tokens", "failure_bursts"}
 
 
 def _strip_comments(sql: str) -> str:

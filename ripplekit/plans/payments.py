@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ripplekit.functions.time import epoch_millis, floor_div, from_millis
 from ripplekit.operators.scan import Running, neighbours, running
-from ripplekit.session import ship_package
+from ripplekit.operators.state import scan_groups
 from ripplekit.sources.tables import read_table
 
 ORDER_COLUMNS = ["order_id", "event_type", "ts", "seq"]
@@ -98,12 +98,11 @@ RECONCILE_SCHEMA = ("status string, order_id string, order_ts timestamp, pay_ts
 def _replay_reconcile(wait_ms: int):
     """State machine of one order segment: one pending slot per side, never-cancelled timers."""
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ms", "side", "seq"], kind="stable")
-        out = []
+    def replay(key: tuple, pdf: pd.DataFrame) -> list[tuple]:
+        out: list[tuple] = []
         slots = {0: None, 1: None}
         timers: deque = deque()
-        oid = pdf["order_id"].iloc[0]
+        oid = key[0]
 
         def flush(t):
             if slots[0] is not None:
@@ -128,7 +127,7 @@ def _replay_reconcile(wait_ms: int):
                 timers.append(ms + wait_ms)
         while timers:
             flush(timers.popleft())
-        return pd.DataFrame(out, columns=["status", "order_id", "order_ms", "pay_ms", "provider", "emitted_ms"])
+        return out
 
     return replay
 
@@ -143,7 +142,6 @@ def reconcile_payments(spark: SparkSession, data_dir: str, wait_ms: int = 5_000)
     more than ``wait_ms`` apart (all timers have fired, nothing is pending),
     so a busy order id is replayed as many independent segments.
     """
-    ship_package(spark)
     o = orders(spark, data_dir).where(F.col("event_type") == "pay").select(
         "order_id", F.lit(0).alias("side"), "ts", "seq", F.lit(None).cast("string").alias("provider"))
     p = payments(spark, data_dir).select("order_id", F.lit(1).alias("side"), "ts", "seq",
@@ -153,11 +151,11 @@ def reconcile_payments(spark: SparkSession, data_dir: str, wait_ms: int = 5_000)
     starts = prev.withColumn("_start", F.when(F.col("_prev1").isNull() | (F.col("ms") - F.col("_prev1.ms") > wait_ms),
                                               1).otherwise(0))
     segmented = running(starts, ["order_id"], ["ms", "side", "seq"], [Running("segment", "sum", "_start")])
-    replayed = (segmented.select("order_id", "segment", "ms", "side", "seq", "provider")
-                .groupBy("order_id", "segment")
-                .applyInPandas(_replay_reconcile(wait_ms),
-                               "status string, order_id string, order_ms bigint, pay_ms bigint, provider string, "
-                               "emitted_ms bigint"))
+    replayed = scan_groups(
+        segmented.select("order_id", "segment", "ms", "side", "seq", "provider"), ["order_id", "segment"],
+        ["ms", "side", "seq"], _replay_reconcile(wait_ms),
+        "status string, order_id string, order_ms bigint, pay_ms bigint, provider string, emitted_ms bigint",
+        ["status", "order_id", "order_ms", "pay_ms", "provider", "emitted_ms"])
     return replayed.select("status", "order_id", from_millis("order_ms").alias("order_ts"),
                            from_millis("pay_ms").alias("pay_ts"), "provider",
                            from_millis("emitted_ms").alias("emitted_at"))

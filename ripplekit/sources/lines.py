@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplekit.functions.text import integer_text, jvm_split
+from ripplekit.functions.text import integer_text, jvm_field_count_at_least
 
 # Largest epoch-seconds value a Spark timestamp can hold (microsecond storage).
 _MAX_EPOCH_SECONDS = 9_223_372_036_854
@@ -56,17 +56,18 @@ def parse_behaviour_lines(lines: DataFrame, unit: str = "seconds", strict: bool
 
     Fields split as the JVM does (trailing empty fields dropped); at least five
     fields, the rest ignored. Numeric fields must be plain base-10 integers in
-    range; the behaviour is kept as it is.
+    range; the behaviour is kept as it is. Dropping trailing empty fields never
+    changes the first five when the fifth is a number, so a plain split that
+    keeps them is enough, and the line is split once.
     """
     f = F.col("_f")
     user_id, item_id = integer_text(F.get(f, 0)), integer_text(F.get(f, 1))
     category_id, epoch = integer_text(F.get(f, 2), "int"), integer_text(F.get(f, 4))
     ts_ok, ts = _epoch_to_timestamp(epoch, unit)
-    good = ((F.size(f) >= 5) & user_id.isNotNull() & item_id.isNotNull() & category_id.isNotNull()
-            & epoch.isNotNull() & ts_ok)
+    good = (user_id.isNotNull() & item_id.isNotNull() & category_id.isNotNull() & epoch.isNotNull() & ts_ok)
     typed = [F.col("seq"), user_id.alias("user_id"), item_id.alias("item_id"),
              category_id.alias("category_id"), F.get(f, 3).alias("behaviour"), ts.alias("ts")]
-    return _split_good_bad(lines, jvm_split("value", ","), good, typed, ["seq"], strict)
+    return _split_good_bad(lines, F.split("value", ",", -1), good, typed, ["seq"], strict)
 
 
 ACCESS_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
@@ -85,10 +86,10 @@ def parse_access_lines(lines: DataFrame, time_zone: str = "UTC", strict: bool =
     shaped = raw_time.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$")
     ts = F.when(shaped, F.try_to_timestamp(F.concat(raw_time, F.lit(" " + time_zone)),
                                            F.lit(ACCESS_TIME_FORMAT + " VV")))
-    good = (F.size(f) >= 7) & ts.isNotNull()
+    good = ts.isNotNull() & jvm_field_count_at_least(f, 7)
     typed = [F.col("seq"), F.get(f, 0).alias("ip"), F.get(f, 2).alias("user_id"), ts.alias("ts"),
              F.get(f, 5).alias("method"), F.get(f, 6).alias("url")]
-    return _split_good_bad(lines, jvm_split("value", " "), good, typed, ["seq"], strict)
+    return _split_good_bad(lines, F.split("value", " ", -1), good, typed, ["seq"], strict)
 
 
 def parse_keyed_lines(lines: DataFrame, unit: str = "seconds", strict: bool = False) -> Parsed:
@@ -96,12 +97,12 @@ def parse_keyed_lines(lines: DataFrame, unit: str = "seconds", strict: bool = Fa
     f = F.col("_f")
     epoch = integer_text(F.get(f, 1))
     ts_ok, ts = _epoch_to_timestamp(epoch, unit)
-    good = (F.size(f) >= 2) & epoch.isNotNull() & ts_ok
+    good = epoch.isNotNull() & ts_ok
     keep = ["seq", "arrived_at"] if "arrived_at" in lines.columns else ["seq"]
     typed = [F.col("seq"), F.get(f, 0).alias("key"), ts.alias("ts")]
     if "arrived_at" in keep:
         typed.append(F.col("arrived_at"))
-    return _split_good_bad(lines, jvm_split("value", " "), good, typed, keep, strict)
+    return _split_good_bad(lines, F.split("value", " ", -1), good, typed, keep, strict)
 
 
 CSV_BEHAVIOUR_SCHEMA = "user_id bigint, item_id bigint, category_id int, behaviour string, epoch_s bigint"
