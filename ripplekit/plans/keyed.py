@@ -106,7 +106,7 @@ def late_window_updates(spark: SparkSession, data_dir: str, size_ms: int = 5_000
 
 
 def early_window_counts(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
-                        step_ms: int = 1_000) -> DataFrame:
+                        step_ms: int = 1_000, unit: str = "seconds") -> DataFrame:
     """Running count of each (key, window) at every whole step after its first
     row up to the window end; the row at the end is final.
 
@@ -115,7 +115,7 @@ def early_window_counts(spark: SparkSession, data_dir: str, size_ms: int = 10_00
     """
     if size_ms % step_ms:
         raise ValueError("window size must be a multiple of the step")
-    rows = keyed_rows(spark, data_dir).rows
+    rows = keyed_rows(spark, data_dir, unit).rows
     ms = epoch_millis("ts")
     per_step = (rows.select("key", (floor_div(ms, size_ms) + 1).alias("e"), floor_div(ms, step_ms).alias("s"))
                 .groupBy("key", "e", "s").agg(F.count(F.lit(1)).alias("c")))
