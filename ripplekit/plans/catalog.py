@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ripplekit.plans import alerts, keyed, logins, marketing, payments, sensors, shop, weblog, words
+from ripplekit.streaming import jobs as streams
 
 JOBS = {
     # web shop: raw behaviour file
@@ -42,4 +43,10 @@ JOBS = {
     # logins and marketing
     "consecutive_failures": logins.consecutive_failures, "login_attack_report": logins.login_attack_report,
     "channel_counts": marketing.channel_counts, "interval_join": marketing.interval_join,
+    # continuous jobs
+    "hot_items_stream": streams.hot_items_stream, "hot_urls_stream": streams.hot_urls_stream,
+    "page_views_stream": streams.page_views_stream, "unique_visitors_stream": streams.unique_visitors_stream,
+    "unique_visitors_approx_stream": streams.unique_visitors_approx_stream,
+    "channel_counts_stream": streams.channel_counts_stream, "word_count_stream": streams.word_count_stream,
+    "freezing_alarm_stream": streams.freezing_alarm_stream, "live_sensor_averages": streams.live_sensor_averages,
 }
