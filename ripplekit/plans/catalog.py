@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from ripplekit.plans import alerts, keyed, logins, marketing, payments, sensors, shop, weblog, words
 from ripplekit.streaming import jobs as streams
+from ripplekit.streaming import replay
 
 JOBS = {
     # web shop: raw behaviour file
@@ -49,4 +50,6 @@ JOBS = {
     "unique_visitors_approx_stream": streams.unique_visitors_approx_stream,
     "channel_counts_stream": streams.channel_counts_stream, "word_count_stream": streams.word_count_stream,
     "freezing_alarm_stream": streams.freezing_alarm_stream, "live_sensor_averages": streams.live_sensor_averages,
+    "consecutive_failures_stream": replay.consecutive_failures_stream,
+    "order_timeout_stream": replay.order_timeout_stream, "rising_value_alert_stream": replay.rising_value_alert_stream,
 }

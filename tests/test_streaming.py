@@ -65,3 +65,39 @@ def test_hot_items_stream_resumes_from_checkpoint(spark, data_root):
     compare(resumed, expected)
     shutil.rmtree(once)
     shutil.rmtree(twice)
+
+
+def test_gated_replay_leaves_out_late_rows(spark, data_root, tmp_path):
+    """With a short watermark delay some rows arrive behind it: they are reported
+    apart, and the final result equals the batch job over the remaining rows."""
+    import json
+
+    import pyarrow.compute as pc
+
+    from ripplekit.plans import payments
+    from ripplekit.streaming import replay
+    from ripplekit.streaming.runtime import table_stream
+
+    src = os.path.join(data_root, "sf0.01")
+    streamed = str(tmp_path / "in")
+    _split_table(src, "order_events", 6, streamed, 6)
+    final, late = replay.run_gated(
+        spark, "order_timeout", table_stream(spark, streamed, "order_events"), ["order_id"], ["event_type"],
+        replay.OrderTimeouts(), "order_id string, status string, create_ms bigint, pay_ms bigint, emitted_ms bigint",
+        "2 seconds", None, str(tmp_path / "out"))
+    late_seqs = {json.loads(r.late_row)["seq"] for r in late.collect()}
+    assert late_seqs, "the short delay should leave some rows out"
+    table = pq.read_table(os.path.join(src, "order_events.parquet"))
+    kept = table.filter(pc.invert(pc.is_in(table["seq"], value_set=pa_array(sorted(late_seqs)))))
+    batch_dir = str(tmp_path / "batch")
+    os.makedirs(batch_dir)
+    pq.write_table(kept, os.path.join(batch_dir, "order_events.parquet"))
+    got = final.select("order_id", "status", F.col("create_ms"), F.col("pay_ms"), F.col("emitted_ms"))
+    expected = payments.order_timeout(spark, batch_dir).select(
+        "order_id", "status", F.unix_millis("create_ts"), F.unix_millis("pay_ts"), F.unix_millis("emitted_at"))
+    compare(_rows(got), _rows(expected))
+
+
+def pa_array(values):
+    import pyarrow as pa
+    return pa.array(values, type=pa.int64())
