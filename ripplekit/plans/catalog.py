@@ -52,4 +52,8 @@ JOBS = {
     "freezing_alarm_stream": streams.freezing_alarm_stream, "live_sensor_averages": streams.live_sensor_averages,
     "consecutive_failures_stream": replay.consecutive_failures_stream,
     "order_timeout_stream": replay.order_timeout_stream, "rising_value_alert_stream": replay.rising_value_alert_stream,
+    "reconcile_payments_stream": replay.reconcile_payments_stream, "control_gate_stream": replay.control_gate_stream,
+    "late_event_routing_stream": replay.late_event_routing_stream,
+    "early_window_counts_stream": replay.early_window_counts_stream,
+    "late_window_updates_stream": streams.late_window_updates_stream,
 }

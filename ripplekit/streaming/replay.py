@@ -36,6 +36,10 @@ class Machine:
     """A per-key state machine over released rows (dicts with ``ms``, ``seq`` and fields)."""
 
     result_columns: list[str] = []
+    tie_fields: list[str] = []   # ordering between time and seq at equal times
+
+    def order(self, row: dict) -> tuple:
+        return (row["ms"],) + tuple(row[f] for f in self.tie_fields) + (row["seq"],)
 
     def start(self) -> dict:
         return {}
@@ -74,7 +78,7 @@ class GatedReplay(StatefulProcessor):
             yield pd.DataFrame(rows, columns=cols)
 
     def _advance(self, key: tuple, doc: dict, watermark: int) -> list[tuple]:
-        pending = sorted(doc["pending"], key=lambda r: (r["ms"], r["seq"]))
+        pending = sorted(doc["pending"], key=self.machine.order)
         ready = [r for r in pending if r["ms"] < watermark]
         doc["pending"] = [r for r in pending if r["ms"] >= watermark]
         out: list[tuple] = []
@@ -136,7 +140,7 @@ def finish_state(spark: SparkSession, checkpoint: str, machine: Machine, key_nam
             for rec in pdf.to_dict("records"):
                 key = tuple(rec[k] for k in key_names)
                 doc = json.loads(rec["doc"])
-                for row in sorted(doc["pending"], key=lambda r: (r["ms"], r["seq"])):
+                for row in sorted(doc["pending"], key=machine.order):
                     out += machine.due(key, doc["machine"], row["ms"])
                     out += machine.step(key, doc["machine"], row)
                 out += machine.due(key, doc["machine"], None)
@@ -299,3 +303,208 @@ def rising_value_alert_stream(spark: SparkSession, data_dir: str, delay: str = "
     final, _ = run_gated(spark, "rising_value_alert", stream, ["sensor_id"], ["temperature"], RisingAlerts(),
                          "sensor_id string, alert_ms bigint, temperature double", delay, checkpoint, output)
     return final.select("sensor_id", F.timestamp_millis("alert_ms").alias("alert_ts"), "temperature")
+
+
+class Reconciliation(Machine):
+    """One pending slot per side; an arriving row matches the other side or waits;
+    timers (never cancelled) flush whatever is pending."""
+
+    result_columns = ["status", "order_id", "order_ms", "pay_ms", "provider", "emitted_ms"]
+    tie_fields = ["side"]
+
+    def __init__(self, wait_ms: int = 5_000):
+        self.wait_ms = wait_ms
+
+    def start(self):
+        return {"slots": [None, None], "timers": []}
+
+    def _flush(self, key, state, t):
+        out = []
+        order, pay = state["slots"]
+        if order is not None:
+            out.append(("order_only", key[0], order[0], None, None, t))
+        if pay is not None:
+            out.append(("pay_only", key[0], None, pay[0], pay[1], t))
+        state["slots"] = [None, None]
+        return out
+
+    def step(self, key, state, row):
+        side = int(row["side"])
+        other = state["slots"][1 - side]
+        if other is not None:
+            state["slots"][1 - side] = None
+            if side == 0:
+                return [("matched", key[0], row["ms"], other[0], other[1], row["ms"])]
+            return [("matched", key[0], other[0], row["ms"], row["provider"], row["ms"])]
+        state["slots"][side] = [row["ms"], row["provider"]]
+        state["timers"].append(row["ms"] + self.wait_ms)
+        return []
+
+    def due(self, key, state, watermark):
+        out = []
+        while state["timers"] and (watermark is None or state["timers"][0] < watermark):
+            out += self._flush(key, state, state["timers"].pop(0))
+        return out
+
+    def deadlines(self, state):
+        return state["timers"][:1]
+
+
+class GateControl(Machine):
+    """Opens from commands, closes from their timers; readings pass while open."""
+
+    result_columns = ["sensor_id", "ts_ms", "temperature", "seq", "arrived_ms"]
+    tie_fields = ["rank"]
+
+    def start(self):
+        return {"open": False, "closes": []}
+
+    def step(self, key, state, row):
+        if row["rank"] == 0:
+            state["open"] = True
+            state["closes"] = sorted(state["closes"] + [row["ms"] + int(row["duration_ms"])])
+            return []
+        if state["open"]:
+            return [(key[0], row["ts_ms"], row["temperature"], row["seq"], row["ms"])]
+        return []
+
+    def due(self, key, state, watermark):
+        while state["closes"] and (watermark is None or state["closes"][0] < watermark):
+            state["closes"].pop(0)
+            state["open"] = False
+        return []
+
+    def deadlines(self, state):
+        return state["closes"][:1]
+
+
+def reconcile_payments_stream(spark: SparkSession, data_dir: str, wait_ms: int = 5_000, delay: str = "1 hour",
+                              checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+    """Payment reconciliation over the two event streams with per-order state and timers."""
+    orders = table_stream(spark, data_dir, "order_events").where(F.col("event_type") == "pay").select(
+        "order_id", "ts", "seq", F.lit(0).alias("side"), F.lit(None).cast("string").alias("provider"))
+    pays = table_stream(spark, data_dir, "pay_events").select(
+        "order_id", "ts", "seq", F.lit(1).alias("side"), F.col("event_type").alias("provider"))
+    final, _ = run_gated(spark, "reconcile_payments", orders.unionByName(pays), ["order_id"], ["side", "provider"],
+                         Reconciliation(wait_ms), "status string, order_id string, order_ms bigint, pay_ms bigint, "
+                                                  "provider string, emitted_ms bigint", delay, checkpoint, output)
+    return final.select("status", "order_id", F.timestamp_millis("order_ms").alias("order_ts"),
+                        F.timestamp_millis("pay_ms").alias("pay_ts"), "provider",
+                        F.timestamp_millis("emitted_ms").alias("emitted_at"))
+
+
+def control_gate_stream(spark: SparkSession, data_dir: str, delay: str = "1 hour",
+                        checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+    """Gate control over readings (arrival time) and commands (their time) per sensor."""
+    readings = table_stream(spark, data_dir, "sensor_readings").select(
+        "sensor_id", F.col("arrived_at").alias("ts"), "seq", F.lit(1).alias("rank"),
+        F.lit(None).cast("bigint").alias("duration_ms"), "temperature", F.unix_millis("ts").alias("ts_ms"))
+    controls = table_stream(spark, data_dir, "gate_controls").where(F.col("duration_ms").isNotNull()).select(
+        "sensor_id", "ts", "seq", F.lit(0).alias("rank"), "duration_ms", F.lit(None).cast("double").alias("temperature"),
+        F.lit(None).cast("bigint").alias("ts_ms"))
+    final, _ = run_gated(spark, "control_gate", readings.unionByName(controls), ["sensor_id"],
+                         ["rank", "duration_ms", "temperature", "ts_ms"], GateControl(),
+                         "sensor_id string, ts_ms bigint, temperature double, seq bigint, arrived_ms bigint",
+                         delay, checkpoint, output)
+    return final.select("sensor_id", F.timestamp_millis("ts_ms").alias("ts"), "temperature", "seq",
+                        F.timestamp_millis("arrived_ms").alias("arrived_at"))
+
+
+class WindowCounts(Machine):
+    """Counts per tumbling window, emitted once the watermark has passed the window end."""
+
+    result_columns = ["key", "start_ms", "end_ms", "row_count"]
+
+    def __init__(self, size_ms: int):
+        self.size_ms = size_ms
+
+    def start(self):
+        return {"windows": {}}
+
+    def step(self, key, state, row):
+        start = row["ms"] - row["ms"] % self.size_ms
+        state["windows"][str(start)] = state["windows"].get(str(start), 0) + 1
+        return []
+
+    def due(self, key, state, watermark):
+        out = []
+        for start in sorted(state["windows"], key=int):
+            end = int(start) + self.size_ms
+            if watermark is None or end <= watermark:
+                out.append((key[0], int(start), end, state["windows"].pop(start)))
+        return out
+
+    def deadlines(self, state):
+        return [min(int(s) for s in state["windows"]) + self.size_ms - 1] if state["windows"] else []
+
+
+class EarlyFirings(Machine):
+    """Running count of each open window at every whole step, then its final count."""
+
+    result_columns = ["key", "start_ms", "end_ms", "emit_ms", "row_count", "is_final"]
+
+    def __init__(self, size_ms: int, step_ms: int = 1_000):
+        self.size_ms, self.step_ms = size_ms, step_ms
+
+    def start(self):
+        return {"windows": {}}
+
+    def step(self, key, state, row):
+        start = row["ms"] - row["ms"] % self.size_ms
+        w = state["windows"].setdefault(str(start), {"next": (row["ms"] // self.step_ms + 1) * self.step_ms,
+                                                     "times": []})
+        w["times"].append(row["ms"])
+        return []
+
+    def due(self, key, state, watermark):
+        out = []
+        for start in sorted(state["windows"], key=int):
+            w, end = state["windows"][start], int(start) + self.size_ms
+            while w["next"] <= end and (watermark is None or w["next"] <= watermark):
+                count = sum(1 for t in w["times"] if t < w["next"])
+                out.append((key[0], int(start), end, w["next"], count, w["next"] == end))
+                w["next"] += self.step_ms
+            if w["next"] > end:
+                del state["windows"][start]
+        return out
+
+    def deadlines(self, state):
+        return [min(w["next"] for w in state["windows"].values()) - 1] if state["windows"] else []
+
+
+def _keyed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ripplekit.sources.lines import parse_keyed_lines
+    return parse_keyed_lines(table_stream(spark, data_dir, "keyed_lines")).rows
+
+
+def late_event_routing_stream(spark: SparkSession, data_dir: str, size_ms: int = 10_000, delay: str = "0 seconds",
+                              checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+    """Window counts per key emitted when the watermark passes the window end, and
+    rows that arrive behind the watermark routed to a late output."""
+    final, late = run_gated(spark, "late_event_routing", _keyed_stream(spark, data_dir), ["key"], [],
+                            WindowCounts(size_ms), "key string, start_ms bigint, end_ms bigint, row_count bigint",
+                            delay, checkpoint, output)
+    counts = final.select(F.lit("count").alias("kind"), "key", F.timestamp_millis("start_ms").alias("window_start"),
+                          F.timestamp_millis("end_ms").alias("window_end"), "row_count",
+                          F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp").alias("ts"))
+    row = F.from_json("late_row", "key array<string>, ms bigint, seq bigint")
+    late_rows = late.select(row.alias("r")).select(
+        F.lit("late").alias("kind"), F.col("r.key")[0].alias("key"),
+        F.timestamp_millis(F.col("r.ms") - F.pmod(F.col("r.ms"), F.lit(size_ms))).alias("window_start"),
+        F.timestamp_millis(F.col("r.ms") - F.pmod(F.col("r.ms"), F.lit(size_ms)) + size_ms).alias("window_end"),
+        F.lit(None).cast("bigint").alias("row_count"), F.col("r.seq").alias("seq"),
+        F.timestamp_millis("r.ms").alias("ts"))
+    return counts.unionByName(late_rows)
+
+
+def early_window_counts_stream(spark: SparkSession, data_dir: str, size_ms: int = 10_000, step_ms: int = 1_000,
+                               delay: str = "0 seconds", checkpoint: str | None = None,
+                               output: str | None = None) -> DataFrame:
+    """Running counts of open windows at every whole step as the watermark passes it, then the final count."""
+    final, _ = run_gated(spark, "early_window_counts", _keyed_stream(spark, data_dir), ["key"], [],
+                         EarlyFirings(size_ms, step_ms), "key string, start_ms bigint, end_ms bigint, emit_ms bigint, "
+                                                         "row_count bigint, is_final boolean",
+                         delay, checkpoint, output)
+    return final.select("key", F.timestamp_millis("start_ms").alias("window_start"),
+                        F.timestamp_millis("end_ms").alias("window_end"),
+                        F.timestamp_millis("emit_ms").alias("emit_at"), "row_count", "is_final")

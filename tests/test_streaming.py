@@ -101,3 +101,23 @@ def test_gated_replay_leaves_out_late_rows(spark, data_root, tmp_path):
 def pa_array(values):
     import pyarrow as pa
     return pa.array(values, type=pa.int64())
+
+
+def test_early_window_counts_stream_equals_batch(spark, data_root, tmp_path):
+    from ripplekit.plans import keyed
+    from ripplekit.streaming import replay
+    src = os.path.join(data_root, "sf0.001")
+    _split_table(src, "keyed_lines", 3, str(tmp_path), 3)
+    compare(_rows(replay.early_window_counts_stream(spark, str(tmp_path))),
+            _rows(keyed.early_window_counts(spark, src)))
+
+
+def test_late_event_routing_stream_keeps_every_row(spark, data_root, tmp_path):
+    from ripplekit.plans import keyed
+    from ripplekit.streaming import replay
+    src = os.path.join(data_root, "sf0.001")
+    _split_table(src, "keyed_lines", 4, str(tmp_path), 4)
+    routed = replay.late_event_routing_stream(spark, str(tmp_path))
+    counted = routed.where("kind = 'count'").agg(F.sum("row_count")).first()[0]
+    late = routed.where("kind = 'late'").count()
+    assert counted + late == keyed.ingest_keyed_lines(spark, src).count()
