@@ -56,4 +56,5 @@ JOBS = {
     "late_event_routing_stream": replay.late_event_routing_stream,
     "early_window_counts_stream": replay.early_window_counts_stream,
     "late_window_updates_stream": streams.late_window_updates_stream,
+    "periodic_running_count_stream": replay.periodic_running_count_stream,
 }

@@ -151,7 +151,8 @@ def finish_state(spark: SparkSession, checkpoint: str, machine: Machine, key_nam
 
 def run_gated(spark: SparkSession, job: str, stream: DataFrame, keys: list[str], fields: list[str],
               machine: Machine, result_schema: str, delay: str, checkpoint: str | None,
-              output: str | None) -> tuple[DataFrame, DataFrame]:
+              output: str | None, trigger: dict | None = None,
+              timeout_s: float = 3600.0) -> tuple[DataFrame, DataFrame]:
     """Run the replay to the end of the available input; return (final results, late rows)."""
     ship_package(spark)
     # The processor is also loaded by a helper process of the driver that does
@@ -174,7 +175,7 @@ def run_gated(spark: SparkSession, job: str, stream: DataFrame, keys: list[str],
         late.write(batch.where("kind = 'late'").select("late_row"), batch_id)
         batch.unpersist()
 
-    run_until_caught_up(replayed, run, sinks, mode="append")
+    run_until_caught_up(replayed, run, sinks, mode="append", timeout_s=timeout_s, trigger=trigger)
     emitted = results.rows(spark).drop("batch_id")
     final = emitted.unionByName(finish_state(spark, run.checkpoint, machine, keys, result_schema))
     return final, late.rows(spark).drop("batch_id")
@@ -508,3 +509,49 @@ def early_window_counts_stream(spark: SparkSession, data_dir: str, size_ms: int
     return final.select("key", F.timestamp_millis("start_ms").alias("window_start"),
                         F.timestamp_millis("end_ms").alias("window_end"),
                         F.timestamp_millis("emit_ms").alias("emit_at"), "row_count", "is_final")
+
+
+class PeriodicCounts(Machine):
+    """All-time reading count reported ``delay`` after the first unreported reading."""
+
+    result_columns = ["sensor_id", "report_ms", "reading_count"]
+
+    def __init__(self, delay_ms: int = 10_000):
+        self.delay_ms = delay_ms
+
+    def start(self):
+        return {"count": 0, "timer": None}
+
+    def step(self, key, state, row):
+        state["count"] += 1
+        if state["timer"] is None:
+            state["timer"] = row["ms"] + self.delay_ms
+        return []
+
+    def due(self, key, state, watermark):
+        timer = state["timer"]
+        if timer is not None and (watermark is None or timer < watermark):
+            state["timer"] = None
+            return [(key[0], timer, state["count"])]
+        return []
+
+    def deadlines(self, state):
+        return [state["timer"]] if state["timer"] is not None else []
+
+
+def periodic_running_count_stream(spark: SparkSession, data_dir: str, delay_ms: int = 10_000,
+                                  watermark_delay: str = "1 hour", checkpoint: str | None = None,
+                                  output: str | None = None, trigger: dict | None = None,
+                                  timeout_s: float = 3600.0) -> DataFrame:
+    """Periodic all-time counts per sensor on arrival time. Every micro-batch
+    commits its state to the checkpoint; a live job runs with
+    ``trigger={"processingTime": "1 second"}`` (one checkpoint per second), the
+    default processes what is available and stops. A stopped job resumes from
+    its checkpoint with the output of an uninterrupted run. The count never
+    resets, so it stays in state for every sensor that has reported."""
+    readings = table_stream(spark, data_dir, "sensor_readings").select(
+        "sensor_id", F.col("arrived_at").alias("ts"), "seq")
+    final, _ = run_gated(spark, "periodic_running_count", readings, ["sensor_id"], [], PeriodicCounts(delay_ms),
+                         "sensor_id string, report_ms bigint, reading_count bigint", watermark_delay, checkpoint,
+                         output, trigger, timeout_s)
+    return final.select("sensor_id", F.timestamp_millis("report_ms").alias("report_at"), "reading_count")

@@ -121,3 +121,17 @@ def test_late_event_routing_stream_keeps_every_row(spark, data_root, tmp_path):
     counted = routed.where("kind = 'count'").agg(F.sum("row_count")).first()[0]
     late = routed.where("kind = 'late'").count()
     assert counted + late == keyed.ingest_keyed_lines(spark, src).count()
+
+
+def test_periodic_running_count_stream_resumes(spark, data_root, tmp_path):
+    from ripplekit.plans import alerts
+    from ripplekit.streaming import replay
+    src = os.path.join(data_root, "sf0.001")
+    part = str(tmp_path / "in")
+    out = str(tmp_path / "out")
+    _split_table(src, "sensor_readings", 3, part, 2)
+    replay.periodic_running_count_stream(spark, part, output=out)
+    _split_table(src, "sensor_readings", 3, part, 3)
+    resumed = replay.periodic_running_count_stream(spark, part, output=out,
+                                                   checkpoint=os.path.join(out, "_checkpoint"))
+    compare(_rows(resumed), _rows(alerts.periodic_running_count(spark, src)))
