@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_CHUNK_CONF = "spark.ripplekit.scan.rowsPerChunk"
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
-MAX_CHUNKS = 8192
+MAX_CHUNKS = 65536
 CHUNK = "_chunk"
 
 
@@ -37,20 +37,21 @@ def _rows_per_chunk(df: DataFrame, rows_per_chunk: int | None) -> int:
 def with_chunks(df: DataFrame, order_col: str | Column, rows_per_chunk: int | None = None) -> DataFrame:
     """Add ``_chunk``: an integer that never decreases as ``order_col`` grows.
 
-    Boundaries are approximate quantiles of ``order_col`` (numeric or
-    timestamp), found with one small aggregate whose result is bounded by
-    the number of chunks.
+    A frame that already has ``_chunk`` (from an earlier scan in the same
+    order) is returned as it is. Otherwise a count decides the number of chunks; only when more than one is needed
+    does a second pass find approximate quantiles of ``order_col`` (numeric
+    or timestamp) as boundaries. The driver receives one number per chunk.
     """
+    if CHUNK in df.columns:
+        return df
     c = F.col(order_col) if isinstance(order_col, str) else order_col
     target = _rows_per_chunk(df, rows_per_chunk)
     num = F.unix_micros(c) if dict(df.select(c.alias("_o")).dtypes)["_o"].startswith("timestamp") else c
     staged = df.withColumn("_order_num", num.cast("double"))
-    total = staged.count()
-    chunks = min(MAX_CHUNKS, max(1, math.ceil(total / target)))
+    chunks = min(MAX_CHUNKS, max(1, math.ceil(staged.count() / target)))
     if chunks == 1:
         return staged.drop("_order_num").withColumn(CHUNK, F.lit(0))
-    probs = [i / chunks for i in range(1, chunks)]
-    bounds = staged.approxQuantile("_order_num", probs, 1.0 / (4 * chunks))
+    bounds = staged.approxQuantile("_order_num", [i / chunks for i in range(1, chunks)], 1.0 / (4 * chunks))
     splits = [-math.inf] + sorted(set(b for b in bounds if b is not None)) + [math.inf]
     from pyspark.ml.feature import Bucketizer
     bucketed = Bucketizer(splits=splits, inputCol="_order_num", outputCol="_chunk_d",
@@ -106,7 +107,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], specs: list[Runnin
         else:
             raise ValueError(f"unknown running aggregate {s.kind!r}")
     scanned = chunked.select("*", *inner_exprs)
-    summary = chunked.groupBy(*keys, CHUNK).agg(*part_exprs).select(*keys, CHUNK, *prior_exprs)
+    # The summary reuses the scan's (key, chunk) partitioning: no second pass over the input.
+    summary = scanned.groupBy(*keys, CHUNK).agg(*part_exprs).select(*keys, CHUNK, *prior_exprs)
     joined = _null_safe_join(scanned, summary, keys + [CHUNK])
     has_prior = F.coalesce(F.col("_prior_rows"), F.lit(0)) > 0
     outs = []

@@ -19,17 +19,22 @@ from ripplekit.session import ship_package
 
 
 def scan_groups(df: DataFrame, keys: list[str], order: list[str],
-                fn: Callable[[tuple, pd.DataFrame], list[tuple]], schema: str,
-                columns: list[str]) -> DataFrame:
+                fn: Callable[[tuple, pd.DataFrame], list[tuple]] | None, schema: str,
+                columns: list[str],
+                batch_fn: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
     """Run ``fn(key, rows)`` on every group of ``keys``, rows sorted by ``order``.
 
     ``fn`` returns output tuples matching ``columns`` / ``schema``. A group
     that spans Arrow batches is carried over to the next batch, so only one
-    group is held at a time.
+    incomplete group is held at a time. ``batch_fn`` instead receives many
+    complete groups at once (sorted) and returns their output frame, for
+    logic vectorised across groups.
     """
     ship_package(df.sparkSession)
 
     def apply(pdf: pd.DataFrame) -> pd.DataFrame:
+        if batch_fn is not None:
+            return batch_fn(pdf)[columns]
         out: list[tuple] = []
         for key, g in pdf.groupby(keys, sort=False, dropna=False):
             out.extend(fn(key if isinstance(key, tuple) else (key,), g))

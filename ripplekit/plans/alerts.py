@@ -7,30 +7,43 @@ the end of input.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.functions.time import epoch_millis, floor_div, from_millis
-from ripplekit.operators.scan import Running, neighbours, running
+from ripplekit.operators.scan import CHUNK, Running, neighbours, running, with_chunks
 from ripplekit.operators.state import scan_groups
 from ripplekit.sources.tables import read_table
 
 
-def _rise_chain(wait_ms: int):
-    def chain(key, g):
-        ts = g["ms"].to_numpy()
-        temps = g["temperature"].to_numpy()
-        end = g["end_ms"].iloc[0]
-        out, i, n = [], 0, len(ts)
-        while i < n:
-            due = int(ts[i]) + wait_ms
-            if end == end and end is not None and end <= due:   # a fall at or before the timer cancels it
-                break
-            j = int(np.searchsorted(ts, due, side="right")) - 1
-            out.append((key[0], due, float(temps[j])))
-            i = j + 1
-        return out
-    return chain
+def _rise_chains(wait_ms: int):
+    """Timer chains of many runs at once; each loop takes one timer step of every run.
+
+    In a run (readings between two falls) the first rise sets a timer at
+    ``rise + wait``; it fires unless the run ends (the next fall) at or before
+    it, alerting with the last temperature so far; the next rise after the
+    timer starts the next step.
+    """
+    def chains(pdf: pd.DataFrame) -> pd.DataFrame:
+        runs = pdf.assign(gid=(pdf[["sensor_id", "run"]] != pdf[["sensor_id", "run"]].shift()).any(axis=1).cumsum())
+        found = []
+        while len(runs):
+            first = runs.groupby("gid", sort=False).head(1)
+            due = first["ms"] + wait_ms
+            fires = first["end_ms"].isna() | (first["end_ms"] > due)
+            runs = runs.assign(due=runs["gid"].map(pd.Series(due.values, index=first["gid"].values)),
+                               fires=runs["gid"].map(pd.Series(fires.values, index=first["gid"].values)))
+            runs = runs[runs["fires"]]
+            upto = runs[runs["ms"] <= runs["due"]]
+            last = upto.groupby("gid", sort=False).tail(1)
+            found.append(pd.DataFrame({"sensor_id": last["sensor_id"].values, "alert_ms": last["due"].values,
+                                       "temperature": last["temperature"].values}))
+            runs = runs[runs["ms"] > runs["due"]].drop(columns=["due", "fires"])
+        if not found:
+            return pd.DataFrame({"sensor_id": [], "alert_ms": [], "temperature": []})
+        return pd.concat(found, ignore_index=True)
+    return chains
 
 
 def rising_value_alert(spark: SparkSession, data_dir: str, wait_ms: int = 1_000) -> DataFrame:
@@ -44,18 +57,19 @@ def rising_value_alert(spark: SparkSession, data_dir: str, wait_ms: int = 1_000)
     """
     rows = (read_table(spark, data_dir, "sensor_readings").where(F.col("temperature").isNotNull())
             .select("sensor_id", "seq", "temperature", epoch_millis("ts").alias("ms")))
-    prev = neighbours(rows, ["sensor_id"], ["ms", "seq"], ["temperature"], prev=1)
+    prev = neighbours(with_chunks(rows, "ms"), ["sensor_id"], ["ms", "seq"], ["temperature"], prev=1)
     marked = prev.select("*", (F.col("_prev1").isNull() | (F.col("temperature") < F.col("_prev1.temperature")))
                          .cast("int").alias("reset"),
                          F.coalesce(F.col("temperature") > F.col("_prev1.temperature"), F.lit(False)).alias("rise"))
     runs = running(marked.drop("_prev1"), ["sensor_id"], ["ms", "seq"], [Running("run", "sum", "reset")])
     ends = runs.where(F.col("reset") == 1).select("sensor_id", (F.col("run") - 1).alias("run"),
                                                   F.col("ms").alias("end_ms"))
+    runs = runs.drop(CHUNK)
     rises = runs.where("rise").select("sensor_id", "run", "ms", "seq", "temperature").join(
         ends, ["sensor_id", "run"], "left")
-    alerts = scan_groups(rises, ["sensor_id", "run"], ["ms", "seq"], _rise_chain(wait_ms),
+    alerts = scan_groups(rises, ["sensor_id", "run"], ["ms", "seq"], None,
                          "sensor_id string, alert_ms bigint, temperature double",
-                         ["sensor_id", "alert_ms", "temperature"])
+                         ["sensor_id", "alert_ms", "temperature"], batch_fn=_rise_chains(wait_ms))
     return alerts.select("sensor_id", from_millis("alert_ms").alias("alert_ts"), "temperature")
 
 
@@ -121,8 +135,8 @@ def periodic_running_count(spark: SparkSession, data_dir: str, delay_ms: int = 1
     all-time count comes from a chunked running count.
     """
     rows = read_table(spark, data_dir, "sensor_readings").select("sensor_id", "seq", epoch_millis("arrived_at").alias("ms"))
-    prev = neighbours(rows, ["sensor_id"], ["ms", "seq"], ["ms"], prev=1)
-    starts = prev.select("sensor_id", "seq", "ms", F.when(F.col("_prev1").isNull() | (
+    prev = neighbours(with_chunks(rows, "ms"), ["sensor_id"], ["ms", "seq"], ["ms"], prev=1)
+    starts = prev.select("sensor_id", "seq", "ms", CHUNK, F.when(F.col("_prev1").isNull() | (
         F.col("ms") - F.col("_prev1.ms") > delay_ms), 1).otherwise(0).alias("start"))
     numbered = running(starts, ["sensor_id"], ["ms", "seq"], [Running("n", "count"), Running("segment", "sum", "start")])
     reports = scan_groups(numbered.select("sensor_id", "segment", "ms", "seq", "n"), ["sensor_id", "segment"],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.functions.time import epoch_millis, floor_div, from_millis
-from ripplekit.operators.scan import Running, neighbours, running
+from ripplekit.operators.scan import Running, neighbours, running, with_chunks
 from ripplekit.operators.state import scan_groups
 from ripplekit.sources.tables import read_table
 
@@ -147,7 +147,7 @@ def reconcile_payments(spark: SparkSession, data_dir: str, wait_ms: int = 5_000)
     p = payments(spark, data_dir).select("order_id", F.lit(1).alias("side"), "ts", "seq",
                                          F.col("event_type").alias("provider"))
     rows = o.unionByName(p).withColumn("ms", epoch_millis("ts"))
-    prev = neighbours(rows, ["order_id"], ["ms", "side", "seq"], ["ms"], prev=1)
+    prev = neighbours(with_chunks(rows, "ms"), ["order_id"], ["ms", "side", "seq"], ["ms"], prev=1)
     starts = prev.withColumn("_start", F.when(F.col("_prev1").isNull() | (F.col("ms") - F.col("_prev1.ms") > wait_ms),
                                               1).otherwise(0))
     segmented = running(starts, ["order_id"], ["ms", "side", "seq"], [Running("segment", "sum", "_start")])

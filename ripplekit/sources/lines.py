@@ -40,7 +40,10 @@ def _epoch_to_timestamp(v: Column, unit: str) -> tuple[Column, Column]:
 
 def _split_good_bad(lines: DataFrame, fields: Column, good: Column, typed: list[Column],
                     keep: list[str], strict: bool) -> Parsed:
-    staged = lines.select(*[F.col(c) for c in keep], F.col("value"), fields.alias("_f"))
+    # The split goes through a generator so the optimizer cannot copy it into
+    # every predicate and output column: each line is split exactly once.
+    staged = lines.select(*[F.col(c) for c in keep], F.col("value"),
+                          F.inline(F.array(F.struct(fields.alias("_f")))))
     flagged = staged.select("*", F.coalesce(good, F.lit(False)).alias("_good"))
     if strict:
         flagged = flagged.withColumn(
