@@ -49,7 +49,10 @@ def _split_table(src_folder, name, parts, dst_folder, upto):
     os.makedirs(out, exist_ok=True)
     step = -(-table.num_rows // parts)
     for i in range(upto):
-        pq.write_table(table.slice(i * step, step), os.path.join(out, f"part-{i:03d}.parquet"))
+        path = os.path.join(out, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        # The file source takes files in modification-time order: make it the arrival order.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def test_hot_items_stream_resumes_from_checkpoint(spark, data_root):
@@ -68,8 +71,8 @@ def test_hot_items_stream_resumes_from_checkpoint(spark, data_root):
 
 
 def test_gated_replay_leaves_out_late_rows(spark, data_root, tmp_path):
-    """With a short watermark delay some rows arrive behind it: they are reported
-    apart, and the final result equals the batch job over the remaining rows."""
+    """Rows that arrive behind the watermark are reported apart, and the final
+    result equals the batch job over the remaining rows."""
     import json
 
     import pyarrow.compute as pc
@@ -81,6 +84,9 @@ def test_gated_replay_leaves_out_late_rows(spark, data_root, tmp_path):
     src = os.path.join(data_root, "sf0.01")
     streamed = str(tmp_path / "in")
     _split_table(src, "order_events", 6, streamed, 6)
+    # Deliver the earliest slice after the second one, so its rows arrive behind the watermark.
+    first = os.path.join(streamed, "order_events.parquet", "part-000.parquet")
+    os.utime(first, (1_700_000_001.5, 1_700_000_001.5))
     final, late = replay.run_gated(
         spark, "order_timeout", table_stream(spark, streamed, "order_events"), ["order_id"], ["event_type"],
         replay.OrderTimeouts(), "order_id string, status string, create_ms bigint, pay_ms bigint, emitted_ms bigint",
