@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from typing import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from ripplekit.operators.state import scan_groups
 from ripplekit.session import ship_package
 
 
@@ -80,15 +80,15 @@ def aggregate_by(df: DataFrame, keys: list[str], value: str, agg: IncrementalAgg
         yield pd.DataFrame(rows, columns=keys + acc_names)
 
     partial = df.select(*keys, value).mapInPandas(fold, partial_schema)
-    out_schema = T.StructType(key_fields + [T.StructField(out, T._parse_datatype_string(agg.result_type))])
+    out_fields = key_fields + [T.StructField(out, T._parse_datatype_string(agg.result_type))]
+    out_schema = T.StructType(out_fields)
 
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+    def finish(key: tuple, pdf: pd.DataFrame) -> list[tuple]:
         acc = agg.create()
         for row in pdf[acc_names].itertuples(index=False):
             acc = agg.merge(acc, tuple(row))
-        first = pdf.iloc[0]
-        res = agg.result(acc)
-        return pd.DataFrame([[first[k] for k in keys] + [np.nan if res is None else res]],
-                            columns=keys + [out])
+        return [tuple(key) + (agg.result(acc),)]
 
-    return partial.groupBy(*keys).applyInPandas(finish, out_schema)
+    # Partials of one group (at most one per task) meet in one task and merge there.
+    return scan_groups(partial, keys, [], finish, out_schema.simpleString()[len("struct<"):-1].replace(":", " "),
+                       keys + [out])
