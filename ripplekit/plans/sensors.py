@@ -10,7 +10,6 @@ processing-time windows are reproducible; a live job passes
 from __future__ import annotations
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,7 +106,8 @@ def group_count_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_select_filter(spark: SparkSession, data_dir: str, sensor_id: str = "sensor_1") -> DataFrame:
     """Projection and filter on the registered table, both given as string expressions."""
     view = register_readings(spark, data_dir)
-    return spark.table(view).selectExpr("sensor_id", "temperature").where(f"sensor_id = '{sensor_id}'")
+    quoted = sensor_id.replace("\\", "\\\\").replace("'", "\\'")
+    return spark.table(view).selectExpr("sensor_id", "temperature").where(f"sensor_id = '{quoted}'")
 
 
 def sql_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,17 +168,13 @@ def window_apply(spark: SparkSession, data_dir: str, time_col: str = "arrived_at
 
 def partition_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map readings with per-task setup and teardown and the task's partition index."""
+    from ripplekit.operators.tasks import map_with_lifecycle
 
-    def mapper(batches):
-        task_index = TaskContext.get().partitionId()   # setup, once per task
-        try:
-            for pdf in batches:
-                yield pd.DataFrame({"seq": pdf["seq"], "sensor_id": pdf["sensor_id"], "task_index": task_index})
-        finally:
-            pass                                        # teardown, also on failure
+    def tag(pdf: pd.DataFrame, _resource, task_index: int) -> pd.DataFrame:
+        return pd.DataFrame({"seq": pdf["seq"], "sensor_id": pdf["sensor_id"], "task_index": task_index})
 
-    return readings(spark, data_dir).select("seq", "sensor_id").mapInPandas(
-        mapper, "seq bigint, sensor_id string, task_index int")
+    return map_with_lifecycle(readings(spark, data_dir).select("seq", "sensor_id"), tag,
+                              "seq bigint, sensor_id string, task_index int")
 
 
 def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,3 +204,32 @@ def test_far_future_timestamp_keeps_cutoffs_small(spark):
     d = write_tables(behaviour_lines=lines)
     got = shop.page_views(spark, d)
     assert rows(got.select(ms("window_start").alias("w"), "page_views"), "w", "page_views")[0] == (0, 50)
+
+
+def test_task_lifecycle_runs_teardown_on_failure(spark):
+    import os
+    import tempfile
+
+    from ripplekit.operators.tasks import map_with_lifecycle
+    marks = tempfile.mkdtemp(prefix="lifecycle-")
+
+    def setup(task_index):
+        return os.path.join(marks, f"task-{task_index}")
+
+    def fail(pdf, resource, task_index):
+        raise ValueError("made-up failure for the test")
+
+    def teardown(resource):
+        open(resource, "w").close()
+
+    df = spark.range(10).repartition(2).selectExpr("id AS seq")
+    try:
+        map_with_lifecycle(df, fail, "seq bigint", setup, teardown).collect()
+    except Exception:
+        pass
+    assert os.listdir(marks)
+
+
+def test_filter_with_quote_in_value(spark):
+    d = write_tables(sensor_readings=_readings([(0, 1.0)], "o'clock"))
+    assert sensors.table_select_filter(spark, d, "o'clock").count() == 1
