@@ -140,3 +140,18 @@ def register_csv_table(spark, source, name: str, schema: str = CSV_BEHAVIOUR_SCH
                  .option("mode", "DROPMALFORMED").option("enforceSchema", "true").csv(source))
     table.createOrReplaceTempView(name)
     return spark.sql(f"SELECT * FROM {name}")
+
+
+def text_lines(spark, path: str) -> DataFrame:
+    """Lines of text files as ``(seq, value)``; ``seq`` follows file and line
+    order (increasing within each file split and across splits)."""
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("seq"), "value")
+
+
+def line_stream(spark, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New text files of a folder as an unbounded stream of ``value`` lines
+    (the file-based stand-in for a socket of lines)."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(directory)
