@@ -21,6 +21,22 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, executor_cores: int = 4, executors: int = 1000) -> dict[str, str]:
+    """Settings sized for a large input: shuffle partitions of about 256 MB of
+    input each (at least two waves of tasks), input splits of 256 MB, and
+    adaptive execution left to coalesce small partitions and split skewed
+    ones at run time."""
+    target = 256 * 1024 * 1024
+    partitions = max(2 * executor_cores * executors, -(-input_bytes // target))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target),
+        **RECOMMENDED_CONF,
+    }
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   app_name: str = "ripplekit") -> SparkSession:
     """A local session for tests and single-machine runs, with the web UI off."""
