@@ -6,8 +6,6 @@ generation; none needs a Python worker.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,6 +78,3 @@ def integer_text(col: Column, sql_type: str = "bigint") -> Column:
     fits ``sql_type``; null otherwise (no spaces, no decimal point)."""
     return F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast(sql_type))
 
-
-def is_regex_literal(sep: str) -> bool:
-    return re.escape(sep) == sep

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ripplekit.session import ship_package
-from ripplekit.sources.tables import read_table
 from ripplekit.streaming.runtime import new_run, run_until_caught_up, table_stream
 
 STATE_VAR = "replay"
