@@ -57,4 +57,5 @@ JOBS = {
     "early_window_counts_stream": replay.early_window_counts_stream,
     "late_window_updates_stream": streams.late_window_updates_stream,
     "periodic_running_count_stream": replay.periodic_running_count_stream,
+    "group_count_sql_stream": streams.group_count_sql_stream,
 }

@@ -169,3 +169,16 @@ def late_window_updates_stream(spark: SparkSession, data_dir: str, size: str = "
     order = Window.partitionBy("key", "window_start").orderBy("batch_id")
     return log.rows(spark).select("key", "window_start", "window_end", "row_count",
                                   (F.row_number().over(order) > 1).alias("is_update"))
+
+
+def group_count_sql_stream(spark: SparkSession, data_dir: str, view: str = "readings_stream",
+                           checkpoint: str | None = None, output: str | None = None) -> DataFrame:
+    """The per-sensor SQL count over a streaming view, re-emitted for every
+    sensor whose count changes in a micro-batch; the final result is the last
+    count per sensor."""
+    table_stream(spark, data_dir, "sensor_readings").createOrReplaceTempView(view)
+    counts = spark.sql(f"SELECT sensor_id, count(sensor_id) AS reading_count FROM {view} GROUP BY sensor_id")
+    run = new_run(spark, "group_count_sql", checkpoint, output)
+    log = run.changelog("counts")
+    run_until_caught_up(counts, run, log.write)
+    return log.latest(spark, ["sensor_id"])

@@ -141,3 +141,11 @@ def test_periodic_running_count_stream_resumes(spark, data_root, tmp_path):
     resumed = replay.periodic_running_count_stream(spark, part, output=out,
                                                    checkpoint=os.path.join(out, "_checkpoint"))
     compare(_rows(resumed), _rows(alerts.periodic_running_count(spark, src)))
+
+
+def test_group_count_sql_stream_equals_batch(spark, data_root, tmp_path):
+    from ripplekit.plans import sensors as sensor_jobs
+    src = os.path.join(data_root, "sf0.001")
+    _split_table(src, "sensor_readings", 3, str(tmp_path), 3)
+    compare(_rows(jobs.group_count_sql_stream(spark, str(tmp_path))),
+            _rows(sensor_jobs.group_count_sql(spark, src)))
