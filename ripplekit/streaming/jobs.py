@@ -2,8 +2,9 @@
 
 Windowed counts use ``withWatermark`` so state for closed windows is dropped;
 update mode emits a window's new value whenever it changes, and the final
-result is the last value per key. Ranking (top-N) is applied to the latest
-counts, because streaming plans do not allow ``row_number``.
+result is the last value per key. Rankings (top-N) use append mode instead:
+a window's final counts arrive together when it closes and are ranked inside
+that micro-batch, because streaming plans do not allow ``row_number``.
 """
 
 from __future__ import annotations
@@ -31,32 +32,62 @@ def _windowed_counts(spark, data_dir, job, stream, keys, window, count_name, che
     return log.latest(spark, ["window_start"] + keys)
 
 
+def _ranked_on_close(spark: SparkSession, job: str, stream: DataFrame, key: str, window, count_name: str,
+                     n: int, checkpoint: str | None, output: str | None) -> DataFrame:
+    """Top ``n`` keys per window, each window ranked once, when it closes.
+
+    Append mode emits a window's final counts in the micro-batch whose
+    watermark passes its end, all keys of the window together, so each batch
+    is ranked on its own. Windows still open when the available input ends
+    are read back from the checkpointed state and ranked the same way.
+    """
+    order = [F.desc(count_name), F.asc(key)]
+    counts = stream.groupBy(window.alias("w"), key).agg(F.count(F.lit(1)).alias(count_name))
+    run = new_run(spark, job, checkpoint, output)
+    log = run.changelog("rankings")
+
+    def rank(df: DataFrame) -> DataFrame:
+        ranked = top_n(df, ["window_end"], order, n)
+        return ranked.select("window_start", "window_end", F.col("rank").cast("int"), key, count_name)
+
+    def sinks(batch: DataFrame, batch_id: int) -> None:
+        log.write(rank(batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                    key, count_name)), batch_id)
+
+    run_until_caught_up(counts, run, sinks, mode="append")
+    state = spark.read.format("statestore").load(run.checkpoint)
+    window_field, key_field = [f.name for f in state.schema["key"].dataType.fields]
+    value_field = state.schema["value"].dataType.fields[0].name
+    still_open = state.select(F.col(f"key.{window_field}.start").alias("window_start"),
+                              F.col(f"key.{window_field}.end").alias("window_end"),
+                              F.col(f"key.{key_field}").alias(key), F.col(f"value.{value_field}").alias(count_name))
+    return log.rows(spark).drop("batch_id").unionByName(rank(still_open))
+
+
 def hot_items_stream(spark: SparkSession, data_dir: str, size: str = "1 hour", slide: str = "5 minutes",
                      n: int = 3, delay: str = "0 seconds", checkpoint: str | None = None,
                      output: str | None = None) -> DataFrame:
-    """Top items per sliding window over the behaviour file read as a growing stream."""
+    """Top items per sliding window over the behaviour file read as a growing
+    stream, each window's ranking emitted once the window closes."""
     stream = _page_view_stream(spark, data_dir, delay)
-    latest = _windowed_counts(spark, data_dir, "hot_items", stream, ["item_id"], F.window("ts", size, slide),
-                              "view_count", checkpoint, output)
-    ranked = top_n(latest, ["window_end"], [F.desc("view_count"), F.asc("item_id")], n)
-    return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "item_id", "view_count")
+    return _ranked_on_close(spark, "hot_items", stream, "item_id", F.window("ts", size, slide), "view_count", n,
+                            checkpoint, output)
 
 
 def hot_urls_stream(spark: SparkSession, data_dir: str, size: str = "10 minutes", slide: str = "5 seconds",
                     n: int = 5, delay: str = "0 seconds", brokers: str | None = None, topic: str | None = None,
                     group_id: str | None = None, checkpoint: str | None = None,
                     output: str | None = None) -> DataFrame:
-    """Top URLs per sliding window over access-log lines from a topic (or a growing file)."""
+    """Top URLs per sliding window over access-log lines from a topic (or a
+    growing file), each window's ranking emitted once the window closes."""
     if brokers and topic:
         from ripplekit.sources.connectors import read_topic
         lines = read_topic(spark, brokers, topic, group_id)
     else:
         lines = table_stream(spark, data_dir, "access_lines")
     stream = parse_access_lines(lines).rows.withWatermark("ts", delay)
-    latest = _windowed_counts(spark, data_dir, "hot_urls", stream, ["url"], F.window("ts", size, slide),
-                              "request_count", checkpoint, output)
-    ranked = top_n(latest, ["window_end"], [F.desc("request_count"), F.asc("url")], n)
-    return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "url", "request_count")
+    return _ranked_on_close(spark, "hot_urls", stream, "url", F.window("ts", size, slide), "request_count", n,
+                            checkpoint, output)
 
 
 def page_views_stream(spark: SparkSession, data_dir: str, size: str = "1 hour", delay: str = "0 seconds",

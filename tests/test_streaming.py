@@ -149,3 +149,22 @@ def test_group_count_sql_stream_equals_batch(spark, data_root, tmp_path):
     _split_table(src, "sensor_readings", 3, str(tmp_path), 3)
     compare(_rows(jobs.group_count_sql_stream(spark, str(tmp_path))),
             _rows(sensor_jobs.group_count_sql(spark, src)))
+
+
+def test_hot_items_stream_within_bounds(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    _split_table(src, "behaviour_lines", 4, str(tmp_path), 4)
+    got = jobs.hot_items_stream(spark, str(tmp_path))
+    batch = {(r.window_end, r.item_id): r.view_count for r in shop.hot_items(spark, src, n=1000).collect()}
+    pv = parse_behaviour_lines(read_table(spark, src, "behaviour_lines")).rows.where("behaviour = 'pv'")
+    upper = {(r.w.end, r.item_id): r["count"] for r in
+             pv.groupBy(F.window("ts", "1 hour", "5 minutes").alias("w"), "item_id").count().collect()}
+    rows = got.collect()
+    assert rows
+    per_window = {}
+    for r in rows:
+        assert batch.get((r.window_end, r.item_id), 0) <= r.view_count <= upper[(r.window_end, r.item_id)]
+        per_window.setdefault(r.window_end, []).append(r)
+    for ranked in per_window.values():
+        assert len(ranked) <= 3
+        assert [r.rank for r in sorted(ranked, key=lambda r: r.rank)] == list(range(1, len(ranked) + 1))
