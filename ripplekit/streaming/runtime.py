@@ -66,13 +66,26 @@ def new_run(spark: SparkSession, job: str, checkpoint: str | None = None, output
 
 
 def run_until_caught_up(query_df: DataFrame, run: StreamRun, sinks, mode: str = "update",
-                        timeout_s: float = 3600.0, trigger: dict | None = None) -> StreamingQuery:
+                        timeout_s: float = 3600.0, trigger: dict | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Start the query with ``foreachBatch(sinks)`` and wait until the available
-    input is processed (``availableNow``) or ``trigger`` is used instead."""
+    input is processed (``availableNow``) or ``trigger`` is used instead.
+
+    A new query keeps its state in ``state_partitions`` partitions (default:
+    twice the cluster's parallelism); a resumed one keeps the number stored
+    in its checkpoint.
+    """
+    spark = query_df.sparkSession
     writer = (query_df.writeStream.outputMode(mode).foreachBatch(sinks)
               .option("checkpointLocation", run.checkpoint))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
+    parts = state_partitions or 2 * spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     finished = query.awaitTermination(timeout_s)
     if not finished:
         query.stop()
