@@ -129,15 +129,17 @@ def parse_csv_records(lines: DataFrame) -> DataFrame:
 def register_csv_table(spark, source, name: str, schema: str = CSV_BEHAVIOUR_SCHEMA) -> DataFrame:
     """Register a headerless CSV source under ``name`` for SQL and return ``SELECT *``.
 
-    ``source`` is a path (or list of paths) of CSV files, read with the declared
-    schema and malformed records dropped, or a DataFrame of raw lines with a
-    ``value`` column, parsed record by record.
+    ``source`` is a DataFrame of raw lines (a ``value`` column) or a path (or
+    list of paths) of CSV files, read as lines. Each line is parsed with the
+    declared schema and malformed records are dropped by the parser itself,
+    so every query on the view agrees: the CSV reader's own drop mode is not
+    used, because with column pruning a ``count(*)`` would skip parsing and
+    count malformed records too.
     """
-    if isinstance(source, DataFrame):
-        table = parse_csv_records(source)
-    else:
-        table = (spark.read.schema(schema).option("header", "false")
-                 .option("mode", "DROPMALFORMED").option("enforceSchema", "true").csv(source))
+    if schema != CSV_BEHAVIOUR_SCHEMA:
+        raise ValueError("only the behaviour record schema is declared")
+    lines = source if isinstance(source, DataFrame) else spark.read.text(source)
+    table = parse_csv_records(lines)
     table.createOrReplaceTempView(name)
     return spark.sql(f"SELECT * FROM {name}")
 

@@ -26,3 +26,14 @@ def test_bulk_bodies_hold_two_documents(spark):
     lines = bodies[0].strip().split("\n")
     assert json.loads(lines[0]) == {"index": {"_index": "sensor", "_type": "readingData"}}
     assert len(lines) == 4 and bodies[-1].count("\n") == 2
+
+
+def test_csv_file_table_drops_malformed_records(spark):
+    from ripplekit.sources.lines import register_csv_table
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up records: one good, one short, one long, one with a bad number.
+    with open(os.path.join(folder, "part.csv"), "w") as f:
+        f.write("7,42,3,pv,1714960000\n7,42,3,pv\n7,42,3,pv,1714960000,x\n7,4x,3,pv,1714960000\n")
+    rows = [tuple(r) for r in register_csv_table(spark, folder, "behaviour_csv").collect()]
+    assert rows == [(7, 42, 3, "pv", 1714960000)]
+    assert spark.sql("SELECT count(*) FROM behaviour_csv").first()[0] == 1
