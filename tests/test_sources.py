@@ -37,3 +37,18 @@ def test_csv_file_table_drops_malformed_records(spark):
     rows = [tuple(r) for r in register_csv_table(spark, folder, "behaviour_csv").collect()]
     assert rows == [(7, 42, 3, "pv", 1714960000)]
     assert spark.sql("SELECT count(*) FROM behaviour_csv").first()[0] == 1
+
+
+def test_ingest_writes_rejects_and_strict_mode_fails(spark, data_root):
+    import pytest
+
+    from ripplekit.plans import shop
+    from ripplekit.sources.tables import read_table
+    folder = os.path.join(data_root, "odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="rejects-"), "behaviour")
+    good = shop.ingest_behaviour(spark, folder, rejects_path=out).count()
+    rejects = spark.read.parquet(out)
+    assert rejects.columns == ["seq", "value"]
+    assert good + rejects.count() == read_table(spark, folder, "behaviour_lines").count()
+    with pytest.raises(Exception):
+        shop.ingest_behaviour(spark, folder, strict=True).count()
