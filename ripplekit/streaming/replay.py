@@ -158,7 +158,6 @@ def run_gated(spark: SparkSession, job: str, stream: DataFrame, keys: list[str],
     # not see shipped files, so its classes travel by value.
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     gated = (stream.withWatermark("ts", delay).withColumn("ms", F.unix_millis("ts")).drop("ts")
              .select(*keys, "ms", "seq", *fields))
     out_schema = f"kind string, {result_schema}, late_row string"
@@ -174,7 +173,17 @@ def run_gated(spark: SparkSession, job: str, stream: DataFrame, keys: list[str],
         late.write(batch.where("kind = 'late'").select("late_row"), batch_id)
         batch.unpersist()
 
-    run_until_caught_up(replayed, run, sinks, mode="append", timeout_s=timeout_s, trigger=trigger)
+    # Timers need the RocksDB state store; the query records it in its checkpoint.
+    provider_conf = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(provider_conf, None)
+    spark.conf.set(provider_conf, ROCKSDB)
+    try:
+        run_until_caught_up(replayed, run, sinks, mode="append", timeout_s=timeout_s, trigger=trigger)
+    finally:
+        if previous is None:
+            spark.conf.unset(provider_conf)
+        else:
+            spark.conf.set(provider_conf, previous)
     emitted = results.rows(spark).drop("batch_id")
     final = emitted.unionByName(finish_state(spark, run.checkpoint, machine, keys, result_schema))
     return final, late.rows(spark).drop("batch_id")
