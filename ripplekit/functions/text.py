@@ -44,33 +44,24 @@ def utf16_length(col: Column | str) -> Column:
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
 
 
-_TWO32 = 4294967296
-_TWO31 = 2147483648
-
-
-def _to_int32(expr: Column) -> Column:
-    """Wrap a non-negative value below 2^32 into the signed 32-bit range."""
-    return F.when(expr >= _TWO31, expr - _TWO32).otherwise(expr).cast("int")
-
+def jvm_hash_sql(arg: str, factor: int = 1) -> str:
+    """SQL text of ``arg.hashCode * factor`` with 32-bit two's-complement wraparound.
+
+    The hash is the base-31 polynomial over the UTF-16 code units of the
+    string. The units are extracted once as 4-digit hex chunks and folded
+    modulo 2^32 in ``bigint`` (so ANSI overflow checks never trip); the
+    product with ``factor`` is taken in ``decimal`` and shifted into the
+    signed range in the same expression.
+    """
+    units = f"regexp_extract_all(hex(encode({arg}, 'UTF-16BE')), '(.{{4}})', 1)"
+    h = f"aggregate({units}, 0L, (acc, u) -> pmod(acc * 31 + CAST(conv(u, 16, 10) AS BIGINT), 4294967296L))"
+    return (f"CAST(pmod(CAST({h} AS DECIMAL(38, 0)) * {factor % 4294967296} + 2147483648, 4294967296)"
+            f" - 2147483648 AS INT)")
 
-def jvm_string_hash(col: Column | str, factor: int = 1) -> Column:
-    """``s.hashCode * factor`` with 32-bit two's-complement wraparound.
 
-    The hash is the base-31 polynomial over the UTF-16 code units of ``s``;
-    each step is folded modulo 2^32 in ``bigint`` so ANSI overflow checks
-    never trip.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    hexed = F.hex(F.encode(c, "UTF-16BE"))
-    units = F.length(hexed) / 4
-    idx = F.sequence(F.lit(0), (units - 1).cast("int"))
-    folded = F.aggregate(
-        idx, F.lit(0).cast("bigint"),
-        lambda acc, i: F.pmod(acc * 31 + F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("bigint"),
-                              F.lit(_TWO32)))
-    h = F.when(units == 0, F.lit(0).cast("bigint")).otherwise(folded)
-    scaled = F.pmod(h * F.lit(factor % _TWO32).cast("bigint"), F.lit(_TWO32))
-    return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(_to_int32(scaled))
+def jvm_string_hash(col: str, factor: int = 1) -> Column:
+    """``s.hashCode * factor`` for the string column named ``col`` (see :func:`jvm_hash_sql`)."""
+    return F.expr(jvm_hash_sql(f"`{col}`", factor))
 
 
 def integer_text(col: Column, sql_type: str = "bigint") -> Column:

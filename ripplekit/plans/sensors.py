@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripplekit.functions.text import jvm_hash_sql
 from ripplekit.operators.udaf import Mean, aggregate_by
 from ripplekit.sources.tables import read_table
 
@@ -116,16 +117,6 @@ def sql_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM {view} WHERE sensor_id = 'sensor_1'")
 
 
-def jvm_hash_sql(arg: str, factor: int) -> str:
-    """SQL text of ``arg.hashCode * factor`` with 32-bit wraparound (UTF-16 units, base 31)."""
-    hexed = f"hex(encode({arg}, 'UTF-16BE'))"
-    folded = (f"aggregate(sequence(0, (length({hexed}) div 4) - 1), 0L, (acc, i) -> "
-              f"pmod(acc * 31 + CAST(conv(substring({hexed}, i * 4 + 1, 4), 16, 10) AS BIGINT), 4294967296L))")
-    h = f"IF(length({hexed}) = 0, 0L, {folded})"
-    scaled = f"pmod(CAST({h} AS DECIMAL(38, 0)) * {factor % 4294967296}, 4294967296)"
-    return (f"CAST(IF({scaled} >= 2147483648, {scaled} - 4294967296, {scaled}) AS INT)")
-
-
 def register_hash_function(spark: SparkSession, name: str = "id_hash", factor: int = 10) -> str:
     """Register ``name(s)`` = ``s.hashCode * factor`` as a SQL function (evaluated in the JVM)."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS INT "

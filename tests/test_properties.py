@@ -4,8 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ripplekit.functions.text import jvm_split, utf16_length
-from ripplekit.plans.sensors import jvm_hash_sql
+from ripplekit.functions.text import jvm_hash_sql, jvm_split, utf16_length
 
 
 def java_split(s: str, sep: str) -> list[str]:
