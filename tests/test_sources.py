@@ -52,3 +52,12 @@ def test_ingest_writes_rejects_and_strict_mode_fails(spark, data_root):
     assert good + rejects.count() == read_table(spark, folder, "behaviour_lines").count()
     with pytest.raises(Exception):
         shop.ingest_behaviour(spark, folder, strict=True).count()
+
+
+def test_scale_settings_size_partitions_from_input():
+    from ripplekit.session import scale_settings
+    big = scale_settings(100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 * 1024)
+    small = scale_settings(1024, executor_cores=4, executors=10)
+    assert small["spark.sql.shuffle.partitions"] == "80"
+    assert small["spark.sql.adaptive.enabled"] == "true"
