@@ -10,6 +10,7 @@ fingerprint, and the share of equal bins is corrected for chance agreement.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,11 @@ from ripplekit.session import ship_package
 WORDS = 5
 BINS = 256
 BITS = 4
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+COMMON = 1 << 20
+GROUP = 500_000
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-BASE = 0x9E3779B97F4A7C15 | 1
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 
@@ -36,54 +40,68 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(31)
 
 
+LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
+WALK = mixed(np.arange(BINS * 64, dtype=np.uint64)).reshape(64, BINS).astype(np.int64) % BINS
+
+
+@lru_cache(maxsize=2)
 def powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
-WALK = mixed(np.arange(BINS * 64, dtype=np.uint64)).reshape(64, BINS) % np.uint64(BINS)
+def powers_for(base: int, count: int) -> np.ndarray:
+    """Powers of ``base``; those that all but very long texts need are computed once."""
+    return powers(base, COMMON)[:count] if count <= COMMON else powers.__wrapped__(base, count)
 
 
-def shingle_hashes(text: bytes, words: int = WORDS) -> np.ndarray:
-    """A 64-bit hash of each run of ``words`` words (of all words if there are fewer)."""
-    letters = np.frombuffer(text, np.uint8)
-    inside = ~SPACES[letters]
-    edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
+def shingles(texts: list[bytes], words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``words`` words (of all words if a text has fewer), and whose text each is in."""
+    letters = np.frombuffer(b"\n".join(texts), np.uint8)
+    inside = np.zeros(len(letters) + 2, bool)
+    np.logical_not(SPACES[letters], out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    # A word's hash is a difference of prefix sums, moved to the text's start.
+    owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
+    # A word's hash is a difference of prefix sums, moved to the start of the texts.
     sums = np.zeros(len(letters) + 1, np.uint64)
-    np.cumsum(LETTERS[letters] * powers(BASE, len(letters)), out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), len(letters))[starts])
-    reach = min(words, len(hashes))
-    joined = np.zeros(len(hashes) - reach + 1, np.uint64)
-    for i in range(reach):
-        joined = joined * np.uint64(BASE) + hashes[i:len(hashes) - reach + 1 + i]
-    return mixed(joined)
-
-
-def fingerprint(text: bytes) -> np.ndarray:
-    """Low bits of each bin; all zero for a text without words."""
-    hashes = shingle_hashes(text)
-    bins = np.full(BINS, EMPTY)
-    np.minimum.at(bins, hashes % np.uint64(BINS), hashes // np.uint64(BINS))
-    if len(hashes):
-        filled = bins != EMPTY
-        source = np.arange(BINS)
-        for step in WALK.astype(np.int64):
-            lost = ~filled[source]
-            if not lost.any():
-                break
-            source[lost] = step[lost]
-        # A walk that never met a filled bin takes the first one.
-        source[~filled[source]] = np.flatnonzero(filled)[0]
-        bins = bins[source]
-    else:
-        bins[:] = 0
-    return (bins & np.uint64((1 << BITS) - 1)).astype(np.uint8)
+    np.cumsum(LETTERS[letters] * powers_for(BASE, len(letters)), out=sums[1:])
+    hashes = mixed((sums[ends] - sums[starts]) * powers_for(INVERSE, len(letters))[starts])
+    owners = np.concatenate([owner, np.full(words, -1)])
+    hashes = np.concatenate([hashes, np.zeros(words, np.uint64)])
+    joined = np.zeros(len(starts), np.uint64)
+    for i in range(words):
+        own = owners[i:len(starts) + i] == owner
+        joined = np.where(own, joined * np.uint64(BASE) + hashes[i:len(starts) + i], joined)
+    first = np.diff(owner, prepend=-1) > 0
+    whole = own | first  # of a short text only the run from its first word
+    return mixed(joined[whole]), owner[whole]
+
+
+def fingerprints(texts: list[bytes]) -> np.ndarray:
+    """Low bits of each bin, one row per text; all zero for a text without words."""
+    hashes, owner = shingles(texts)
+    # The top byte of a hash is its bin.
+    least = np.full(len(texts) * BINS, EMPTY)
+    np.minimum.at(least, owner * BINS + (hashes >> np.uint64(56)).astype(np.int64), hashes)
+    least = least.reshape(-1, BINS)
+    filled = least != EMPTY
+    row, bin_ = np.nonzero(~filled & filled.any(1, keepdims=True))
+    source = bin_
+    for step in WALK:
+        lost = np.flatnonzero(~filled[row, source])
+        if not len(lost):
+            break
+        source = source.copy()
+        source[lost] = step[bin_[lost]]
+    # A walk that never met a filled bin takes the first one.
+    source = np.where(filled[row, source], source, filled.argmax(1)[row])
+    least[row, bin_] = least[row, source]
+    # Mixed with the bin's number, so that bins filled by one hash agree by chance one by one.
+    least = mixed(least + np.arange(BINS, dtype=np.uint64) * np.uint64(BASE))
+    least[~filled.any(1)] = 0
+    return (least & np.uint64((1 << BITS) - 1)).astype(np.uint8)
 
 
 def packed(bins: np.ndarray) -> str:
@@ -107,11 +125,13 @@ RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint stri
           "near_edited double, near_next double")
 
 
-def _compared(doc_id, text: str, own: np.ndarray, following: str, next_bins: np.ndarray) -> tuple:
-    changed = edited(text, following).encode()
-    bins = fingerprint(changed)
-    return (doc_id, len(text), hashlib.sha256(changed).hexdigest(), packed(own), packed(bins),
-            likeness(own, bins), likeness(own, next_bins))
+def compared(ids: list, texts: list[str]) -> list[tuple]:
+    """Result rows of all texts but the last, each compared with the one behind it."""
+    own = fingerprints([t.encode() for t in texts])
+    changed = [edited(a, b).encode() for a, b in zip(texts, texts[1:])]
+    blended = fingerprints(changed) if changed else []
+    return [(ids[i], len(texts[i]), hashlib.sha256(changed[i]).hexdigest(), packed(own[i]), packed(blended[i]),
+             likeness(own[i], blended[i]), likeness(own[i], own[i + 1])) for i in range(len(changed))]
 
 
 def fingerprint_with_next(docs: DataFrame) -> DataFrame:
@@ -134,20 +154,21 @@ def fingerprint_with_next(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         """Neighbours within a partition; its first and last document are passed on with their texts."""
-        part, held = TaskContext.get().partitionId(), None
+        part, ids, texts, size = TaskContext.get().partitionId(), [], [], 0
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_strings(batch)):
-                own = fingerprint(text.encode())
-                if held is None:
+                if not ids:
                     yield table([(doc_id, *[None] * 6)], part, "first", [text])
-                else:
-                    rows.append(_compared(*held, text, own))
-                held = doc_id, text, own
-            if rows:
-                yield table(rows, part)
-        if held is not None:
-            yield table([(held[0], *[None] * 6)], part, "last", [held[1]])
+                ids.append(doc_id)
+                texts.append(text)
+                size += len(text)
+                if size > GROUP and len(ids) > 1:
+                    yield table(compared(ids, texts), part)
+                    ids, texts, size = ids[-1:], texts[-1:], len(text)
+        if len(ids) > 1:
+            yield table(compared(ids, texts), part)
+        if ids:
+            yield table([(ids[-1], *[None] * 6)], part, "last", texts[-1:])
 
     ordered = identified_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     found = written(ordered.mapInArrow(run, f"{RESULT}, part int, edge string, text string"), "minhash")
@@ -163,7 +184,7 @@ def fingerprint_with_next(docs: DataFrame) -> DataFrame:
 
     def join_seams(batches):
         for batch in batches:
-            rows = [_compared(doc_id, text, fingerprint(text.encode()), following, fingerprint(following.encode()))
+            rows = [compared([doc_id], [text, following])[0]
                     for doc_id, text, following in zip(*(batch.column(i).to_pylist() for i in range(3)))]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(zip(*rows), fields)], [n for n, _ in fields])

@@ -6,7 +6,7 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ripplekit.session import ensure_checkpoint_dir
 
@@ -26,13 +26,17 @@ def identified_texts(docs: DataFrame, *others: str) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text", *others)
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path under the checkpoint folder, which all executors share."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table once under the shared checkpoint folder and read it back.
 
     Later steps then read the files instead of repeating the work, and a lost
     executor costs only its running tasks.
     """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
