@@ -27,8 +27,8 @@ from ripplekit.session import ship_package
 
 SHARD_IDS = 1_000_000
 SYMBOLS = 1 << 16
-ROUNDS = 6
-RULES_PER_ROUND = 3_000
+ROUNDS = 4
+RULES_PER_ROUND = 4_000
 LEAST_PAIRS = 8
 SHARD_SCHEMA = ("part int, first bigint, doc_ids array<bigint>, lengths array<bigint>, "
                 "rules binary, spans binary, symbols binary")
