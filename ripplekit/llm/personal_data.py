@@ -133,7 +133,7 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
         first = bisect_right(starts, start) - 1
         touched = (first >= 0 and start < starts[first] + changes[first][3]) or bisect_right(starts, end - 1) - 1 > first
         span = source(start, False), source(end - 1, True)
-        if touched and not any(k == kind and a < span[1] and span[0] < b for k, a, b in plain):
+        if touched and not any(k == kind and a <= span[0] and span[1] <= b for k, a, b in plain):
             found.append((kind, *span))
     return found
 
