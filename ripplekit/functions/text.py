@@ -67,5 +67,5 @@ def jvm_string_hash(col: str, factor: int = 1) -> Column:
 def integer_text(col: Column, sql_type: str = "bigint") -> Column:
     """``col`` as an integer when it is base-10 digits with an optional sign and
     fits ``sql_type``; null otherwise (no spaces, no decimal point)."""
-    return F.when(col.rlike(r"^[+-]?[0-9]+$"), col.try_cast(sql_type))
+    return F.when(col.rlike(r"^[+-]?[0-9]+\z"), col.try_cast(sql_type))
 

@@ -11,11 +11,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplekit.functions.time import epoch_millis, floor_div, from_millis
+from ripplekit.functions.time import epoch_millis, from_millis
 from ripplekit.operators.scan import CHUNK, Running, neighbours, running, with_chunks
 from ripplekit.operators.state import scan_groups
 from ripplekit.sources.tables import read_table
 
+# Order of what happens to a gate at the same time, and a duration that never ends.
+OPENS, READS, CLOSES = 0, 1, 2
+LONGEST_MS = 10**15
+
 
 def _rise_chains(wait_ms: int):
     """Timer chains of many runs at once; each loop takes one timer step of every run.
@@ -73,52 +77,37 @@ def rising_value_alert(spark: SparkSession, data_dir: str, wait_ms: int = 1_000)
     return alerts.select("sensor_id", from_millis("alert_ms").alias("alert_ts"), "temperature")
 
 
-def gate_intervals(controls: DataFrame) -> DataFrame:
-    """Open intervals ``(sensor_id, open_ms, close_ms)`` of each sensor's gate.
-
-    A control with a duration opens the gate at its time and sets a timer at
-    time + duration; every timer closes the gate. At equal times opens come
-    first and closes last. An open while open, or a close while closed,
-    changes nothing, so the remaining events alternate open, close.
-    """
-    valid = controls.where(F.col("duration_ms").isNotNull())
-    opens = valid.select("sensor_id", epoch_millis("ts").alias("t"), F.lit(0).alias("rank"), "seq")
-    closes = valid.select("sensor_id", (epoch_millis("ts") + F.col("duration_ms")).alias("t"), F.lit(2).alias("rank"),
-                          "seq")
-    events = opens.unionByName(closes)
-    prev = neighbours(events, ["sensor_id"], ["t", "rank", "seq"], ["rank"], prev=1, chunk_col="t")
-    effective = prev.where(((F.col("rank") == 0) & (F.col("_prev1").isNull() | (F.col("_prev1.rank") == 2)))
-                           | ((F.col("rank") == 2) & (F.col("_prev1.rank") == 0))).drop("_prev1")
-    paired = neighbours(effective, ["sensor_id"], ["t", "rank", "seq"], ["t"], nxt=1, chunk_col="t")
-    return paired.where(F.col("rank") == 0).select("sensor_id", F.col("t").alias("open_ms"),
-                                                   F.col("_next1.t").alias("close_ms"))
-
-
-def control_gate(spark: SparkSession, data_dir: str, bucket_ms: int = 3_600_000) -> DataFrame:
+def control_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrive while their sensor's gate is open (commands on processing time).
 
-    Gate intervals are disjoint per sensor, and both sides are bucketed by
-    ``bucket_ms`` of time before the range condition, so a busy sensor only
-    meets the intervals of the same hour.
+    A control with a duration opens the gate at its time and sets a timer
+    that closes it, whatever other controls came between; a negative duration
+    closes it at once. So a gate is open if its last event before a reading is
+    an opening. At equal times openings come first and closings last. Events
+    and readings are scanned in one order, in microseconds.
     """
-    intervals = gate_intervals(read_table(spark, data_dir, "gate_controls"))
-    spans = intervals.select("sensor_id", "open_ms", "close_ms", F.explode(
-        F.sequence(floor_div(F.col("open_ms"), bucket_ms), floor_div(F.col("close_ms"), bucket_ms))).alias("bucket"))
+    at = F.unix_micros("ts")
+    lasts = F.least(F.greatest(F.col("duration_ms"), F.lit(0)), F.lit(LONGEST_MS)) * 1000
+    events = (read_table(spark, data_dir, "gate_controls").where("duration_ms IS NOT NULL")
+              .select("sensor_id", F.inline(F.array(F.struct(at.alias("at"), F.lit(OPENS).alias("step")),
+                                                    F.struct((at + lasts).alias("at"), F.lit(CLOSES).alias("step"))))))
     readings = read_table(spark, data_dir, "sensor_readings")
-    ms = epoch_millis("arrived_at")
-    keyed = readings.withColumn("_ms", ms).withColumn("bucket", floor_div(F.col("_ms"), bucket_ms))
-    passed = keyed.join(spans, ["sensor_id", "bucket"]).where(
-        (F.col("_ms") >= F.col("open_ms")) & (F.col("_ms") <= F.col("close_ms")))
-    return passed.select("sensor_id", "ts", "temperature", "seq", "arrived_at")
+    rows = (readings.withColumns({"at": F.unix_micros("arrived_at"), "step": F.lit(READS)})
+            .unionByName(events, allowMissingColumns=True)
+            # Grows with the order, so the last event so far has the largest one.
+            .withColumn("event", F.when(F.col("step") != READS, F.col("at") * 4 + F.col("step"))))
+    scanned = running(rows, ["sensor_id"], ["at", "step"], [Running("last_event", "max", "event")])
+    return (scanned.where((F.col("step") == READS) & (F.pmod("last_event", F.lit(4)) == OPENS))
+            .select("sensor_id", "ts", "temperature", "seq", "arrived_at"))
 
 
-def _report_chain(delay_ms: int):
+def _report_chain(delay_us: int):
     def chain(key, g):
-        arr = g["ms"].to_numpy()
+        arr = g["at"].to_numpy()
         counts = g["n"].to_numpy()
         out, i, m = [], 0, len(arr)
         while i < m:
-            due = int(arr[i]) + delay_ms
+            due = int(arr[i]) + delay_us
             j = int(np.searchsorted(arr, due, side="right"))
             out.append((key[0], due, int(counts[j - 1])))
             i = j
@@ -134,13 +123,13 @@ def periodic_running_count(spark: SparkSession, data_dir: str, delay_ms: int = 1
     pending, so the history is cut there into independent segments; the
     all-time count comes from a chunked running count.
     """
-    rows = read_table(spark, data_dir, "sensor_readings").select("sensor_id", "seq", epoch_millis("arrived_at").alias("ms"))
-    prev = neighbours(with_chunks(rows, "ms"), ["sensor_id"], ["ms", "seq"], ["ms"], prev=1)
-    starts = prev.select("sensor_id", "seq", "ms", CHUNK, F.when(F.col("_prev1").isNull() | (
-        F.col("ms") - F.col("_prev1.ms") > delay_ms), 1).otherwise(0).alias("start"))
-    numbered = running(starts, ["sensor_id"], ["ms", "seq"], [Running("n", "count"), Running("segment", "sum", "start")])
-    reports = scan_groups(numbered.select("sensor_id", "segment", "ms", "seq", "n"), ["sensor_id", "segment"],
-                          ["ms", "seq"], _report_chain(delay_ms),
-                          "sensor_id string, report_ms bigint, reading_count bigint",
-                          ["sensor_id", "report_ms", "reading_count"])
-    return reports.select("sensor_id", from_millis("report_ms").alias("report_at"), "reading_count")
+    rows = read_table(spark, data_dir, "sensor_readings").select("sensor_id", "seq", F.unix_micros("arrived_at").alias("at"))
+    prev = neighbours(with_chunks(rows, "at"), ["sensor_id"], ["at", "seq"], ["at"], prev=1)
+    starts = prev.select("sensor_id", "seq", "at", CHUNK, F.when(F.col("_prev1").isNull() | (
+        F.col("at") - F.col("_prev1.at") > 1000 * delay_ms), 1).otherwise(0).alias("start"))
+    numbered = running(starts, ["sensor_id"], ["at", "seq"], [Running("n", "count"), Running("segment", "sum", "start")])
+    reports = scan_groups(numbered.select("sensor_id", "segment", "at", "seq", "n"), ["sensor_id", "segment"],
+                          ["at", "seq"], _report_chain(1000 * delay_ms),
+                          "sensor_id string, report_us bigint, reading_count bigint",
+                          ["sensor_id", "report_us", "reading_count"])
+    return reports.select("sensor_id", F.timestamp_micros("report_us").alias("report_at"), "reading_count")

@@ -9,7 +9,8 @@ from ripplekit.streaming import replay
 JOBS = {
     # web shop: raw behaviour file
     "ingest_behaviour": shop.ingest_behaviour, "csv_table": shop.csv_table, "hot_items": shop.hot_items,
-    "page_views": shop.page_views, "unique_visitors": shop.unique_visitors,
+    "hot_categories": shop.hot_categories,
+    "conversion_funnel": shop.conversion_funnel, "page_views": shop.page_views, "unique_visitors": shop.unique_visitors,
     "unique_visitors_approx": shop.unique_visitors_approx, "shop_hourly_report": shop.shop_hourly_report,
     # access log
     "ingest_access_log": weblog.ingest_access_log, "hot_urls": weblog.hot_urls, "topic_payload": weblog.topic_payload,
@@ -43,7 +44,8 @@ JOBS = {
     "payment_health_report": payments.payment_health_report,
     # logins and marketing
     "consecutive_failures": logins.consecutive_failures, "login_attack_report": logins.login_attack_report,
-    "channel_counts": marketing.channel_counts, "interval_join": marketing.interval_join,
+    "channel_counts": marketing.channel_counts,
+    "channel_install_rate": marketing.channel_install_rate, "interval_join": marketing.interval_join,
     # continuous jobs
     "hot_items_stream": streams.hot_items_stream, "hot_urls_stream": streams.hot_urls_stream,
     "page_views_stream": streams.page_views_stream, "unique_visitors_stream": streams.unique_visitors_stream,

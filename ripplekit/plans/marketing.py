@@ -22,6 +22,16 @@ def channel_counts(spark: SparkSession, data_dir: str, size: str = "5 seconds")
                     "behaviour", "event_count"))
 
 
+def channel_install_rate(spark: SparkSession, data_dir: str, size: str = "1 hour") -> DataFrame:
+    """Installs per browse of each channel and hour; null where nobody browsed."""
+    counted = (marketing(spark, data_dir).where(F.col("behaviour").isin("BROWSE", "INSTALL"))
+               .groupBy(F.window("ts", size).alias("w"), "channel")
+               .agg(F.count_if(F.col("behaviour") == "BROWSE").alias("browses"),
+                    F.count_if(F.col("behaviour") == "INSTALL").alias("installs")))
+    return counted.select(F.col("w.start").alias("window_start"), "channel", "browses", "installs",
+                          F.try_divide("installs", "browses").alias("install_rate"))
+
+
 def interval_join(spark: SparkSession, data_dir: str, lower_ms: int = 600_000) -> DataFrame:
     """Each click paired with the same user's browses in ``[click - lower, click]``.
 

@@ -17,7 +17,8 @@ SQL_DIR = Path(__file__).resolve().parent
 # Shared steps each reference query builds on.
 PRELUDES = {
     "hot_items": ["behaviour_parsed"], "page_views": ["behaviour_parsed"], "unique_visitors": ["behaviour_parsed"],
-    "shop_hourly_report": ["behaviour_parsed"], "ingest_behaviour": ["behaviour_parsed"],
+    "shop_hourly_report": ["behaviour_parsed"], "hot_categories": ["behaviour_parsed"],
+    "conversion_funnel": ["behaviour_parsed"], "ingest_behaviour": ["behaviour_parsed"],
     "ingest_access_log": ["access_parsed"], "hot_urls": ["access_parsed"],
     "ingest_keyed_lines": ["keyed_parsed"], "event_time_count": ["keyed_parsed"],
     "short_window_count": ["keyed_parsed"], "watermarked_count": ["keyed_parsed"],

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ripplekit.functions.text import integer_text, jvm_field_count_at_least
@@ -145,9 +145,19 @@ def register_csv_table(spark, source, name: str, schema: str = CSV_BEHAVIOUR_SCH
 
 
 def text_lines(spark, path: str) -> DataFrame:
-    """Lines of text files as ``(seq, value)``; ``seq`` follows file and line
-    order (increasing within each file split and across splits)."""
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("seq"), "value")
+    """Lines of text files as ``(seq, value)``, numbered by file name and line.
+
+    Row numbers grow within a file's splits; a table with one row per split
+    tells how many lines stand before each.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), "value")
+    splits = lines.groupBy("file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "block", "first", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("start"))
+    return (lines.join(F.broadcast(starts), ["file", "block"])
+            .select((F.col("row") - F.col("first") + F.col("start")).alias("seq"), "value"))
 
 
 def line_stream(spark, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:

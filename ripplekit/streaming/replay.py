@@ -151,7 +151,7 @@ def finish_state(spark: SparkSession, checkpoint: str, machine: Machine, key_nam
 def run_gated(spark: SparkSession, job: str, stream: DataFrame, keys: list[str], fields: list[str],
               machine: Machine, result_schema: str, delay: str, checkpoint: str | None,
               output: str | None, trigger: dict | None = None,
-              timeout_s: float = 3600.0) -> tuple[DataFrame, DataFrame]:
+              timeout_s: float | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the replay to the end of the available input; return (final results, late rows)."""
     ship_package(spark)
     # The processor is also loaded by a helper process of the driver that does
@@ -550,7 +550,7 @@ class PeriodicCounts(Machine):
 def periodic_running_count_stream(spark: SparkSession, data_dir: str, delay_ms: int = 10_000,
                                   watermark_delay: str = "1 hour", checkpoint: str | None = None,
                                   output: str | None = None, trigger: dict | None = None,
-                                  timeout_s: float = 3600.0) -> DataFrame:
+                                  timeout_s: float | None = None) -> DataFrame:
     """Periodic all-time counts per sensor on arrival time. Every micro-batch
     commits its state to the checkpoint; a live job runs with
     ``trigger={"processingTime": "1 second"}`` (one checkpoint per second), the

@@ -14,14 +14,16 @@ from ripplekit.session import scratch_dir
 BATCH = "batch_id"
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a growing stream of Parquet files: ``<data_dir>/<name>.parquet``
-    as one file or as a folder that new files are added to."""
+    as one file or as a folder that new files are added to. A micro-batch reads
+    all new files, or as many as ``spark.ripplekit.stream.maxFilesPerBatch`` allows."""
     path = os.path.join(data_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
     source = path if os.path.isdir(path) else path[:-1] + "[" + path[-1] + "]"
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source))
+    reader = spark.readStream.schema(schema)
+    most = spark.conf.get("spark.ripplekit.stream.maxFilesPerBatch", None)
+    return (reader.option("maxFilesPerTrigger", most) if most else reader).parquet(source)
 
 
 @dataclass
@@ -66,14 +68,16 @@ def new_run(spark: SparkSession, job: str, checkpoint: str | None = None, output
 
 
 def run_until_caught_up(query_df: DataFrame, run: StreamRun, sinks, mode: str = "update",
-                        timeout_s: float = 3600.0, trigger: dict | None = None,
+                        timeout_s: float | None = None, trigger: dict | None = None,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Start the query with ``foreachBatch(sinks)`` and wait until the available
     input is processed (``availableNow``) or ``trigger`` is used instead.
 
     A new query keeps its state in ``state_partitions`` partitions (default:
     twice the cluster's parallelism); a resumed one keeps the number stored
-    in its checkpoint.
+    in its checkpoint. With ``timeout_s``, a query that is not done by then is
+    stopped and a ``TimeoutError`` raised, so that no partial result passes for
+    the whole; started again on its checkpoint, it goes on from there.
     """
     spark = query_df.sparkSession
     writer = (query_df.writeStream.outputMode(mode).foreachBatch(sinks)
@@ -86,9 +90,10 @@ def run_until_caught_up(query_df: DataFrame, run: StreamRun, sinks, mode: str =
         query = writer.start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    finished = query.awaitTermination(timeout_s)
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() or True
     if not finished:
         query.stop()
+        raise TimeoutError(f"input not processed within {timeout_s} seconds")
     if query.exception() is not None:
         raise query.exception()
     return query

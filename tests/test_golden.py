@@ -1,9 +1,12 @@
 """Hand-derived cases: each job on a few rows built here (all rows are made up for the tests)."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from ripplekit.functions.text import jvm_split
 from ripplekit.plans import alerts, keyed, logins, marketing, payments, sensors, shop, words
+from ripplekit.sources.lines import text_lines
 from tests.tables import at, base_ms, write_tables
 
 B = base_ms()
@@ -129,6 +132,35 @@ def test_periodic_running_count(spark):
     assert got == [(11000, 2), (22000, 3), (40000, 4)]
 
 
+def test_times_keep_microseconds(spark):
+    late = dt.timedelta(microseconds=400)
+    readings = [("sensor_1", at(1000), 1.0, 1, at(1000) + late), ("sensor_1", at(1000), 2.0, 2, at(11000) + late)]
+    d = write_tables(sensor_readings=readings, gate_controls=[("sensor_1", at(1000), 10000, 1)])
+    assert rows(alerts.control_gate(spark, d), "temperature") == [(1.0,)]
+    got = rows(alerts.periodic_running_count(spark, d).select(F.unix_micros("report_at").alias("t"), "reading_count"),
+               "t", "reading_count")
+    assert [(t % 60_000_000, n) for t, n in got] == [(11_000_400, 2)]
+
+
+def test_control_gate_durations(spark):
+    readings = _readings([(1000, 1.0), (2000, 2.0), (900000, 3.0)])
+    for duration, passing in ((0, [(1.0,)]), (-5, [(1.0,)]), (10**17, [(1.0,), (2.0,), (3.0,)])):
+        d = write_tables(sensor_readings=readings, gate_controls=[("sensor_1", at(1000), duration, 1)])
+        assert rows(alerts.control_gate(spark, d), "temperature") == passing
+
+
+def test_hourly_report_with_smallest_item_id(spark):
+    d = write_tables(behaviour_lines=[(1, "1,-9223372036854775808,3,pv,1714960000"), (2, "1,5,3,pv,1714960000\r")])
+    assert rows(shop.shop_hourly_report(spark, d), "top_item_id") == [(-(2**63),)]
+
+
+def test_text_lines_follow_files(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("1\n2\n")
+    (tmp_path / "b.txt").write_text("\n".join(map(str, range(3, 900))))
+    found = text_lines(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [(r.seq, r.value) for r in found] == [(i, str(i + 1)) for i in range(899)]
+
+
 def test_control_gate_first_timer_closes(spark):
     d = write_tables(sensor_readings=_readings([(500, 1.0), (5000, 2.0), (11000, 3.0), (12000, 4.0)], "sensor_2"),
                      gate_controls=[("sensor_2", at(1000), 10000, 1), ("sensor_2", at(7000), 10000, 2),
