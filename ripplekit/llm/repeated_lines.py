@@ -51,8 +51,9 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     Rows that share an id count as one document; other columns are dropped.
     """
     units = written(line_units(docs.where("doc_id IS NOT NULL"), least_words), "lines")
-    firsts = (units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
-              .where("copies > 1").select("digest", "first"))
+    # Written on its own, so that the join below may split a line with very many copies.
+    firsts = written(units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
+                     .where("copies > 1").select("digest", "first"), "first-lines")
     removed = (units.join(firsts, "digest").where("doc_id <> first.doc_id OR start <> first.start")
                .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("first.doc_id").alias("kept_in"))))
                                       .alias("removed")))
