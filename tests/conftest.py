@@ -10,6 +10,8 @@ def spark():
     session = local_session("*", shuffle_partitions=8)
     # Small chunks so the ordered per-key scans cross chunk boundaries in tests.
     session.conf.set("spark.ripplekit.scan.rowsPerChunk", "150")
+    # One file a micro-batch, so streams over several files meet late rows.
+    session.conf.set("spark.ripplekit.stream.maxFilesPerBatch", "1")
     yield session
 
 

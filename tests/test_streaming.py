@@ -5,12 +5,14 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ripplekit.plans import sensors, shop, words
 from ripplekit.sources.lines import parse_behaviour_lines
 from ripplekit.sources.tables import read_table
 from ripplekit.streaming import jobs
+from ripplekit.streaming.runtime import new_run, run_until_caught_up, table_stream
 from tests.oracle import compare
 
 
@@ -168,3 +170,9 @@ def test_hot_items_stream_within_bounds(spark, data_root, tmp_path):
     for ranked in per_window.values():
         assert len(ranked) <= 3
         assert [r.rank for r in sorted(ranked, key=lambda r: r.rank)] == list(range(1, len(ranked) + 1))
+
+
+def test_unfinished_stream_raises(spark, data_root):
+    stream = table_stream(spark, f"{data_root}/sf0.001", "word_lines")
+    with pytest.raises(TimeoutError):
+        run_until_caught_up(stream, new_run(spark, "unfinished"), lambda batch, _: batch.count(), mode="append", timeout_s=0.01)
