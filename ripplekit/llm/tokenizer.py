@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 import struct
+from codecs import charmap_decode
 from functools import lru_cache
 
 import numpy as np
@@ -13,6 +16,7 @@ from tokenizers import Tokenizer
 
 WORDS_KEPT = 400_000
 LONGEST_KEPT = 64
+beyond_latin = re.compile("[^\\x00-\\xff]").search
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -21,12 +25,12 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def byte_letters() -> dict[int, str]:
-    """The printable letter that byte-level BPE writes for each byte: itself
-    where it is visible in Latin-1, else the next free one from U+0100."""
+def byte_letters() -> str:
+    """The printable letter that byte-level BPE writes for each of the 256 bytes:
+    itself where it is visible in Latin-1, else the next free one from U+0100."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     hidden = [b for b in range(256) if b not in visible]
-    return {b: chr(b) for b in visible} | {b: chr(0x100 + i) for i, b in enumerate(hidden)}
+    return "".join(chr(b if b in visible else 0x100 + hidden.index(b)) for b in range(256))
 
 
 class Memo(dict):
@@ -58,7 +62,7 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         parts = json.loads(spec)
-        self.special = tuple(t["content"] for t in parts["added_tokens"])
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or "(?!)").search
         self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.letters = byte_letters()
         self.plain_decoder = parts["decoder"] is None
@@ -67,17 +71,22 @@ class WordEncoder:
         self.ids = Memo(self._word, WORDS_KEPT, LONGEST_KEPT)
 
     def _piece(self, piece: str) -> bytes:
-        letters = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
-        ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
+        if not (piece.isascii() and piece.isprintable()):
+            piece = charmap_decode(piece.encode(), "strict", self.letters)[0]
+        ids = [t.id for t in self.tokenizer.model.tokenize(piece)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
         # Latin-1 letters are composed already, so only their case changes.
-        plain = text.lower() if text.isascii() or max(text) < "Ā" else None
-        if plain is not None and plain.isalpha():
-            return self.pieces[plain]
-        if any(s in text for s in self.special):
+        plain = text.lower() if text.isascii() or not beyond_latin(text) else None
+        if plain is not None:
+            if plain.isalpha():
+                return self.pieces[plain]
+            letters = plain.rstrip(string.punctuation)
+            if letters.isalpha():  # the marks behind a word are one piece
+                return self.pieces[letters] + self.pieces[plain[len(letters):]]
+        if self.special(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
         if plain is None:
