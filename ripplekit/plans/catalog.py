@@ -10,10 +10,11 @@ JOBS = {
     # web shop: raw behaviour file
     "ingest_behaviour": shop.ingest_behaviour, "csv_table": shop.csv_table, "hot_items": shop.hot_items,
     "hot_categories": shop.hot_categories,
-    "conversion_funnel": shop.conversion_funnel, "page_views": shop.page_views, "unique_visitors": shop.unique_visitors,
+    "user_sessions": shop.user_sessions, "conversion_funnel": shop.conversion_funnel, "page_views": shop.page_views, "unique_visitors": shop.unique_visitors,
     "unique_visitors_approx": shop.unique_visitors_approx, "shop_hourly_report": shop.shop_hourly_report,
     # access log
     "ingest_access_log": weblog.ingest_access_log, "hot_urls": weblog.hot_urls, "topic_payload": weblog.topic_payload,
+    "error_rate_report": weblog.error_rate_report, "traffic_volume": weblog.traffic_volume,
     # key + time socket lines
     "ingest_keyed_lines": keyed.ingest_keyed_lines, "event_time_count": keyed.event_time_count,
     "short_window_count": keyed.short_window_count, "watermarked_count": keyed.watermarked_count,
@@ -44,6 +45,7 @@ JOBS = {
     "payment_health_report": payments.payment_health_report,
     # logins and marketing
     "consecutive_failures": logins.consecutive_failures, "login_attack_report": logins.login_attack_report,
+    "suspicious_logins": logins.suspicious_logins, "install_attribution": marketing.install_attribution,
     "channel_counts": marketing.channel_counts,
     "channel_install_rate": marketing.channel_install_rate, "interval_join": marketing.interval_join,
     # continuous jobs

@@ -20,12 +20,23 @@ def consecutive_failures(spark: SparkSession, data_dir: str, within_ms: int = 10
     ahead = neighbours(events, ["user_id"], ["ts", "seq"], ["event_type", "ip", "ts"], nxt=2)
     match = ((F.col("event_type") == "fail") & F.col("_next1.event_type").endswith("fail")
              & (F.col("_next2.event_type") == "fail")
-             & (F.unix_millis("_next2.ts") - F.unix_millis("ts") < within_ms))
+             & (F.unix_micros("_next2.ts") - F.unix_micros("ts") < 1000 * within_ms))
     return ahead.where(match).select("user_id", F.col("ts").alias("first_ts"), F.col("_next2.ts").alias("last_ts"),
                                      F.col("ip").alias("ip1"), F.col("_next1.ip").alias("ip2"),
                                      F.col("_next2.ip").alias("ip3"))
 
 
+def suspicious_logins(spark: SparkSession, data_dir: str, within_ms: int = 10_000) -> DataFrame:
+    """Successful logins whose three directly preceding events are a burst of failures."""
+    events = read_table(spark, data_dir, "login_events").select("user_id", "event_type", "ip", "ts", "seq")
+    behind = neighbours(events, ["user_id"], ["ts", "seq"], ["event_type", "ts"], prev=3)
+    burst = ((F.col("_prev3.event_type") == "fail") & F.col("_prev2.event_type").endswith("fail")
+             & (F.col("_prev1.event_type") == "fail")
+             & (F.unix_micros("_prev1.ts") - F.unix_micros("_prev3.ts") < 1000 * within_ms))
+    return behind.where((F.col("event_type") == "success") & burst).select(
+        "seq", "user_id", F.col("_prev3.ts").alias("first_failure_ts"), F.col("ts").alias("login_ts"), "ip")
+
+
 def login_attack_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: number of failure bursts, their time span and distinct source addresses."""
     return _attack_report(consecutive_failures(spark, data_dir))

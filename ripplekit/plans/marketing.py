@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.functions.time import epoch_millis, floor_div
+from ripplekit.operators.scan import Running, running
 from ripplekit.sources.tables import read_table
 
 
@@ -32,6 +33,23 @@ def channel_install_rate(spark: SparkSession, data_dir: str, size: str = "1 hour
                           F.try_divide("installs", "browses").alias("install_rate"))
 
 
+def install_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each install with the same user's last click before it, however long ago.
+
+    Clicks of one time count as one, with the smallest channel. Clicks and
+    installs are scanned in one order, a click before an install of its time.
+    """
+    events = marketing(spark, data_dir).select("user_id", "ts", "channel", "behaviour")
+    clicks = (events.where("behaviour = 'CLICK'").groupBy("user_id", "ts").agg(F.min("channel").alias("channel"))
+              .select("user_id", "ts", F.lit(0).alias("step"), F.struct("ts", "channel").alias("click")))
+    installs = events.where("behaviour = 'INSTALL'").select("user_id", "ts", F.lit(1).alias("step"), "channel")
+    scanned = running(installs.unionByName(clicks, allowMissingColumns=True), ["user_id"], ["ts", "step"],
+                      [Running("last_click", "max", "click")])
+    return scanned.where("step = 1").select(
+        "user_id", F.col("ts").alias("install_ts"), F.col("channel").alias("install_channel"),
+        F.col("last_click.ts").alias("click_ts"), F.col("last_click.channel").alias("click_channel"))
+
+
 def interval_join(spark: SparkSession, data_dir: str, lower_ms: int = 600_000) -> DataFrame:
     """Each click paired with the same user's browses in ``[click - lower, click]``.
 

@@ -19,6 +19,7 @@ PRELUDES = {
     "hot_items": ["behaviour_parsed"], "page_views": ["behaviour_parsed"], "unique_visitors": ["behaviour_parsed"],
     "shop_hourly_report": ["behaviour_parsed"], "hot_categories": ["behaviour_parsed"],
     "conversion_funnel": ["behaviour_parsed"], "ingest_behaviour": ["behaviour_parsed"],
+    "user_sessions": ["behaviour_parsed"], "error_rate_report": ["response_parsed"], "traffic_volume": ["response_parsed"],
     "ingest_access_log": ["access_parsed"], "hot_urls": ["access_parsed"],
     "ingest_keyed_lines": ["keyed_parsed"], "event_time_count": ["keyed_parsed"],
     "short_window_count": ["keyed_parsed"], "watermarked_count": ["keyed_parsed"],
@@ -28,7 +29,7 @@ PRELUDES = {
     "replicate_rows": ["word_tokens"],
     "consecutive_failures": ["failure_bursts"], "login_attack_report": ["failure_bursts"],
 }
-_STEPS = {"behaviour_parsed", "keyed_parsed", "access_parsed", "word_tokens", "failure_bursts"}
+_STEPS = {"behaviour_parsed", "keyed_parsed", "access_parsed", "response_parsed", "word_tokens", "failure_bursts"}
 
 
 def _strip_comments(sql: str) -> str:

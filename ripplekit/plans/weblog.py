@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ripplekit.operators.ranking import top_n
 from ripplekit.operators.windows import sliding_counts, window_columns
-from ripplekit.sources.lines import parse_access_lines
+from ripplekit.sources.lines import parse_access_lines, parse_response_lines
 from ripplekit.sources.tables import read_table
 
 
@@ -30,6 +30,31 @@ def hot_urls(spark: SparkSession, data_dir: str, size_ms: int = 600_000, slide_m
                          "url", "request_count")
 
 
+def response_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_response_lines(read_table(spark, data_dir, "response_lines")).rows
+
+
+def error_rate_report(spark: SparkSession, data_dir: str, size: str = "10 minutes") -> DataFrame:
+    """Requests, client and server errors, and their share, per window and site section.
+
+    A section is the first part of a URL's path. Every good line counts, however late.
+    """
+    section = F.substring_index(F.substring_index("url", "?", 1), "/", 2)
+    counted = (response_rows(spark, data_dir).groupBy(F.window("ts", size).alias("w"), section.alias("section"))
+               .agg(F.count(F.lit(1)).alias("requests"),
+                    F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
+                    F.count_if(F.col("status") >= 500).alias("server_errors")))
+    return counted.select(F.col("w.start").alias("window_start"), "section", "requests", "client_errors", "server_errors",
+                          ((F.col("client_errors") + F.col("server_errors")) / F.col("requests")).alias("error_rate"))
+
+
+def traffic_volume(spark: SparkSession, data_dir: str, size: str = "1 hour") -> DataFrame:
+    """Requests and bytes sent per client address and hour."""
+    return (response_rows(spark, data_dir).groupBy(F.window("ts", size).alias("w"), "ip")
+            .agg(F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes_sent"))
+            .select(F.col("w.start").alias("window_start"), "ip", "requests", "bytes_sent"))
+
+
 def topic_payload(spark: SparkSession, data_dir: str, brokers: str | None = None,
                   topic: str | None = None) -> DataFrame:
     """Raw access-log lines as unkeyed string messages, published when a broker is given."""

@@ -76,6 +76,17 @@ def parse_behaviour_lines(lines: DataFrame, unit: str = "seconds", strict: bool
 ACCESS_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 
 
+def _request(f: Column, time_zone: str) -> tuple[Column, list[Column]]:
+    """Whether a log line's fields are a request, and its typed columns."""
+    raw_time = F.get(f, 3)
+    shaped = raw_time.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    ts = F.when(shaped, F.try_to_timestamp(F.concat(raw_time, F.lit(" " + time_zone)),
+                                           F.lit(ACCESS_TIME_FORMAT + " VV")))
+    typed = [F.col("seq"), F.get(f, 0).alias("ip"), F.get(f, 2).alias("user_id"), ts.alias("ts"),
+             F.get(f, 5).alias("method"), F.get(f, 6).alias("url")]
+    return ts.isNotNull() & jvm_field_count_at_least(f, 7), typed
+
+
 def parse_access_lines(lines: DataFrame, time_zone: str = "UTC", strict: bool = False) -> Parsed:
     """``ip - user dd/MM/yyyy:HH:mm:ss zone METHOD url [protocol]`` lines into requests.
 
@@ -84,14 +95,21 @@ def parse_access_lines(lines: DataFrame, time_zone: str = "UTC", strict: bool =
     hour, minute and second and a four-digit year. Fields 2, 5 and after 7 are
     ignored.
     """
+    good, typed = _request(F.col("_f"), time_zone)
+    return _split_good_bad(lines, F.split("value", " ", -1), good, typed, ["seq"], strict)
+
+
+def parse_response_lines(lines: DataFrame, time_zone: str = "UTC", strict: bool = False) -> Parsed:
+    """Access-log lines that go on with ``protocol status bytes``, further fields ignored.
+
+    The status must lie between 100 and 599. ``bytes`` has at most 12 digits;
+    ``-`` stands for a response without a body and becomes null.
+    """
     f = F.col("_f")
-    raw_time = F.get(f, 3)
-    shaped = raw_time.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    ts = F.when(shaped, F.try_to_timestamp(F.concat(raw_time, F.lit(" " + time_zone)),
-                                           F.lit(ACCESS_TIME_FORMAT + " VV")))
-    good = ts.isNotNull() & jvm_field_count_at_least(f, 7)
-    typed = [F.col("seq"), F.get(f, 0).alias("ip"), F.get(f, 2).alias("user_id"), ts.alias("ts"),
-             F.get(f, 5).alias("method"), F.get(f, 6).alias("url")]
+    good, typed = _request(f, time_zone)
+    status, size = F.get(f, 8), F.get(f, 9)
+    good = good & status.rlike(r"\A[1-5][0-9]{2}\z") & size.rlike(r"\A(-|[0-9]{1,12})\z")
+    typed += [status.try_cast("int").alias("status"), size.try_cast("bigint").alias("bytes")]
     return _split_good_bad(lines, F.split("value", " ", -1), good, typed, ["seq"], strict)
 
 
