@@ -59,7 +59,7 @@ JOBS = {
     "reconcile_payments_stream": replay.reconcile_payments_stream, "control_gate_stream": replay.control_gate_stream,
     "late_event_routing_stream": replay.late_event_routing_stream,
     "early_window_counts_stream": replay.early_window_counts_stream,
-    "late_window_updates_stream": streams.late_window_updates_stream,
+    "late_window_updates_stream": replay.late_window_updates_stream,
     "periodic_running_count_stream": replay.periodic_running_count_stream,
     "group_count_sql_stream": streams.group_count_sql_stream,
 }

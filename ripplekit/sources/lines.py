@@ -164,11 +164,12 @@ def register_csv_table(spark, source, name: str, schema: str = CSV_BEHAVIOUR_SCH
 
 def text_lines(spark, path: str) -> DataFrame:
     """Lines of text files as ``(seq, value)``, numbered by file name and line.
+    Only a line feed ends a line; carriage returns, blanks and empty lines stay.
 
     Row numbers grow within a file's splits; a table with one row per split
     tells how many lines stand before each.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"), "value")
     splits = lines.groupBy("file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))

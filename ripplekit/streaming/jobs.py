@@ -182,26 +182,6 @@ def live_sensor_averages(spark: SparkSession, data_dir: str, size: str = "5 seco
     return log.latest(spark, ["sensor_id", "window_start"])
 
 
-def late_window_updates_stream(spark: SparkSession, data_dir: str, size: str = "5 seconds",
-                               delay_ms: int = 5_000, lateness_ms: int = 5_000, checkpoint: str | None = None,
-                               output: str | None = None) -> DataFrame:
-    """Window counts that keep state for ``delay + lateness`` and re-emit a corrected
-    total whenever a late row changes a window; a window's first emission has
-    ``is_update = false``."""
-    from ripplekit.sources.lines import parse_keyed_lines
-    from pyspark.sql import Window
-    rows = parse_keyed_lines(table_stream(spark, data_dir, "keyed_lines")).rows
-    counts = (rows.withWatermark("ts", f"{(delay_ms + lateness_ms) // 1000} seconds")
-              .groupBy("key", F.window("ts", size).alias("w")).agg(F.count(F.lit(1)).alias("row_count"))
-              .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "row_count"))
-    run = new_run(spark, "late_window_updates", checkpoint, output)
-    log = run.changelog("emissions")
-    run_until_caught_up(counts, run, log.write)
-    order = Window.partitionBy("key", "window_start").orderBy("batch_id")
-    return log.rows(spark).select("key", "window_start", "window_end", "row_count",
-                                  (F.row_number().over(order) > 1).alias("is_update"))
-
-
 def group_count_sql_stream(spark: SparkSession, data_dir: str, view: str = "readings_stream",
                            checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """The per-sensor SQL count over a streaming view, re-emitted for every

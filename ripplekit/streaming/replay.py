@@ -3,8 +3,9 @@
 Rows of a key wait in state until the stream's event-time watermark (largest
 event time seen minus a delay) passes them; then they are handed, in
 (time, seq) order, to a small per-key state machine together with any
-deadlines it set. A row already behind the watermark when it is read is
-left out and reported on a ``late`` output. At the end of the available
+deadlines it set. A row that comes too late for its machine (behind the
+watermark, or for window counts after its window has closed) is left out and
+reported on a ``late`` output. At the end of the available
 input, the remaining state is read back from the checkpoint and finished in
 batch, as if every pending timer fired.
 
@@ -43,6 +44,9 @@ class Machine:
     def start(self) -> dict:
         return {}
 
+    def too_late(self, row: dict, watermark: int) -> bool:
+        return row["ms"] < watermark
+
     def step(self, key: tuple, state: dict, row: dict) -> list[tuple]:
         raise NotImplementedError
 
@@ -103,16 +107,19 @@ class GatedReplay(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         watermark = timerValues.getCurrentWatermarkInMs()
         doc = self._load()
+        # What the watermark has released came before the new rows.
+        results = self._advance(key, doc, watermark) if watermark > 0 else []
         late = []
         for pdf in rows:
             for rec in pdf[["ms", "seq"] + self.fields].to_dict("records"):
                 rec = {k: (None if isinstance(v, float) and v != v else v) for k, v in rec.items()}
                 rec["ms"], rec["seq"] = int(rec["ms"]), int(rec["seq"])
-                if watermark > 0 and rec["ms"] < watermark:
+                if watermark > 0 and self.machine.too_late(rec, watermark):
                     late.append(dict(rec, key=list(key)))
                 else:
                     doc["pending"].append(rec)
-        results = self._advance(key, doc, watermark) if watermark > 0 else []
+        if watermark > 0:
+            results += self._advance(key, doc, watermark)
         self._save(doc, watermark)
         yield from self._frame(results, late)
 
@@ -419,19 +426,29 @@ def control_gate_stream(spark: SparkSession, data_dir: str, delay: str = "1 hour
                         F.timestamp_millis("arrived_ms").alias("arrived_at"))
 
 
-class WindowCounts(Machine):
-    """Counts per tumbling window, emitted once the watermark has passed the window end."""
+class TumblingWindows(Machine):
+    """State per window; a row counts until ``lateness_ms`` after its window's end."""
 
-    result_columns = ["key", "start_ms", "end_ms", "row_count"]
-
-    def __init__(self, size_ms: int):
-        self.size_ms = size_ms
+    def __init__(self, size_ms: int, lateness_ms: int = 0):
+        self.size_ms, self.lateness_ms = size_ms, lateness_ms
 
     def start(self):
         return {"windows": {}}
 
+    def window_start(self, row: dict) -> int:
+        return row["ms"] - row["ms"] % self.size_ms
+
+    def too_late(self, row, watermark):
+        return self.window_start(row) + self.size_ms + self.lateness_ms <= watermark
+
+
+class WindowCounts(TumblingWindows):
+    """Counts per tumbling window, emitted once the watermark has passed the window end."""
+
+    result_columns = ["key", "start_ms", "end_ms", "row_count"]
+
     def step(self, key, state, row):
-        start = row["ms"] - row["ms"] % self.size_ms
+        start = self.window_start(row)
         state["windows"][str(start)] = state["windows"].get(str(start), 0) + 1
         return []
 
@@ -447,22 +464,48 @@ class WindowCounts(Machine):
         return [min(int(s) for s in state["windows"]) + self.size_ms - 1] if state["windows"] else []
 
 
-class EarlyFirings(Machine):
+class CorrectedCounts(TumblingWindows):
+    """A window's count when the watermark passes its end, then a corrected one for each late row."""
+
+    result_columns = ["key", "start_ms", "end_ms", "row_count", "is_update"]
+
+    def step(self, key, state, row):
+        start = self.window_start(row)
+        window = state["windows"].setdefault(str(start), {"count": 0, "reported": False})
+        window["count"] += 1
+        return [(key[0], start, start + self.size_ms, window["count"], True)] if window["reported"] else []
+
+    def due(self, key, state, watermark):
+        out = []
+        for start in sorted(state["windows"], key=int):
+            window, end = state["windows"][start], int(start) + self.size_ms
+            if not window["reported"] and (watermark is None or end <= watermark):
+                window["reported"] = True
+                out.append((key[0], int(start), end, window["count"], False))
+            if watermark is None or end + self.lateness_ms <= watermark:
+                del state["windows"][start]
+        return out
+
+    def deadlines(self, state):
+        ends = [int(s) + self.size_ms + self.lateness_ms * w["reported"] for s, w in state["windows"].items()]
+        return [min(ends) - 1] if ends else []
+
+
+class EarlyFirings(TumblingWindows):
     """Running count of each open window at every whole step, then its final count."""
 
     result_columns = ["key", "start_ms", "end_ms", "emit_ms", "row_count", "is_final"]
 
     def __init__(self, size_ms: int, step_ms: int = 1_000):
-        self.size_ms, self.step_ms = size_ms, step_ms
-
-    def start(self):
-        return {"windows": {}}
+        super().__init__(size_ms)
+        self.step_ms = step_ms
 
     def step(self, key, state, row):
-        start = row["ms"] - row["ms"] % self.size_ms
-        w = state["windows"].setdefault(str(start), {"next": (row["ms"] // self.step_ms + 1) * self.step_ms,
-                                                     "times": []})
-        w["times"].append(row["ms"])
+        """A row joins the count at the next whole step; after that step, at the next report."""
+        step = (row["ms"] // self.step_ms + 1) * self.step_ms
+        w = state["windows"].setdefault(str(self.window_start(row)), {"next": step, "count": 0, "joining": {}})
+        joins = str(max(step, w["next"]))
+        w["joining"][joins] = w["joining"].get(joins, 0) + 1
         return []
 
     def due(self, key, state, watermark):
@@ -470,8 +513,8 @@ class EarlyFirings(Machine):
         for start in sorted(state["windows"], key=int):
             w, end = state["windows"][start], int(start) + self.size_ms
             while w["next"] <= end and (watermark is None or w["next"] <= watermark):
-                count = sum(1 for t in w["times"] if t < w["next"])
-                out.append((key[0], int(start), end, w["next"], count, w["next"] == end))
+                w["count"] += w["joining"].pop(str(w["next"]), 0)
+                out.append((key[0], int(start), end, w["next"], w["count"], w["next"] == end))
                 w["next"] += self.step_ms
             if w["next"] > end:
                 del state["windows"][start]
@@ -489,7 +532,7 @@ def _keyed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_routing_stream(spark: SparkSession, data_dir: str, size_ms: int = 10_000, delay: str = "0 seconds",
                               checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Window counts per key emitted when the watermark passes the window end, and
-    rows that arrive behind the watermark routed to a late output."""
+    rows that arrive after their window has closed routed to a late output."""
     final, late = run_gated(spark, "late_event_routing", _keyed_stream(spark, data_dir), ["key"], [],
                             WindowCounts(size_ms), "key string, start_ms bigint, end_ms bigint, row_count bigint",
                             delay, checkpoint, output)
@@ -519,6 +562,19 @@ def early_window_counts_stream(spark: SparkSession, data_dir: str, size_ms: int
                         F.timestamp_millis("emit_ms").alias("emit_at"), "row_count", "is_final")
 
 
+def late_window_updates_stream(spark: SparkSession, data_dir: str, size_ms: int = 5_000, delay: str = "5 seconds",
+                               lateness_ms: int = 5_000, checkpoint: str | None = None,
+                               output: str | None = None) -> DataFrame:
+    """A count when the watermark passes a window's end, then a corrected one
+    (``is_update``) for each row that comes up to ``lateness_ms`` later."""
+    final, _ = run_gated(spark, "late_window_updates", _keyed_stream(spark, data_dir), ["key"], [],
+                         CorrectedCounts(size_ms, lateness_ms),
+                         "key string, start_ms bigint, end_ms bigint, row_count bigint, is_update boolean",
+                         delay, checkpoint, output)
+    return final.select("key", F.timestamp_millis("start_ms").alias("window_start"),
+                        F.timestamp_millis("end_ms").alias("window_end"), "row_count", "is_update")
+
+
 class PeriodicCounts(Machine):
     """All-time reading count reported ``delay`` after the first unreported reading."""
 

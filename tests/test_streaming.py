@@ -176,3 +176,34 @@ def test_unfinished_stream_raises(spark, data_root):
     stream = table_stream(spark, f"{data_root}/sf0.001", "word_lines")
     with pytest.raises(TimeoutError):
         run_until_caught_up(stream, new_run(spark, "unfinished"), lambda batch, _: batch.count(), mode="append", timeout_s=0.01)
+
+
+def _late_lines(folder):
+    """Made-up lines in three files. The second file's ``a 3`` and ``a 4`` lie behind
+    the watermark of the first, but their window is open; ``a 2`` in the third comes after it closed."""
+    import datetime as dt
+
+    import pyarrow as pa
+    out = os.path.join(folder, "keyed_lines.parquet")
+    os.makedirs(out)
+    seq = 0
+    for i, lines in enumerate((["a 1", "a 8"], ["a 3", "a 4", "b 31"], ["a 2", "b 32"])):
+        at = [dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)] * len(lines)
+        path = os.path.join(out, f"part-{i}.parquet")
+        pq.write_table(pa.table({"seq": pa.array(range(seq, seq + len(lines)), pa.int64()),
+                                 "arrived_at": pa.array(at, pa.timestamp("us", "UTC")), "value": lines}), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        seq += len(lines)
+
+
+def test_late_rows_of_open_windows_count(spark, tmp_path):
+    from ripplekit.streaming import replay
+    _late_lines(str(tmp_path))
+    routed = replay.late_event_routing_stream(spark, str(tmp_path)).where("key = 'a'").collect()
+    assert sorted((r.kind, r.row_count, r.seq) for r in routed) == [("count", 4, None), ("late", None, 5)]
+    early = replay.early_window_counts_stream(spark, str(tmp_path)).where("key = 'a' AND is_final").collect()
+    assert [r.row_count for r in early] == [4]
+    # With 30 s of allowed lateness the last row still corrects the window's count.
+    updates = replay.late_window_updates_stream(spark, str(tmp_path), size_ms=10_000, delay="0 seconds",
+                                                lateness_ms=30_000).where("key = 'a'").collect()
+    assert sorted((r.row_count, r.is_update) for r in updates) == [(4, False), (5, True)]
