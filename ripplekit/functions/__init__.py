@@ -1,8 +1,6 @@
 """Column expressions shared by the jobs: JVM-compatible string handling and time arithmetic."""
 
-from ripplekit.functions.text import jvm_split, utf16_length, jvm_string_hash, integer_text
-from ripplekit.functions.time import (epoch_millis, from_millis, floor_div, window_end_index,
-                                      parse_duration_ms)
+from ripplekit.functions.text import jvm_split, utf16_length, integer_text
+from ripplekit.functions.time import epoch_millis, from_millis, floor_div
 
-__all__ = ["jvm_split", "utf16_length", "jvm_string_hash", "integer_text", "epoch_millis",
-           "from_millis", "floor_div", "window_end_index", "parse_duration_ms"]
+__all__ = ["jvm_split", "utf16_length", "integer_text", "epoch_millis", "from_millis", "floor_div"]

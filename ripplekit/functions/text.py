@@ -59,11 +59,6 @@ def jvm_hash_sql(arg: str, factor: int = 1) -> str:
             f" - 2147483648 AS INT)")
 
 
-def jvm_string_hash(col: str, factor: int = 1) -> Column:
-    """``s.hashCode * factor`` for the string column named ``col`` (see :func:`jvm_hash_sql`)."""
-    return F.expr(jvm_hash_sql(f"`{col}`", factor))
-
-
 def integer_text(col: Column, sql_type: str = "bigint") -> Column:
     """``col`` as an integer when it is base-10 digits with an optional sign and
     fits ``sql_type``; null otherwise (no spaces, no decimal point)."""

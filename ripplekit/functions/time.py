@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,24 +19,3 @@ def from_millis(col: Column | str) -> Column:
 def floor_div(col: Column, n: int) -> Column:
     """Exact floor division of a bigint by a positive constant."""
     return ((col - F.pmod(col, F.lit(n))) / F.lit(n)).cast("bigint")
-
-
-def window_end_index(ms: Column, step_ms: int) -> Column:
-    """Index e of the first window end after ``ms`` on a grid of ``step_ms``:
-    the end is ``e * step_ms`` and the row lies in ``[(e-1) * step, e * step)``."""
-    return floor_div(ms, step_ms) + 1
-
-
-_UNITS = {"ms": 1, "millisecond": 1, "milliseconds": 1, "s": 1000, "second": 1000, "seconds": 1000,
-          "min": 60_000, "minute": 60_000, "minutes": 60_000, "h": 3_600_000, "hour": 3_600_000,
-          "hours": 3_600_000, "day": 86_400_000, "days": 86_400_000}
-
-
-def parse_duration_ms(value: int | str) -> int:
-    """``5000``, ``"5 seconds"``, ``"1 hour"`` or ``"10 min"`` as milliseconds."""
-    if isinstance(value, int):
-        return value
-    m = re.fullmatch(r"\s*(\d+)\s*([a-z]+)\s*", value.lower())
-    if not m or m.group(2) not in _UNITS:
-        raise ValueError(f"unsupported duration: {value!r}")
-    return int(m.group(1)) * _UNITS[m.group(2)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ripplekit.functions.time import epoch_millis, floor_div, from_millis
 from ripplekit.operators.lateness import late_cutoffs, with_lateness
+from ripplekit.operators.outputs import with_outputs
 from ripplekit.operators.windows import counted_tumbling, window_columns
 from ripplekit.sources.lines import parse_keyed_lines
 from ripplekit.sources.tables import read_table
@@ -55,12 +56,14 @@ def watermarked_count(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
     return watermark_window_count(keyed_rows(spark, data_dir).rows, size_ms, delay_ms)
 
 
-def late_event_routing(spark: SparkSession, data_dir: str, size_ms: int = 10_000) -> DataFrame:
+def late_event_routing(spark: SparkSession, data_dir: str, size_ms: int = 10_000,
+                       outputs: str | None = None) -> DataFrame:
     """Window counts of on-time rows plus a side output of rows whose window had closed.
 
     Timestamps are taken as ascending (watermark = max earlier ts - 1 ms), so a
     row is late once any earlier row reached its window end. Returns both
-    outputs tagged by ``kind``; :func:`split_kinds` separates them.
+    outputs tagged by ``kind``; ``outputs`` names a new folder that receives
+    them as separate tables.
     """
     rows = keyed_rows(spark, data_dir).rows.withColumn(
         "e", floor_div(epoch_millis("ts"), size_ms) + 1)
@@ -72,12 +75,7 @@ def late_event_routing(spark: SparkSession, data_dir: str, size_ms: int = 10_000
     late = flagged.where("is_late").select(
         F.lit("late").alias("kind"), "key", *window_columns("e", size_ms, size_ms),
         F.lit(None).cast("bigint").alias("row_count"), "seq", "ts")
-    return counts.unionByName(late)
-
-
-def split_kinds(routed: DataFrame) -> dict[str, DataFrame]:
-    """Main and side outputs of a routed result, one DataFrame per ``kind``."""
-    return {"count": routed.where(F.col("kind") == "count"), "late": routed.where(F.col("kind") == "late")}
+    return with_outputs(counts.unionByName(late), "kind", outputs)
 
 
 def late_window_updates(spark: SparkSession, data_dir: str, size_ms: int = 5_000, delay_ms: int = 5_000,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.functions.time import epoch_millis, floor_div, from_millis
+from ripplekit.operators.outputs import with_outputs
 from ripplekit.operators.scan import Running, neighbours, running, with_chunks
 from ripplekit.operators.state import scan_groups
 from ripplekit.sources.tables import read_table
@@ -75,20 +76,23 @@ def watermark_audit(spark: SparkSession, data_dir: str, delay_ms: int = 1) -> Da
                                                          from_millis(wm)).alias("watermark"))
 
 
-def order_timeout(spark: SparkSession, data_dir: str, within_ms: int = 5_000) -> DataFrame:
+def order_timeout(spark: SparkSession, data_dir: str, within_ms: int = 5_000,
+                  outputs: str | None = None) -> DataFrame:
     """``create`` directly followed by ``pay`` within the limit is paid; a create with
     no next event within the limit times out at create + limit; a create directly
-    followed by any other event within the limit gives nothing."""
+    followed by any other event within the limit gives nothing. ``outputs`` names
+    a new folder that receives paid and timed-out orders as separate tables."""
     events = orders(spark, data_dir).select("order_id", "event_type", "ts", "seq")
     nxt = neighbours(events, ["order_id"], ["ts", "seq"], ["event_type", "ts"], nxt=1)
     creates = nxt.where(F.col("event_type") == "create")
     deadline = F.col("ts") + F.make_interval(secs=F.lit(within_ms / 1000))
     in_time = F.col("_next1").isNotNull() & (F.col("_next1.ts") < deadline)
     paid = in_time & (F.col("_next1.event_type") == "pay")
-    return creates.where(paid | ~in_time).select(
+    found = creates.where(paid | ~in_time).select(
         "order_id", F.when(paid, F.lit("paid")).otherwise(F.lit("timeout")).alias("status"),
         F.col("ts").alias("create_ts"), F.when(paid, F.col("_next1.ts")).alias("pay_ts"),
         F.when(paid, F.col("_next1.ts")).otherwise(deadline).alias("emitted_at"))
+    return with_outputs(found, "status", outputs)
 
 
 RECONCILE_SCHEMA = ("status string, order_id string, order_ts timestamp, pay_ts timestamp, provider string, "
@@ -132,7 +136,8 @@ def _replay_reconcile(wait_ms: int):
     return replay
 
 
-def reconcile_payments(spark: SparkSession, data_dir: str, wait_ms: int = 5_000) -> DataFrame:
+def reconcile_payments(spark: SparkSession, data_dir: str, wait_ms: int = 5_000,
+                       outputs: str | None = None) -> DataFrame:
     """Pair order-side payments with provider notifications per order id.
 
     Rows replay in (ts, order side first, seq) order with one pending slot per
@@ -140,7 +145,9 @@ def reconcile_payments(spark: SparkSession, data_dir: str, wait_ms: int = 5_000)
     ``wait_ms``. Any timer flushes whatever is pending as ``order_only`` or
     ``pay_only``. An order's history is cut wherever two consecutive rows are
     more than ``wait_ms`` apart (all timers have fired, nothing is pending),
-    so a busy order id is replayed as many independent segments.
+    so a busy order id is replayed as many independent segments. ``outputs``
+    names a new folder that receives matched and both kinds of unmatched rows
+    as separate tables.
     """
     o = orders(spark, data_dir).where(F.col("event_type") == "pay").select(
         "order_id", F.lit(0).alias("side"), "ts", "seq", F.lit(None).cast("string").alias("provider"))
@@ -156,14 +163,10 @@ def reconcile_payments(spark: SparkSession, data_dir: str, wait_ms: int = 5_000)
         ["ms", "side", "seq"], _replay_reconcile(wait_ms),
         "status string, order_id string, order_ms bigint, pay_ms bigint, provider string, emitted_ms bigint",
         ["status", "order_id", "order_ms", "pay_ms", "provider", "emitted_ms"])
-    return replayed.select("status", "order_id", from_millis("order_ms").alias("order_ts"),
-                           from_millis("pay_ms").alias("pay_ts"), "provider",
-                           from_millis("emitted_ms").alias("emitted_at"))
-
-
-def reconcile_outputs(result: DataFrame) -> dict[str, DataFrame]:
-    """Main output (matched) and the two side outputs of unmatched events."""
-    return {s: result.where(F.col("status") == s) for s in ("matched", "order_only", "pay_only")}
+    found = replayed.select("status", "order_id", from_millis("order_ms").alias("order_ts"),
+                            from_millis("pay_ms").alias("pay_ts"), "provider",
+                            from_millis("emitted_ms").alias("emitted_at"))
+    return with_outputs(found, "status", outputs)
 
 
 def payment_health_report(spark: SparkSession, data_dir: str, size_ms: int = 3_600_000) -> DataFrame:

@@ -9,12 +9,16 @@ processing-time windows are reproducible; a live job passes
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.functions.text import jvm_hash_sql
 from ripplekit.operators.udaf import Mean, aggregate_by
+from ripplekit.sources.connectors import bulk_bodies, send_bodies, upsert_hash
 from ripplekit.sources.tables import read_table
 
 READINGS_VIEW = "readings"
@@ -41,11 +45,6 @@ def freezing_alarm(spark: SparkSession, data_dir: str, threshold: float = 32.0)
         F.coalesce(F.col("temperature") < threshold, F.lit(False)).alias("is_alarm"))
 
 
-def alarm_outputs(flagged: DataFrame) -> dict[str, DataFrame]:
-    """The main output (all readings) and the side output (alarms only)."""
-    return {"readings": flagged, "alarms": flagged.where("is_alarm")}
-
-
 def _window(time_col: str, size: str, slide: str | None = None):
     return F.window(time_col, size, slide) if slide else F.window(time_col, size)
 
@@ -157,22 +156,40 @@ def window_apply(spark: SparkSession, data_dir: str, time_col: str = "arrived_at
                    "window_end_ms bigint")
 
 
-def partition_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map readings with per-task setup and teardown and the task's partition index."""
+def open_task(task_index: int) -> dict:
+    return {"task": task_index, "rows": 0}
+
+
+def close_task(task: dict) -> None:
+    logging.getLogger(__name__).info("task %(task)d mapped %(rows)d readings", task)
+
+
+def partition_map(spark: SparkSession, data_dir: str, setup: Callable[[int], dict] = open_task,
+                  teardown: Callable[[dict], None] = close_task) -> DataFrame:
+    """Map readings with the task's partition index; each task counts its readings
+    in what ``setup`` made and hands it to ``teardown`` (by default to the log)."""
     from ripplekit.operators.tasks import map_with_lifecycle
 
-    def tag(pdf: pd.DataFrame, _resource, task_index: int) -> pd.DataFrame:
+    def tag(pdf: pd.DataFrame, task: dict, task_index: int) -> pd.DataFrame:
+        task["rows"] += len(pdf)
         return pd.DataFrame({"seq": pdf["seq"], "sensor_id": pdf["sensor_id"], "task_index": task_index})
 
     return map_with_lifecycle(readings(spark, data_dir).select("seq", "sensor_id"), tag,
-                              "seq bigint, sensor_id string, task_index int")
+                              "seq bigint, sensor_id string, task_index int", setup, teardown)
 
 
-def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest non-null temperature per sensor in arrival order (highest ``seq``)."""
-    return (readings(spark, data_dir).where(F.col("temperature").isNotNull())
-            .groupBy("sensor_id").agg(F.max_by(F.struct("temperature", "ts"), "seq").alias("v"))
-            .select("sensor_id", "v.temperature", "v.ts"))
+def latest_by_key(spark: SparkSession, data_dir: str, client: Callable[[], object] | None = None) -> DataFrame:
+    """Latest non-null temperature per sensor in arrival order (highest ``seq``).
+
+    ``client`` makes a connection to a key-value store; the hash ``sensor``
+    there then gets each sensor's temperature, overwriting older ones.
+    """
+    latest = (readings(spark, data_dir).where(F.col("temperature").isNotNull())
+              .groupBy("sensor_id").agg(F.max_by(F.struct("temperature", "ts"), "seq").alias("v"))
+              .select("sensor_id", "v.temperature", "v.ts"))
+    if client:
+        upsert_hash(latest_hash_entries(latest), client)
+    return latest
 
 
 def arrival_time_followups(spark: SparkSession, data_dir: str, delay_ms: int = 2_000) -> DataFrame:
@@ -205,15 +222,18 @@ def reading_text(ts_col: str = "ts") -> F.Column:
 
 
 def search_index_docs(spark: SparkSession, data_dir: str, index: str = "sensor",
-                      doc_type: str = "readingData") -> DataFrame:
+                      doc_type: str = "readingData", post: Callable[[str], None] | None = None,
+                      batch_size: int = 2) -> DataFrame:
     """Every reading as a ``{"data": ...}`` document for the search index.
 
-    :func:`ripplekit.sources.connectors.bulk_bodies` groups these into bulk
-    requests (2 documents each by default) and ``send_bodies`` posts them.
+    ``post`` receives them as bodies of bulk requests, ``batch_size`` documents each.
     """
-    return readings(spark, data_dir).select(
+    documents = readings(spark, data_dir).select(
         F.lit(index).alias("index_name"), F.lit(doc_type).alias("doc_type"),
         F.to_json(F.struct(reading_text().alias("data"))).alias("document"))
+    if post:
+        send_bodies(bulk_bodies(documents, index, doc_type, batch_size), post)
+    return documents
 
 
 def latest_hash_entries(latest: DataFrame, hash_name: str = "sensor") -> DataFrame:

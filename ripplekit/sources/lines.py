@@ -177,12 +177,3 @@ def text_lines(spark, path: str) -> DataFrame:
     starts = splits.select("file", "block", "first", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("start"))
     return (lines.join(F.broadcast(starts), ["file", "block"])
             .select((F.col("row") - F.col("first") + F.col("start")).alias("seq"), "value"))
-
-
-def line_stream(spark, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New text files of a folder as an unbounded stream of ``value`` lines
-    (the file-based stand-in for a socket of lines)."""
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(directory)

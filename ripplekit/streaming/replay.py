@@ -157,9 +157,13 @@ def finish_state(spark: SparkSession, checkpoint: str, machine: Machine, key_nam
 
 def run_gated(spark: SparkSession, job: str, stream: DataFrame, keys: list[str], fields: list[str],
               machine: Machine, result_schema: str, delay: str, checkpoint: str | None,
-              output: str | None, trigger: dict | None = None,
-              timeout_s: float | None = None) -> tuple[DataFrame, DataFrame]:
-    """Run the replay to the end of the available input; return (final results, late rows)."""
+              output: str | None, trigger: dict | None = None, timeout_s: float | None = None,
+              statuses: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Run the replay to the end of the available input; return (final results, late rows).
+
+    Results go to the changelog ``results``, or where ``statuses`` are given to
+    one changelog for each value of their ``status`` column.
+    """
     ship_package(spark)
     # The processor is also loaded by a helper process of the driver that does
     # not see shipped files, so its classes travel by value.
@@ -172,11 +176,13 @@ def run_gated(spark: SparkSession, job: str, stream: DataFrame, keys: list[str],
         statefulProcessor=GatedReplay(machine, fields), outputStructType=out_schema,
         outputMode="Append", timeMode="EventTime")
     run = new_run(spark, job, checkpoint, output)
-    results, late = run.changelog("results"), run.changelog("late")
+    late = run.changelog("late")
+    results = {run.changelog(s): F.col("status") == s for s in statuses} or {run.changelog("results"): F.lit(True)}
 
     def sinks(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        results.write(batch.where("kind = 'result'").drop("kind", "late_row"), batch_id)
+        for log, own in results.items():
+            log.write(batch.where("kind = 'result'").where(own).drop("kind", "late_row"), batch_id)
         late.write(batch.where("kind = 'late'").select("late_row"), batch_id)
         batch.unpersist()
 
@@ -191,8 +197,9 @@ def run_gated(spark: SparkSession, job: str, stream: DataFrame, keys: list[str],
             spark.conf.unset(provider_conf)
         else:
             spark.conf.set(provider_conf, previous)
-    emitted = results.rows(spark).drop("batch_id")
-    final = emitted.unionByName(finish_state(spark, run.checkpoint, machine, keys, result_schema))
+    final = finish_state(spark, run.checkpoint, machine, keys, result_schema)
+    for log in results:
+        final = final.unionByName(log.rows(spark).drop("batch_id"))
     return final, late.rows(spark).drop("batch_id")
 
 
@@ -302,11 +309,11 @@ def consecutive_failures_stream(spark: SparkSession, data_dir: str, delay: str =
 
 def order_timeout_stream(spark: SparkSession, data_dir: str, delay: str = "1 hour",
                          checkpoint: str | None = None, output: str | None = None) -> DataFrame:
-    """Order payment timeouts as a continuous pattern job; late rows go to their own output."""
+    """Order payment timeouts as a continuous pattern job; paid orders, timeouts and late rows have outputs of their own."""
     stream = table_stream(spark, data_dir, "order_events")
     final, _ = run_gated(spark, "order_timeout", stream, ["order_id"], ["event_type"], OrderTimeouts(),
                          "order_id string, status string, create_ms bigint, pay_ms bigint, emitted_ms bigint",
-                         delay, checkpoint, output)
+                         delay, checkpoint, output, statuses=("paid", "timeout"))
     return final.select("order_id", "status", F.timestamp_millis("create_ms").alias("create_ts"),
                         F.timestamp_millis("pay_ms").alias("pay_ts"),
                         F.timestamp_millis("emitted_ms").alias("emitted_at"))
@@ -396,14 +403,16 @@ class GateControl(Machine):
 
 def reconcile_payments_stream(spark: SparkSession, data_dir: str, wait_ms: int = 5_000, delay: str = "1 hour",
                               checkpoint: str | None = None, output: str | None = None) -> DataFrame:
-    """Payment reconciliation over the two event streams with per-order state and timers."""
+    """Payment reconciliation over the two event streams with per-order state and timers;
+    matched and both kinds of unmatched events have outputs of their own."""
     orders = table_stream(spark, data_dir, "order_events").where(F.col("event_type") == "pay").select(
         "order_id", "ts", "seq", F.lit(0).alias("side"), F.lit(None).cast("string").alias("provider"))
     pays = table_stream(spark, data_dir, "pay_events").select(
         "order_id", "ts", "seq", F.lit(1).alias("side"), F.col("event_type").alias("provider"))
     final, _ = run_gated(spark, "reconcile_payments", orders.unionByName(pays), ["order_id"], ["side", "provider"],
                          Reconciliation(wait_ms), "status string, order_id string, order_ms bigint, pay_ms bigint, "
-                                                  "provider string, emitted_ms bigint", delay, checkpoint, output)
+                                                  "provider string, emitted_ms bigint", delay, checkpoint, output,
+                         statuses=("matched", "order_only", "pay_only"))
     return final.select("status", "order_id", F.timestamp_millis("order_ms").alias("order_ts"),
                         F.timestamp_millis("pay_ms").alias("pay_ts"), "provider",
                         F.timestamp_millis("emitted_ms").alias("emitted_at"))

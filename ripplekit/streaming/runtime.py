@@ -26,7 +26,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return (reader.option("maxFilesPerTrigger", most) if most else reader).parquet(source)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Changelog:
     """A folder of micro-batch outputs, ``<root>/<name>/batch_id=<n>``."""
 

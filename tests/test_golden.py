@@ -1,6 +1,7 @@
 """Hand-derived cases: each job on a few rows built here (all rows are made up for the tests)."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -239,7 +240,6 @@ def test_far_future_timestamp_keeps_cutoffs_small(spark):
 
 
 def test_task_lifecycle_runs_teardown_on_failure(spark):
-    import os
     import tempfile
 
     from ripplekit.operators.tasks import map_with_lifecycle
@@ -265,3 +265,52 @@ def test_task_lifecycle_runs_teardown_on_failure(spark):
 def test_filter_with_quote_in_value(spark):
     d = write_tables(sensor_readings=_readings([(0, 1.0)], "o'clock"))
     assert sensors.table_select_filter(spark, d, "o'clock").count() == 1
+
+
+def _orders():
+    return [("o1", "create", at(0), 1), ("o1", "pay", at(1000), 2), ("o2", "create", at(0), 3)]
+
+
+def test_payment_outputs_stand_apart(spark, tmp_path):
+    d = write_tables(order_events=_orders(), pay_events=[("o1", "quickwallet", at(2000), 4), ("o3", "paycloud", at(0), 5)])
+    assert rows(payments.order_timeout(spark, d, outputs=str(tmp_path / "orders")), "order_id", "status") == [
+        ("o1", "paid"), ("o2", "timeout")]
+    assert spark.read.parquet(str(tmp_path / "orders" / "status=timeout")).count() == 1
+    payments.reconcile_payments(spark, d, outputs=str(tmp_path / "payments"))
+    assert sorted(p.name for p in (tmp_path / "payments").glob("status=*")) == ["status=matched", "status=pay_only"]
+
+
+class FileHash:
+    """Stands in for a key-value store: one file for each field."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def hset(self, name, field, value):
+        with open(f"{self.folder}/{name}.{field}", "w") as file:
+            file.write(value)
+
+
+def test_deliveries_and_task_setup(spark, tmp_path):
+    import uuid
+    d = write_tables(sensor_readings=_readings([(0, 1.0), (1000, 2.5), (2000, None)]))
+    hashes, bodies, tasks = (str(tmp_path / n) for n in ("hashes", "bodies", "tasks"))
+    for folder in (hashes, bodies, tasks):
+        os.mkdir(folder)
+
+    def post(body, folder=bodies):
+        with open(f"{folder}/{uuid.uuid4()}", "w") as file:
+            file.write(body)
+
+    def count(task, folder=tasks):
+        post(str(task["rows"]), folder)
+
+    def contents(folder):
+        return sorted(open(f"{folder}/{name}").read() for name in os.listdir(folder))
+
+    sensors.latest_by_key(spark, d, client=lambda: FileHash(hashes))
+    assert os.listdir(hashes) == ["sensor.sensor_1"] and contents(hashes) == ["2.5"]
+    sensors.search_index_docs(spark, d, post=post)
+    assert sorted(b.count("SensorReading(") for b in contents(bodies)) == [1, 2]
+    sensors.partition_map(spark, d, teardown=count).collect()
+    assert sum(map(int, contents(tasks))) == 3
