@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from ripplekit.llm.texts import identified_texts, text_strings, written
 from ripplekit.session import ship_package
 
-LEAST_WORDS = 8
 
-
-def line_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def line_units(docs: DataFrame, least_words: int = 1) -> DataFrame:
     """``doc_id``, ``start``, ``end`` (code points, with the line break) and ``digest`` of
-    each line of at least ``least_words`` words; shorter ones repeat by chance."""
+    each line of at least ``least_words`` words; by default, of every line that isn't blank."""
     ship_package(docs.sparkSession)
 
     def run(batches):
@@ -42,11 +40,12 @@ def line_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     return identified_texts(docs).mapInArrow(run, "doc_id bigint, start bigint, `end` bigint, digest binary")
 
 
-def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, least_words: int = 1) -> DataFrame:
     """The documents that lose lines: ``doc_id``, remaining ``text`` and ``removed``.
 
     ``removed`` lists ``start`` and ``end`` in the original text and
-    ``kept_in``, the document whose earliest copy stays. Rows without a
+    ``kept_in``, the document whose earliest copy stays. Lines of any length
+    count unless ``least_words`` spares short ones; blank lines stay. Rows without a
     ``doc_id`` have no rank and are left alone, as are null and empty texts.
     Rows that share an id count as one document; other columns are dropped.
     """
