@@ -33,15 +33,18 @@ LOOKALIKES = dict(zip("аеорсухіјѕԁкмтвнАВЕКМНОРСТХІ
                       "aeopcyxijsdkmtbhABEKMHOPCTXIJSaovtpik"))
 LOOKALIKES |= {chr(c): chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)}  # full-width forms
 WORD = "|".join(DIGIT_WORDS)
-# Endings that make "name at host dot ending" an address rather than a sentence.
+# In "look at the dot here" a dot is a thing, unless one of these endings follows it.
 ENDINGS = "com|org|net|edu|gov|info|io|co|uk|eu|de|fr|es"
+A_DOT = rf"(?:the|an?|this|that|each|every)\s+dot\s+(?!(?:{ENDINGS})\b)"
 AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
 DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+"
+# What follows a plain "at" in an address: a host with any ending of letters after a disguised dot.
+HOST = rf"(?!{A_DOT})(?:[a-z0-9-]+(?:{DOT}))+(?!(?:{WORD})\b)[a-z]{{2,}}\b"
 DISGUISES = re.compile(
-    rf"(?P<at>{AT}|\s+at\s+(?=(?:[a-z0-9-]+(?:{DOT}))+(?:{ENDINGS})\b))|(?P<dot>{DOT})"
+    rf"(?P<at>{AT}|\s+at\s+(?={HOST}))|(?P<dot>{DOT})"
     rf"|(?P<digits>(?:\bplus[\s-]+)?\b(?:{WORD})(?:[\s-]+(?:{WORD}))+\b|(?<=\bdot\s)(?:{WORD})\b|\b(?:{WORD})\b(?=\s+dot\b))|(?P<letter>[{re.escape(''.join(LOOKALIKES))}])", re.I)
-HINTS = (" dot ", "dot)", "dot]", "dot}", "dot>", "at)", "at]", "at}", "at>",
-         "zero", "two", "three", "four", "five", "six", "seven", "eight", "nine", "one one")
+# Part of every disguise but the letters, and quicker to look for.
+HINT = re.compile(rf"[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]|\bdot\b|\b(?:{WORD})[\s-]+(?:{WORD})\b", re.I)
 FOREIGN = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
 
 
@@ -111,8 +114,7 @@ def in_latin(text: str) -> bool:
 
 def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that only show once disguises are rewritten, as spans of the source."""
-    lower = text.lower()
-    if not any(h in lower for h in HINTS) and (in_latin(text) or not FOREIGN.search(text)):
+    if (in_latin(text) or not FOREIGN.search(text)) and not HINT.search(text):
         return []
     clear, changes = rewritten(text)
     if not changes:
