@@ -15,7 +15,7 @@ from ripplekit.sources.tables import read_table
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language; fill in a missing ``lang``."""
+    """Drop documents without any letter; fill in a missing ``lang``, correct a wrong one."""
     return language.with_language(docs, language.fit_language_model(docs))
 
 

@@ -22,6 +22,8 @@ FEATURES = 4096
 SAMPLE = 3_000
 STEPS = 150
 UNDETERMINED = "und"
+# From this score on, a prediction outweighs a document's own label.
+SURE = 0.9
 FAMILIES = {
     "germanic": "af da de en is nb nl nn no sv",
     "romance": "ca es fr gl it oc pt ro",
@@ -96,6 +98,7 @@ class LanguageModel:
     """A family model, and one for the languages of each family. Without a sample it knows none."""
 
     def __init__(self, rows: np.ndarray, languages: list[str]):
+        self.known = set(languages)
         labels = np.array(languages, object)
         family = np.array([FAMILY_OF.get(language, language) for language in languages], object)
         self.families = PairwiseModel(rows, family) if languages else None
@@ -160,16 +163,26 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, with all columns, in which a language is found; a missing ``lang`` is filled in."""
+    """The rows of ``docs``, with all columns, whose text has a letter; ``lang`` is filled in or corrected.
+
+    A label gives way to another language that the model is sure of, unless it
+    is one that the model never learned. A model that knows no language
+    changes no label, and a missing one stays missing.
+    """
     ship_package(docs.sparkSession)
     at = docs.columns.index("lang")
 
+    def language(own: str | None, text: str) -> str | None:
+        if not model.known or own and own not in model.known:
+            return own
+        found, score = model.predict(text)
+        return found if not own or score >= SURE else own
+
     def run(batches):
         for batch in batches:
-            found = [model.predict(text)[0] for text in text_strings(batch)]
-            columns = list(batch.columns)
-            columns[at] = pa.array([own or new for own, new in zip(columns[at].to_pylist(), found)], columns[at].type)
-            kept = pa.array([language != UNDETERMINED for language in found], pa.bool_())
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(kept)
+            kept = batch.filter(pa.array([has_letter(text) for text in text_strings(batch)], pa.bool_()))
+            columns = list(kept.columns)
+            columns[at] = pa.array(map(language, columns[at].to_pylist(), text_strings(kept)), columns[at].type)
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
     return docs.mapInArrow(run, docs.schema)
