@@ -19,6 +19,9 @@ from ripplekit.sources.tables import read_table
 # Order of what happens to a gate at the same time, and a duration that never ends.
 OPENS, READS, CLOSES = 0, 1, 2
 LONGEST_MS = 10**15
+# The same for periodic reports, and how many delays a block of time lasts.
+PENDING, REPORTS = 0, 2
+BLOCK_DELAYS = 100
 
 
 def _rise_chains(wait_ms: int):
@@ -101,35 +104,75 @@ def control_gate(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("sensor_id", "ts", "temperature", "seq", "arrived_at"))
 
 
-def _report_chain(delay_us: int):
-    def chain(key, g):
-        arr = g["at"].to_numpy()
-        counts = g["n"].to_numpy()
-        out, i, m = [], 0, len(arr)
-        while i < m:
-            due = int(arr[i]) + delay_us
-            j = int(np.searchsorted(arr, due, side="right"))
-            out.append((key[0], due, int(counts[j - 1])))
-            i = j
+def _block_exits(delay_us: int):
+    """Which timer a block of time ends with, by the first reading after the one it starts with."""
+    def exits(key, g):
+        at = g["at"].to_numpy()
+        after = np.searchsorted(at, at + delay_us, side="right")
+        last = np.where(after < len(at), after, np.arange(len(at)))
+        while (last != last[last]).any():
+            last = last[last]
+        # A timer from before the block runs within the first ``delay_us`` of it.
+        firsts = at[:np.searchsorted(at, key[1] + delay_us, side="right") + 1]
+        timers = at[last[:len(firsts)]] + delay_us
+        kept = np.flatnonzero(np.append(timers[1:] != timers[:-1], True))
+        return [(*key, int(firsts[i]), int(timers[i])) for i in kept]
+    return exits
+
+
+def _block_starts(key, g):
+    """The timer pending at the start of each block of a sensor, where there is one."""
+    blocks, firsts, timers = (g[c].to_numpy() for c in (CHUNK, "at", "timer"))
+    out, pending = [], blocks[0] - 1
+    starts = np.flatnonzero(np.diff(blocks, prepend=blocks[0] - 1))
+    for start, end in zip(starts, [*starts[1:], len(blocks)]):
+        if pending >= blocks[start]:
+            out.append((key[0], int(blocks[start]), int(pending)))
+        i = start + np.searchsorted(firsts[start:end], pending, side="right")
+        if i < end:
+            pending = timers[i]
+    return out
+
+
+def _block_timers(delay_us: int):
+    """All timers that a block's readings set, after the one pending at its start."""
+    def timers(key, g):
+        at, i, out = g["at"].to_numpy(), 0, []
+        if g["step"].iat[0] == PENDING:
+            pending, at = at[0], at[1:]
+            i = np.searchsorted(at, pending, side="right")
+        while i < len(at):
+            due = int(at[i]) + delay_us
+            out.append((key[0], due))
+            i = np.searchsorted(at, due, side="right")
         return out
-    return chain
+    return timers
 
 
 def periodic_running_count(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
     """Each sensor's all-time reading count, reported ``delay_ms`` after its first
     unreported reading (processing time ``arrived_at``).
 
-    A gap longer than the delay between consecutive readings means no timer is
-    pending, so the history is cut there into independent segments; the
-    all-time count comes from a chunked running count.
+    Whether a reading sets a timer depends on all timers before it. So that a
+    busy sensor is spread over many tasks, time is cut into blocks: each first
+    tells which timer it ends with for every one it may start with, these few
+    rows are chained per sensor, and then each block sets its own timers. The
+    counts come from a running sum over the same blocks.
     """
-    rows = read_table(spark, data_dir, "sensor_readings").select("sensor_id", "seq", F.unix_micros("arrived_at").alias("at"))
-    prev = neighbours(with_chunks(rows, "at"), ["sensor_id"], ["at", "seq"], ["at"], prev=1)
-    starts = prev.select("sensor_id", "seq", "at", CHUNK, F.when(F.col("_prev1").isNull() | (
-        F.col("at") - F.col("_prev1.at") > 1000 * delay_ms), 1).otherwise(0).alias("start"))
-    numbered = running(starts, ["sensor_id"], ["at", "seq"], [Running("n", "count"), Running("segment", "sum", "start")])
-    reports = scan_groups(numbered.select("sensor_id", "segment", "at", "seq", "n"), ["sensor_id", "segment"],
-                          ["at", "seq"], _report_chain(1000 * delay_ms),
-                          "sensor_id string, report_us bigint, reading_count bigint",
-                          ["sensor_id", "report_us", "reading_count"])
-    return reports.select("sensor_id", F.timestamp_micros("report_us").alias("report_at"), "reading_count")
+    delay_us = 1000 * delay_ms
+    block = F.col("at") - F.pmod("at", F.lit(max(BLOCK_DELAYS * delay_us, 1_000_000)))
+    readings = (read_table(spark, data_dir, "sensor_readings").where("arrived_at IS NOT NULL")
+                .groupBy("sensor_id", F.unix_micros("arrived_at").alias("at")).agg(F.count("*").alias("readings"))
+                .select("sensor_id", block.alias(CHUNK), "at", F.lit(READS).alias("step"), "readings"))
+    times = readings.drop("readings")
+    exits = scan_groups(times, ["sensor_id", CHUNK], ["at"], _block_exits(delay_us),
+                        f"sensor_id string, {CHUNK} bigint, at bigint, timer bigint", ["sensor_id", CHUNK, "at", "timer"])
+    starts = scan_groups(exits, ["sensor_id"], [CHUNK, "at"], _block_starts,
+                         f"sensor_id string, {CHUNK} bigint, at bigint", ["sensor_id", CHUNK, "at"])
+    timers = scan_groups(times.unionByName(starts.withColumn("step", F.lit(PENDING))), ["sensor_id", CHUNK], ["step", "at"],
+                         _block_timers(delay_us), "sensor_id string, at bigint", ["sensor_id", "at"])
+    # At equal times, a timer runs after the readings.
+    reports = timers.select("sensor_id", block.alias(CHUNK), "at", F.lit(REPORTS).alias("step"), F.lit(0).alias("readings"))
+    counted = running(readings.unionByName(reports), ["sensor_id"], ["at", "step"], [Running("reading_count", "sum", "readings")])
+    return (counted.where(F.col("step") == REPORTS)
+            .select("sensor_id", F.timestamp_micros("at").alias("report_at"), "reading_count"))

@@ -133,6 +133,25 @@ def test_periodic_running_count(spark):
     assert got == [(11000, 2), (22000, 3), (40000, 4)]
 
 
+def test_periodic_running_count_splits_a_busy_sensor(spark, monkeypatch):
+    times, sizes, scan = [1000 * i + i * i % 700 for i in range(3000)] + [5_000_000], [], alerts.scan_groups
+
+    def counted(df, keys, *args, **kwargs):
+        sizes.append(df.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return scan(df, keys, *args, **kwargs)
+
+    monkeypatch.setattr(alerts, "scan_groups", counted)
+    d = write_tables(sensor_readings=_readings([(t, 1.0) for t in times]))
+    got = rows(alerts.periodic_running_count(spark, d).select(ms("report_at").alias("t"), "reading_count"), "t",
+               "reading_count")
+    want, due = [], -1
+    for t in times:
+        if t > due:
+            due = t + 10_000
+            want.append((due, sum(other <= due for other in times)))
+    assert got == want and max(sizes) < len(times) / 2
+
+
 def test_times_keep_microseconds(spark):
     late = dt.timedelta(microseconds=400)
     readings = [("sensor_1", at(1000), 1.0, 1, at(1000) + late), ("sensor_1", at(1000), 2.0, 2, at(11000) + late)]
