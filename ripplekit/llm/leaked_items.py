@@ -4,7 +4,8 @@ The test items form a BM25 index, each item's own score scaled to 1. Every
 passage of every document is a query. As in block-max WAND, a passage first
 adds up the highest weights that its words have in each small block of items;
 only blocks whose bound reaches the threshold are scored item by item. What
-is retrieved must also share most words of the item's question and its answer.
+is retrieved must also share most words of the item's question and its answer,
+or of both together where the answer is short.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from ripplekit.session import ship_package
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6
 OVERLAP = 0.8
+# In a shorter answer, a single changed word weighs too much to clear a text.
+ANSWER_WORDS = 5
 BLOCK = 8
 INDEX_CHARS = 200_000
 GROUP_WORDS = 200_000
@@ -110,7 +113,13 @@ class ItemIndex:
             begin = (number - int(offset[text])) * self.half
             own = set(map(plain, lists[text][begin:begin + 2 * self.half]))
             shared = [len(own & part) / len(part) if part else 1.0 for part in (self.questions[item], self.answers[item])]
-            if min(shared) >= OVERLAP:
+            question, answer = self.questions[item], self.answers[item]
+            if len(answer) < ANSWER_WORDS:
+                whole = question | answer
+                told = max(shared[1], len(own & whole) / len(whole))
+            else:
+                told = shared[1]
+            if min(shared[0], told) >= OVERLAP:
                 best[text, item] = max(best.get((text, item), (0.0,)), (score, *shared))
         for (text, item), result in sorted(best.items()):
             yield text, item, *result
