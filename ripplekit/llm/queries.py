@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplekit.llm import (chunked_bpe, language, leaked_items, minhash, personal_data, piece_counts, repeated_lines,
-                           secret_owners, simhash, token_shards)
+from ripplekit.llm import (chunked_bpe, infilling, language, leaked_items, minhash, personal_data, piece_counts,
+                           repeated_lines, secret_owners, simhash, token_shards, vector_links)
 from ripplekit.llm.texts import scratch_path
 from ripplekit.sources.tables import read_table
 
@@ -87,3 +87,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = language.predict_languages(docs, language.fit_language_model(docs))
     return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document was cut for infilling; digests of the result and of the text restored from it."""
+    cut = infilling.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates, and its group."""
+    return vector_links.vector_groups(read_table(spark, data_dir, "embeddings"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,24 @@ def text_strings(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return pc.fill_null(batch.column(column).cast(pa.large_string()), "").to_pylist()
 
 
+def bounded_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 21, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Slices of batches that each hold at most ``size`` bytes of text, or one row.
+
+    What an operator keeps in memory then depends on the longest text, not on
+    how many rows a batch has. The slice in use is the only one it holds.
+    """
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths, dtype=np.int64)
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+        pa.default_memory_pool().release_unused()
+
+
 def identified_texts(docs: DataFrame, *others: str) -> DataFrame:
     """The columns an operator reads, with their expected types; extra columns are left behind."""
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text", *others)
