@@ -15,13 +15,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ripplekit.llm.texts import identified_texts, text_bytes
-from ripplekit.llm.tokenizer import Memo, WordEncoder, read_tokenizer, word_encoder
+from ripplekit.llm.texts import bounded_slices, identified_texts, text_bytes
+from ripplekit.llm.tokenizer import Memo, WordEncoder, read_tokenizer
 from ripplekit.session import ship_package
 
 CHUNK_BITS = 9
 LEAST_CHUNK = 64
+# What a Python worker remembers, about 60 MB. Pieces take longest to encode, so most room is theirs.
+WORDS_KEPT = 80_000
+PIECES_KEPT = 150_000
 CHUNKS_KEPT = 60_000
+CHUNK_ROOM = 8 << 20
 LONGEST_CHUNK_KEPT = 8_192
 GEAR = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 32, 256, dtype=np.uint32)
 
@@ -47,7 +51,7 @@ class ChunkEncoder:
 
     def __init__(self, words: WordEncoder):
         self.words = words
-        self.chunks = Memo(self._chunk, CHUNKS_KEPT, LONGEST_CHUNK_KEPT)
+        self.chunks = Memo(self._chunk, CHUNKS_KEPT, LONGEST_CHUNK_KEPT, CHUNK_ROOM)
 
     def _chunk(self, chunk: bytes) -> tuple[bytes, bytes, bytes | None]:
         """The fragment before the first white space, ids of the whole words, the fragment after the last."""
@@ -70,9 +74,9 @@ class ChunkEncoder:
         return b"".join(ids)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def chunk_encoder(spec: str) -> ChunkEncoder:
-    return ChunkEncoder(word_encoder(spec))
+    return ChunkEncoder(WordEncoder(spec, WORDS_KEPT, PIECES_KEPT))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -88,7 +92,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFram
 
     def run(batches):
         encoder = chunk_encoder(spec)
-        for batch in batches:
+        for batch in bounded_slices(batches):
             ids = [encoder.encode(text) for text in text_bytes(batch)]
             decoded = [encoder.words.decode(i) for i in ids]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ripplekit.llm.texts import identified_texts, text_strings
+from ripplekit.llm.texts import bounded_slices, identified_texts, text_strings
 from ripplekit.session import ship_package
 
 FEATURES = 4096
 SAMPLE = 3_000
+MOST_LANGUAGES = 200
 STEPS = 150
 UNDETERMINED = "und"
 # From this score on, a prediction outweighs a document's own label.
@@ -118,15 +119,17 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learn from at most ``sample`` labelled documents, spread evenly over their languages.
+def fit_language_model(docs: DataFrame, sample: int = SAMPLE, most_languages: int = MOST_LANGUAGES) -> LanguageModel:
+    """Learn from about ``sample`` labelled documents, spread evenly over their languages.
 
+    Every two languages of a family have a model of their own, so their number
+    is bounded too: beyond ``most_languages``, the rarest aren't learned.
     Only frequencies reach the driver: ``2 * FEATURES`` bytes for each document.
     """
     ship_package(docs.sparkSession)
     labelled = (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.col("lang").cast("string"))
                 .where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL").where(~held_out(F.col("doc_id"))))
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()}
     each = sample // max(len(sizes), 1)
     # A hash of the id picks about ``each`` documents of every language.
     chance = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(each / n)) for lang, n in sizes.items()], F.lit(0.0))
@@ -179,7 +182,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return found if not own or score >= SURE else own
 
     def run(batches):
-        for batch in batches:
+        for batch in bounded_slices(batches):
             kept = batch.filter(pa.array([has_letter(text) for text in text_strings(batch)], pa.bool_()))
             columns = list(kept.columns)
             columns[at] = pa.array(map(language, columns[at].to_pylist(), text_strings(kept)), columns[at].type)

@@ -14,7 +14,7 @@ from bisect import bisect_right
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ripplekit.llm.texts import identified_texts, text_strings
+from ripplekit.llm.texts import bounded_slices, identified_texts, text_strings
 from ripplekit.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -184,7 +184,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     names = docs.columns
 
     def run(batches):
-        for batch in batches:
+        for batch in bounded_slices(batches):
             texts = [t if t is None else masked(t) for t in batch.column("text").to_pylist()]
             new = {"text": pa.array(texts, batch.column("text").type)}
             if "n_chars" in names:

@@ -214,8 +214,9 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the smallest ``doc_id`` stays.
 
     Repeated rows count once. Rows without a ``doc_id`` can't be named as a
-    group's document and stay as they are.
+    group's document and stay as they are. Different texts that share an id
+    stay or go together, none stands in for another.
     """
     kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.select(*docs.columns).union(docs.where("doc_id IS NULL"))

@@ -34,17 +34,21 @@ def byte_letters() -> str:
 
 
 class Memo(dict):
-    """A dictionary that computes missing entries and forgets all when full."""
+    """A dictionary that computes missing entries and forgets all when full: at
+    ``size`` entries, or when the keys hold ``room`` bytes."""
 
-    def __init__(self, compute, size: int, longest: int = 1 << 30):
+    def __init__(self, compute, size: int, longest: int = 1 << 30, room: int = 1 << 40):
         super().__init__()
-        self.compute, self.size, self.longest = compute, size, longest
+        self.compute, self.size, self.longest, self.room = compute, size, longest, room
+        self.held = 0
 
     def __missing__(self, key):
         value = self.compute(key)
         if len(key) <= self.longest:
-            if len(self) >= self.size:
+            if len(self) >= self.size or self.held >= self.room:
                 self.clear()
+                self.held = 0
+            self.held += len(key)
             self[key] = value
         return value
 
@@ -57,18 +61,21 @@ class WordEncoder:
     for any split at spaces and line breaks.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, words_kept: int = WORDS_KEPT, pieces_kept: int = WORDS_KEPT):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         parts = json.loads(spec)
+        steps = (parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+        if "Regex" not in (steps[0].get("pattern") or {}):
+            raise ValueError("the tokenizer must first split texts by a pattern that drops white space")
         self.special = re.compile("|".join(re.escape(t["content"]) for t in parts["added_tokens"]) or "(?!)").search
         self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.letters = byte_letters()
         self.plain_decoder = parts["decoder"] is None
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
-        self.pieces = Memo(self._piece, WORDS_KEPT, LONGEST_KEPT)
-        self.ids = Memo(self._word, WORDS_KEPT, LONGEST_KEPT)
+        self.pieces = Memo(self._piece, pieces_kept, LONGEST_KEPT)
+        self.ids = Memo(self._word, words_kept, LONGEST_KEPT)
 
     def _piece(self, piece: str) -> bytes:
         if not (piece.isascii() and piece.isprintable()):
