@@ -24,34 +24,32 @@ unit_borders = re.compile(r"\n|(?<=[.?!,;:])\s").finditer
 
 
 def text_units(docs: DataFrame) -> DataFrame:
-    """Every unit that isn't blank: ``doc_id``, ``place`` among the text's units, ``start`` and
-    ``end`` in code points (with the white space behind it), number of ``words`` and ``digest``."""
+    """Every unit that isn't blank: ``doc_id``, ``start`` and ``end`` in code points
+    (with the white space behind it) and ``digest``. There are many, so they hold no more."""
     ship_package(docs.sparkSession)
-    names = ["doc_id", "place", "start", "end", "words", "digest"]
+    names = ["doc_id", "start", "end", "digest"]
 
     def run(batches):
         for batch in bounded_slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_strings(batch)):
-                start = place = 0
+                start = 0
                 for end in [*(border.end() for border in unit_borders(text)), len(text)]:
                     if words := text[start:end].lower().split():
-                        rows.append((doc_id, place, start, end, len(words), xxhash.xxh3_128_digest(" ".join(words))))
-                        place += 1
+                        rows.append((doc_id, start, end, xxhash.xxh3_128_digest(" ".join(words))))
                     start = end
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "digest" else pa.int64()) for c, n in zip(columns, names)], names)
 
-    return identified_texts(docs).mapInArrow(
-        run, "doc_id bigint, place bigint, start bigint, `end` bigint, words bigint, digest binary")
+    return identified_texts(docs).mapInArrow(run, "doc_id bigint, start bigint, `end` bigint, digest binary")
 
 
-def passages(units: list[dict], least_words: int) -> list[dict]:
+def passages(text: str, units: list[dict], least_words: int) -> list[dict]:
     """Those of a text's repeated units that lie in runs of neighbours with at least ``least_words`` words."""
     kept, run = [], []
     for unit in [*units, None]:
-        if run and (unit is None or unit["place"] > run[-1]["place"] + 1):
-            if sum(u["words"] for u in run) >= least_words:
+        if run and (unit is None or not text[run[-1]["end"]:unit["start"]].isspace() and run[-1]["end"] < unit["start"]):
+            if sum(len(text[u["start"]:u["end"]].split()) for u in run) >= least_words:
                 kept += run
             run = []
         run.append(unit)
@@ -74,10 +72,8 @@ def remove_repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
     firsts = written(units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
                      .where("copies > 1").select("digest", "first"), "first-units")
     repeated = (units.join(firsts, "digest").where("doc_id <> first.doc_id OR start <> first.start").groupBy("doc_id")
-                .agg(F.sort_array(F.collect_set(F.struct("start", "end", "place", "words", F.col("first.doc_id").alias("kept_in"))))
+                .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("first.doc_id").alias("kept_in"))))
                      .alias("repeated")))
-    # A document without a long enough passage doesn't come near the texts.
-    repeated = repeated.where(F.aggregate("repeated", F.lit(0).cast("bigint"), lambda n, u: n + u["words"]) >= passage_words)
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kept_in", pa.int64())]))
 
     def run(batches):
@@ -85,13 +81,13 @@ def remove_repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
             ids, texts, removed = [], [], []
             for doc_id, text, units in zip(batch.column("doc_id").to_pylist(), text_strings(batch), batch.column("repeated").to_pylist()):
                 parts, last = [], 0
-                if own := passages(units, passage_words):
+                if own := passages(text, units, passage_words):
                     for unit in own:
                         parts.append(text[last:unit["start"]])
                         last = unit["end"]
                     ids.append(doc_id)
                     texts.append("".join([*parts, text[last:]]))
-                    removed.append([{k: unit[k] for k in ("start", "end", "kept_in")} for unit in own])
+                    removed.append(own)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts, pa.string()), pa.array(removed, spans)],
                                              ["doc_id", "text", "removed"])
 
