@@ -41,8 +41,6 @@ class Changelog:
         batch.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
 
     def rows(self, spark: SparkSession) -> DataFrame:
-        if not os.path.exists(self.path) and "://" not in self.path:
-            raise FileNotFoundError(self.path)
         return spark.read.option("basePath", self.path).parquet(os.path.join(self.path, f"{BATCH}=*"))
 
     def latest(self, spark: SparkSession, keys: list[str]) -> DataFrame:
