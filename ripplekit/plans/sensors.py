@@ -221,6 +221,12 @@ def reading_text(ts_col: str = "ts") -> F.Column:
                     F.unix_millis(ts_col).cast("string"), F.lit(","), temp, F.lit(")"))
 
 
+def index_document(index: str, doc_type: str) -> list[F.Column]:
+    """Where a reading is indexed, and its ``{"data": ...}`` document."""
+    return [F.lit(index).alias("index_name"), F.lit(doc_type).alias("doc_type"),
+            F.to_json(F.struct(reading_text().alias("data"))).alias("document")]
+
+
 def search_index_docs(spark: SparkSession, data_dir: str, index: str = "sensor",
                       doc_type: str = "readingData", post: Callable[[str], None] | None = None,
                       batch_size: int = 2) -> DataFrame:
@@ -228,9 +234,7 @@ def search_index_docs(spark: SparkSession, data_dir: str, index: str = "sensor",
 
     ``post`` receives them as bodies of bulk requests, ``batch_size`` documents each.
     """
-    documents = readings(spark, data_dir).select(
-        F.lit(index).alias("index_name"), F.lit(doc_type).alias("doc_type"),
-        F.to_json(F.struct(reading_text().alias("data"))).alias("document"))
+    documents = readings(spark, data_dir).select(*index_document(index, doc_type))
     if post:
         send_bodies(bulk_bodies(documents, index, doc_type, batch_size), post)
     return documents
@@ -269,6 +273,11 @@ def retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     from ripplekit.operators.scan import Running, running
     rows = readings(spark, data_dir).select("seq", "sensor_id")
     counted = running(rows, ["sensor_id"], ["seq"], [Running("n", "count")])
+    return count_changes(counted)
+
+
+def count_changes(counted: DataFrame) -> DataFrame:
+    """For the ``n``-th reading of a sensor: the old count taken back, unless there is none, then the new one."""
     changes = F.when(F.col("n") == 1, F.array(F.struct(F.lit(True).alias("is_add"), F.col("n").alias("c")))).otherwise(
         F.array(F.struct(F.lit(False).alias("is_add"), (F.col("n") - 1).alias("c")),
                 F.struct(F.lit(True).alias("is_add"), F.col("n").alias("c"))))

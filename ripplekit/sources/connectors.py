@@ -72,18 +72,23 @@ def append_to_table(rows: DataFrame, url: str, table: str, properties: dict, bat
 def bulk_bodies(documents: DataFrame, index: str, doc_type: str, batch_size: int = 2) -> DataFrame:
     """Group documents into bulk-request bodies of ``batch_size`` documents each.
 
-    Each body is newline-delimited JSON: an action line without a document id
-    followed by the document, per document. Documents are grouped inside each
-    task, so no data moves.
+    Each body is newline-delimited JSON: an action line followed by the
+    document, per document. Documents are grouped inside each task, so no data
+    moves. A column ``document_id`` gives each document an id of its own, so
+    that one sent again replaces itself; without it the index makes up ids.
     """
-    action = json.dumps({"index": {"_index": index, "_type": doc_type}})
+    columns = [c for c in ("document_id", "document") if c in documents.columns]
+
+    def action(document_id: str | None = None) -> str:
+        named = {} if document_id is None else {"_id": document_id}
+        return json.dumps({"index": {"_index": index, "_type": doc_type, **named}})
 
     def chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending: list[str] = []
         bodies: list[str] = []
         for pdf in batches:
-            for doc in pdf["document"]:
-                pending.append(f"{action}\n{doc}\n")
+            for *document_id, doc in pdf.itertuples(index=False):
+                pending.append(f"{action(*document_id)}\n{doc}\n")
                 if len(pending) == batch_size:
                     bodies.append("".join(pending))
                     pending = []
@@ -93,7 +98,7 @@ def bulk_bodies(documents: DataFrame, index: str, doc_type: str, batch_size: int
         if pending:
             yield pd.DataFrame({"body": ["".join(pending)]})
 
-    return documents.select("document").mapInPandas(chunk, "body string")
+    return documents.select(*columns).mapInPandas(chunk, "body string")
 
 
 def send_bodies(bodies: DataFrame, post: Callable[[str], None]) -> None:

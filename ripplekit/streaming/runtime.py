@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,6 +43,9 @@ class Changelog:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
 
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
+
     def rows(self, spark: SparkSession) -> DataFrame:
         return spark.read.option("basePath", self.path).parquet(os.path.join(self.path, f"{BATCH}=*"))
 
@@ -65,6 +71,46 @@ def new_run(spark: SparkSession, job: str, checkpoint: str | None = None, output
     return StreamRun(root, checkpoint or os.path.join(root, "_checkpoint"))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """State of one's own needs the RocksDB state store; a query started in here records it in its checkpoint."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(setting, None)
+    spark.conf.set(setting, ROCKSDB)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, previous)
+
+
+def run_until_idle(query_df: DataFrame, run: StreamRun, sinks, interval: str = "1 second",
+                   timeout_s: float | None = None) -> StreamingQuery:
+    """Run a query with timers of the clock: a micro-batch every ``interval``, with
+    or without new rows, until no input is left and nothing waits in its state."""
+    query = (query_df.writeStream.outputMode("append").foreachBatch(sinks).option("checkpointLocation", run.checkpoint)
+             .trigger(processingTime=interval).start())
+    ends = time.monotonic() + timeout_s if timeout_s else float("inf")
+    try:
+        while query.isActive:
+            last = query.lastProgress
+            if last and not last["numInputRows"] and not sum(s["numRowsTotal"] for s in last["stateOperators"]):
+                break
+            if time.monotonic() > ends:
+                raise TimeoutError(f"input not processed within {timeout_s} seconds")
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
 def run_until_caught_up(query_df: DataFrame, run: StreamRun, sinks, mode: str = "update",
                         timeout_s: float | None = None, trigger: dict | None = None,
                         state_partitions: int | None = None) -> StreamingQuery:
