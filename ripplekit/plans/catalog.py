@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from ripplekit.plans import alerts, keyed, logins, marketing, payments, sensors, shop, weblog, words
 from ripplekit.streaming import jobs as streams
-from ripplekit.streaming import replay
+from ripplekit.streaming import deliveries, joins, keyed_state, replay
 
 JOBS = {
     # web shop: raw behaviour file
@@ -62,4 +62,10 @@ JOBS = {
     "late_window_updates_stream": replay.late_window_updates_stream,
     "periodic_running_count_stream": replay.periodic_running_count_stream,
     "group_count_sql_stream": streams.group_count_sql_stream,
+    "interval_join_stream": joins.interval_join_stream, "window_join_stream": joins.window_join_stream,
+    "search_index_docs_stream": deliveries.search_index_docs_stream,
+    "latest_by_key_stream": deliveries.latest_by_key_stream,
+    "retract_changelog_stream": keyed_state.retract_changelog_stream,
+    "arrival_time_followups_stream": keyed_state.arrival_time_followups_stream,
+    "watermark_audit_stream": streams.watermark_audit_stream,
 }

@@ -162,18 +162,29 @@ def register_csv_table(spark, source, name: str, schema: str = CSV_BEHAVIOUR_SCH
     return spark.sql(f"SELECT * FROM {name}")
 
 
-def text_lines(spark, path: str) -> DataFrame:
-    """Lines of text files as ``(seq, value)``, numbered by file name and line.
-    Only a line feed ends a line; carriage returns, blanks and empty lines stay.
+def _file_lines(lines: DataFrame) -> DataFrame:
+    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
+
+
+def numbered_lines(lines: DataFrame, first: int = 0) -> DataFrame:
+    """``file, block, value`` rows as ``(seq, value)``, numbered from ``first`` on by file name and line.
 
     Row numbers grow within a file's splits; a table with one row per split
     tells how many lines stand before each.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"), "value")
-    splits = lines.groupBy("file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    placed = lines.withColumn("row", F.monotonically_increasing_id())
+    splits = placed.groupBy("file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
     before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select("file", "block", "first", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("start"))
-    return (lines.join(F.broadcast(starts), ["file", "block"])
-            .select((F.col("row") - F.col("first") + F.col("start")).alias("seq"), "value"))
+    return placed.join(starts, ["file", "block"]).select((F.col("row") - F.col("first") + F.col("start") + first).alias("seq"), "value")
+
+
+def text_lines(spark, path: str) -> DataFrame:
+    """Lines of text files as ``(seq, value)``, numbered by file name and line.
+    Only a line feed ends a line; carriage returns, blanks and empty lines stay."""
+    return numbered_lines(_file_lines(spark.read.text(path, lineSep="\n")))
+
+
+def text_line_stream(spark, path: str) -> DataFrame:
+    """Lines of a growing folder of text files as ``(file, block, value)``, for ``numbered_lines`` in each micro-batch."""
+    return _file_lines(spark.readStream.text(path, lineSep="\n"))

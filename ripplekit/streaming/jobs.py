@@ -193,3 +193,33 @@ def group_count_sql_stream(spark: SparkSession, data_dir: str, view: str = "read
     log = run.changelog("counts")
     run_until_caught_up(counts, run, log.write)
     return log.latest(spark, ["sensor_id"])
+
+
+def watermark_audit_stream(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
+                           output: str | None = None) -> DataFrame:
+    """Each order and payment event with the watermark in force when the job handled it.
+
+    A stream's watermark is its largest time so far less 1 ms; the lower one of
+    both streams holds, from the next micro-batch on. It is null until both
+    streams had an event. The largest times are stored with each micro-batch,
+    because a restarted query remembers the common watermark only, not which
+    stream was behind. Late events are reported like any other.
+    """
+    orders, payments = (table_stream(spark, data_dir, name).select(F.lit(source).alias("source"), "seq", "ts")
+                        for name, source in (("order_events", "order"), ("pay_events", "payment")))
+    run = new_run(spark, "watermark_audit", checkpoint, output)
+    log, largest = run.changelog("audit"), run.changelog("largest_times")
+
+    def sinks(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.groupBy("source").agg(F.max("ts").alias("ts"))
+        watermark = F.lit(None).cast("timestamp")
+        if batch_id:
+            before = largest.batch(spark, batch_id - 1)
+            lower = before.agg(F.when(F.count("*") == 2, F.unix_millis(F.min("ts")) - 1)).first()[0]
+            watermark = F.timestamp_millis(F.lit(lower).cast("bigint"))
+            seen = seen.unionByName(before).groupBy("source").agg(F.max("ts").alias("ts"))
+        log.write(batch.withColumn("watermark", watermark), batch_id)
+        largest.write(seen, batch_id)
+
+    run_until_caught_up(orders.unionByName(payments), run, sinks, mode="append")
+    return log.rows(spark).drop("batch_id")

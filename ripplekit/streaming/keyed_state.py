@@ -133,43 +133,3 @@ def arrival_time_followups_stream(spark: SparkSession, data_dir: str, delay_ms:
         run_until_idle(notices, run, log.write, interval, timeout_s)
     return log.rows(spark).select("sensor_id", F.timestamp_millis("notice_ms").alias("notice_at"),
                                   F.timestamp_millis("sent_ms").alias("sent_at"), "reading_count")
-
-
-class WatermarkOf(StatefulProcessor):
-    """Adds the watermark in force to each row. Nothing is kept."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        pass
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs()
-        for part in rows:
-            yield part.assign(watermark_ms=pd.array([watermark or None] * len(part), "Int64"))[
-                ["source", "seq", "ts_us", "watermark_ms"]]
-
-    def close(self) -> None:
-        pass
-
-
-def watermark_audit_stream(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
-                           output: str | None = None) -> DataFrame:
-    """Each order and payment event with the watermark in force when the job handled it.
-
-    A stream's watermark is its largest time so far less 1 ms; the lower one of
-    both streams holds, from the next micro-batch on. It is null until both
-    streams had an event. Late events are reported like any other.
-    """
-    def events(name: str, source: str) -> DataFrame:
-        # Time goes on as a number, or Spark would leave out rows behind the watermark.
-        return (table_stream(spark, data_dir, name).withWatermark("ts", "1 millisecond")
-                .select(F.lit(source).alias("source"), "seq", F.unix_micros("ts").alias("ts_us")))
-
-    both = events("order_events", "order").unionByName(events("pay_events", "payment"))
-    shares = both.withColumn("share", F.pmod(F.xxhash64("seq"), F.lit(spark.sparkContext.defaultParallelism)))
-    audited = _with_state(shares, ["share"], WatermarkOf(), "source string, seq bigint, ts_us bigint, watermark_ms bigint", "EventTime")
-    run = new_run(spark, "watermark_audit", checkpoint, output)
-    log = run.changelog("audit")
-    with rocksdb_state(spark):
-        run_until_caught_up(audited, run, log.write, mode="append")
-    return log.rows(spark).select("source", "seq", F.timestamp_micros("ts_us").alias("ts"),
-                                  F.timestamp_millis("watermark_ms").alias("watermark"))
