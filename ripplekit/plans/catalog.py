@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ripplekit.plans import alerts, keyed, logins, marketing, payments, sensors, shop, weblog, words
+from ripplekit.plans import alerts, keyed, logins, marketing, payments, readings, sensors, shop, visitors, weblog, words
 from ripplekit.streaming import jobs as streams
 from ripplekit.streaming import deliveries, joins, keyed_state, replay
 
@@ -15,6 +15,7 @@ JOBS = {
     # access log
     "ingest_access_log": weblog.ingest_access_log, "hot_urls": weblog.hot_urls, "topic_payload": weblog.topic_payload,
     "error_rate_report": weblog.error_rate_report, "traffic_volume": weblog.traffic_volume,
+    "page_flow": weblog.page_flow, "pseudonymous_log": weblog.pseudonymous_log, "rolling_visitors": visitors.rolling_visitors,
     # key + time socket lines
     "ingest_keyed_lines": keyed.ingest_keyed_lines, "event_time_count": keyed.event_time_count,
     "short_window_count": keyed.short_window_count, "watermarked_count": keyed.watermarked_count,
@@ -34,6 +35,7 @@ JOBS = {
     "database_append": sensors.database_append, "search_index_docs": sensors.search_index_docs,
     "rising_value_alert": alerts.rising_value_alert, "control_gate": alerts.control_gate,
     "periodic_running_count": alerts.periodic_running_count,
+    "freezing_episodes": readings.freezing_episodes, "sensor_outliers": readings.sensor_outliers,
     # text lines
     "word_count": words.word_count, "running_word_count": words.running_word_count,
     "windowed_word_count": words.windowed_word_count, "split_tokens": words.split_tokens,

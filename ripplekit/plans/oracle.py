@@ -21,6 +21,7 @@ PRELUDES = {
     "conversion_funnel": ["behaviour_parsed"], "ingest_behaviour": ["behaviour_parsed"],
     "user_sessions": ["behaviour_parsed"], "error_rate_report": ["response_parsed"], "traffic_volume": ["response_parsed"],
     "ingest_access_log": ["access_parsed"], "hot_urls": ["access_parsed"],
+    "page_flow": ["access_parsed"],
     "ingest_keyed_lines": ["keyed_parsed"], "event_time_count": ["keyed_parsed"],
     "short_window_count": ["keyed_parsed"], "watermarked_count": ["keyed_parsed"],
     "late_event_routing": ["keyed_parsed"], "late_window_updates": ["keyed_parsed"],

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ripplekit.functions.pseudonyms import register_pseudonym
 from ripplekit.operators.ranking import top_n
+from ripplekit.operators.scan import neighbours
 from ripplekit.operators.windows import sliding_counts, window_columns
 from ripplekit.sources.lines import parse_access_lines, parse_response_lines
 from ripplekit.sources.tables import read_table
@@ -55,6 +59,38 @@ def traffic_volume(spark: SparkSession, data_dir: str, size: str = "1 hour") ->
             .select(F.col("w.start").alias("window_start"), "ip", "requests", "bytes_sent"))
 
 
+# Sections that no visitor opens as a page.
+NO_PAGES = ("/static", "/favicon.ico", "/robots.txt")
+
+
+def page_flow(spark: SparkSession, data_dir: str, gap_s: int = 1_800, no_pages: tuple[str, ...] = NO_PAGES) -> DataFrame:
+    """Where signed-in visitors go next within a visit, from each section of the site."""
+    section = F.substring_index(F.substring_index("url", "?", 1), "/", 2)
+    pages = (ingest_access_log(spark, data_dir).where("user_id NOT IN ('-', '')")
+             .select("seq", "user_id", "ts", section.alias("section")).where(~F.col("section").isin(*no_pages)))
+    steps = neighbours(pages, ["user_id"], ["ts", "seq"], ["section", "ts"], nxt=1)
+    pause = F.unix_micros("_next1.ts") - F.unix_micros("ts")
+    moves = (steps.where(pause <= gap_s * 1_000_000)
+             .groupBy(F.col("section").alias("from_section"), F.col("_next1.section").alias("to_section"))
+             .agg(F.count(F.lit(1)).alias("moves")))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_section")))
+
+
+PSEUDONYM_SECRET_CONF = "spark.ripplekit.pseudonym.secret"
+
+
+def pseudonymous_log(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Requests with a keyed pseudonym in place of the client's address, and without the user.
+
+    The secret is given here or in ``spark.ripplekit.pseudonym.secret``.
+    Without one, a random secret is used and forgotten, so that pseudonyms of
+    different runs don't match.
+    """
+    secret = secret or spark.conf.get(PSEUDONYM_SECRET_CONF, None) or secrets.token_hex(32)
+    ingest_access_log(spark, data_dir).createOrReplaceTempView("requests")
+    return spark.sql(f"SELECT seq, {register_pseudonym(spark, secret)}(ip) AS client, ts, method, url FROM requests")
+
+
 def topic_payload(spark: SparkSession, data_dir: str, brokers: str | None = None,
                   topic: str | None = None) -> DataFrame:
     """Raw access-log lines as unkeyed string messages, published when a broker is given."""

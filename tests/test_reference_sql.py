@@ -15,7 +15,8 @@ ODD = ["ingest_behaviour", "csv_table", "hot_items", "page_views", "unique_visit
        "running_min", "running_reduce", "retract_changelog", "running_word_count", "word_count", "lateral_split",
        "split_tokens", "watermark_audit", "order_timeout", "consecutive_failures", "latest_by_key",
        "scalar_udf_hash", "search_index_docs", "error_rate_report", "traffic_volume", "user_sessions",
-       "install_attribution", "suspicious_logins", "hot_urls", "hot_categories"]
+       "install_attribution", "suspicious_logins", "hot_urls", "hot_categories",
+       "freezing_episodes", "sensor_outliers", "page_flow"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
