@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from ripplekit.plans import alerts, keyed, logins, marketing, payments, readings, sensors, shop, visitors, weblog, words
 from ripplekit.streaming import jobs as streams
-from ripplekit.streaming import deliveries, joins, keyed_state, replay
+from ripplekit.streaming import deliveries, joins, keyed_state, replay, window_state
 
 JOBS = {
     # web shop: raw behaviour file
@@ -59,9 +59,9 @@ JOBS = {
     "consecutive_failures_stream": replay.consecutive_failures_stream,
     "order_timeout_stream": replay.order_timeout_stream, "rising_value_alert_stream": replay.rising_value_alert_stream,
     "reconcile_payments_stream": replay.reconcile_payments_stream, "control_gate_stream": replay.control_gate_stream,
-    "late_event_routing_stream": replay.late_event_routing_stream,
-    "early_window_counts_stream": replay.early_window_counts_stream,
-    "late_window_updates_stream": replay.late_window_updates_stream,
+    "late_event_routing_stream": window_state.late_event_routing_stream,
+    "early_window_counts_stream": window_state.early_window_counts_stream,
+    "late_window_updates_stream": window_state.late_window_updates_stream,
     "periodic_running_count_stream": replay.periodic_running_count_stream,
     "group_count_sql_stream": streams.group_count_sql_stream,
     "interval_join_stream": joins.interval_join_stream, "window_join_stream": joins.window_join_stream,

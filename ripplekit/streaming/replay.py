@@ -4,13 +4,13 @@ Rows of a key wait in state until the stream's event-time watermark (largest
 event time seen minus a delay) passes them; then they are handed, in
 (time, seq) order, to a small per-key state machine together with any
 deadlines it set. A row that comes too late for its machine (behind the
-watermark, or for window counts after its window has closed) is left out and
+watermark) is left out and
 reported on a ``late`` output. At the end of the available
 input, the remaining state is read back from the checkpoint and finished in
 batch, as if every pending timer fired.
 
 The watermarked timestamp is dropped before the stateful operator and time
-is passed as epoch milliseconds, so Spark hands late rows to the processor
+is passed as epoch microseconds, so Spark hands late rows to the processor
 instead of discarding them silently.
 """
 
@@ -33,19 +33,19 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 class Machine:
-    """A per-key state machine over released rows (dicts with ``ms``, ``seq`` and fields)."""
+    """A per-key state machine over released rows (dicts with ``us``, ``seq`` and fields)."""
 
     result_columns: list[str] = []
     tie_fields: list[str] = []   # ordering between time and seq at equal times
 
     def order(self, row: dict) -> tuple:
-        return (row["ms"],) + tuple(row[f] for f in self.tie_fields) + (row["seq"],)
+        return (row["us"],) + tuple(row[f] for f in self.tie_fields) + (row["seq"],)
 
     def start(self) -> dict:
         return {}
 
     def too_late(self, row: dict, watermark: int) -> bool:
-        return row["ms"] < watermark
+        return row["us"] < watermark
 
     def step(self, key: tuple, state: dict, row: dict) -> list[tuple]:
         raise NotImplementedError
@@ -82,11 +82,11 @@ class GatedReplay(StatefulProcessor):
 
     def _advance(self, key: tuple, doc: dict, watermark: int) -> list[tuple]:
         pending = sorted(doc["pending"], key=self.machine.order)
-        ready = [r for r in pending if r["ms"] < watermark]
-        doc["pending"] = [r for r in pending if r["ms"] >= watermark]
+        ready = [r for r in pending if r["us"] < watermark]
+        doc["pending"] = [r for r in pending if r["us"] >= watermark]
         out: list[tuple] = []
         for row in ready:
-            out += self.machine.due(key, doc["machine"], row["ms"])
+            out += self.machine.due(key, doc["machine"], row["us"])
             out += self.machine.step(key, doc["machine"], row)
         out += self.machine.due(key, doc["machine"], watermark)
         return out
@@ -98,22 +98,22 @@ class GatedReplay(StatefulProcessor):
         self.state.update((json.dumps(doc),))
         # Timers fire once the watermark reaches them; the earliest pending row and
         # the earliest deadline are enough, later ones are re-armed when these fire.
-        wake = [min(r["ms"] for r in doc["pending"]) + 1] if doc["pending"] else []
-        wake += [d + 1 for d in self.machine.deadlines(doc["machine"])]
-        for t in sorted(set(wake)):
-            if t > watermark:
+        wake = [min(r["us"] for r in doc["pending"])] if doc["pending"] else []
+        wake += self.machine.deadlines(doc["machine"])
+        for t in sorted({t // 1_000 + 1 for t in wake}):  # timers are in milliseconds
+            if 1_000 * t > watermark:
                 self.handle.registerTimer(t)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs()
+        watermark = 1_000 * timerValues.getCurrentWatermarkInMs()
         doc = self._load()
         # What the watermark has released came before the new rows.
         results = self._advance(key, doc, watermark) if watermark > 0 else []
         late = []
         for pdf in rows:
-            for rec in pdf[["ms", "seq"] + self.fields].to_dict("records"):
+            for rec in pdf[["us", "seq"] + self.fields].to_dict("records"):
                 rec = {k: (None if isinstance(v, float) and v != v else v) for k, v in rec.items()}
-                rec["ms"], rec["seq"] = int(rec["ms"]), int(rec["seq"])
+                rec["us"], rec["seq"] = int(rec["us"]), int(rec["seq"])
                 if watermark > 0 and self.machine.too_late(rec, watermark):
                     late.append(dict(rec, key=list(key)))
                 else:
@@ -124,7 +124,7 @@ class GatedReplay(StatefulProcessor):
         yield from self._frame(results, late)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs()
+        watermark = 1_000 * timerValues.getCurrentWatermarkInMs()
         doc = self._load()
         results = self._advance(key, doc, watermark)
         self._save(doc, watermark)
@@ -147,7 +147,7 @@ def finish_state(spark: SparkSession, checkpoint: str, machine: Machine, key_nam
                 key = tuple(rec[k] for k in key_names)
                 doc = json.loads(rec["doc"])
                 for row in sorted(doc["pending"], key=machine.order):
-                    out += machine.due(key, doc["machine"], row["ms"])
+                    out += machine.due(key, doc["machine"], row["us"])
                     out += machine.step(key, doc["machine"], row)
                 out += machine.due(key, doc["machine"], None)
             yield pd.DataFrame(out, columns=machine.result_columns)
@@ -169,8 +169,8 @@ def run_gated(spark: SparkSession, job: str, stream: DataFrame, keys: list[str],
     # not see shipped files, so its classes travel by value.
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    gated = (stream.withWatermark("ts", delay).withColumn("ms", F.unix_millis("ts")).drop("ts")
-             .select(*keys, "ms", "seq", *fields))
+    gated = (stream.withWatermark("ts", delay).withColumn("us", F.unix_micros("ts")).drop("ts")
+             .select(*keys, "us", "seq", *fields))
     out_schema = f"kind string, {result_schema}, late_row string"
     replayed = gated.groupBy(*keys).transformWithStateInPandas(
         statefulProcessor=GatedReplay(machine, fields), outputStructType=out_schema,
@@ -206,10 +206,10 @@ def run_gated(spark: SparkSession, job: str, stream: DataFrame, keys: list[str],
 class FailureBursts(Machine):
     """Three adjacent events fail / *fail / fail within a span."""
 
-    result_columns = ["user_id", "first_ms", "last_ms", "ip1", "ip2", "ip3"]
+    result_columns = ["user_id", "first_us", "last_us", "ip1", "ip2", "ip3"]
 
     def __init__(self, within_ms: int = 10_000):
-        self.within_ms = within_ms
+        self.within_us = within_ms * 1_000
 
     def start(self):
         return {"last": []}
@@ -220,19 +220,19 @@ class FailureBursts(Machine):
         if len(prev) == 2:
             e1, e2 = prev
             if (e1["event_type"] == "fail" and (e2["event_type"] or "").endswith("fail") and e2["event_type"] is not None
-                    and row["event_type"] == "fail" and row["ms"] - e1["ms"] < self.within_ms):
-                out.append((key[0], e1["ms"], row["ms"], e1["ip"], e2["ip"], row["ip"]))
-        state["last"] = (prev + [{"event_type": row["event_type"], "ip": row["ip"], "ms": row["ms"]}])[-2:]
+                    and row["event_type"] == "fail" and row["us"] - e1["us"] < self.within_us):
+                out.append((key[0], e1["us"], row["us"], e1["ip"], e2["ip"], row["ip"]))
+        state["last"] = (prev + [{"event_type": row["event_type"], "ip": row["ip"], "us": row["us"]}])[-2:]
         return out
 
 
 class OrderTimeouts(Machine):
     """A create followed by pay within the limit is paid; no next event within it is a timeout."""
 
-    result_columns = ["order_id", "status", "create_ms", "pay_ms", "emitted_ms"]
+    result_columns = ["order_id", "status", "create_us", "pay_us", "emitted_us"]
 
     def __init__(self, within_ms: int = 5_000):
-        self.within_ms = within_ms
+        self.within_us = within_ms * 1_000
 
     def start(self):
         return {"create": None}
@@ -241,34 +241,34 @@ class OrderTimeouts(Machine):
         out = []
         c = state["create"]
         if c is not None:
-            if row["ms"] < c + self.within_ms:
+            if row["us"] < c + self.within_us:
                 if row["event_type"] == "pay":
-                    out.append((key[0], "paid", c, row["ms"], row["ms"]))
+                    out.append((key[0], "paid", c, row["us"], row["us"]))
             else:
-                out.append((key[0], "timeout", c, None, c + self.within_ms))
+                out.append((key[0], "timeout", c, None, c + self.within_us))
             state["create"] = None
         if row["event_type"] == "create":
-            state["create"] = row["ms"]
+            state["create"] = row["us"]
         return out
 
     def due(self, key, state, watermark):
         c = state["create"]
-        if c is not None and (watermark is None or watermark >= c + self.within_ms):
+        if c is not None and (watermark is None or watermark >= c + self.within_us):
             state["create"] = None
-            return [(key[0], "timeout", c, None, c + self.within_ms)]
+            return [(key[0], "timeout", c, None, c + self.within_us)]
         return []
 
     def deadlines(self, state):
-        return [state["create"] + self.within_ms - 1] if state["create"] is not None else []
+        return [state["create"] + self.within_us - 1] if state["create"] is not None else []
 
 
 class RisingAlerts(Machine):
     """A rise sets a timer unless one is pending; a fall cancels it; a timer alerts."""
 
-    result_columns = ["sensor_id", "alert_ms", "temperature"]
+    result_columns = ["sensor_id", "alert_us", "temperature"]
 
     def __init__(self, wait_ms: int = 1_000):
-        self.wait_ms = wait_ms
+        self.wait_us = wait_ms * 1_000
 
     def start(self):
         return {"last": None, "timer": None}
@@ -281,7 +281,7 @@ class RisingAlerts(Machine):
         if last is None or t < last:
             state["timer"] = None
         elif t > last and state["timer"] is None:
-            state["timer"] = row["ms"] + self.wait_ms
+            state["timer"] = row["us"] + self.wait_us
         state["last"] = t
         return []
 
@@ -301,10 +301,10 @@ def consecutive_failures_stream(spark: SparkSession, data_dir: str, delay: str =
     """Failed-login bursts as a continuous pattern job; late rows go to their own output."""
     stream = table_stream(spark, data_dir, "login_events")
     final, _ = run_gated(spark, "consecutive_failures", stream, ["user_id"], ["event_type", "ip"],
-                         FailureBursts(), "user_id string, first_ms bigint, last_ms bigint, ip1 string, "
+                         FailureBursts(), "user_id string, first_us bigint, last_us bigint, ip1 string, "
                                           "ip2 string, ip3 string", delay, checkpoint, output)
-    return final.select("user_id", F.timestamp_millis("first_ms").alias("first_ts"),
-                        F.timestamp_millis("last_ms").alias("last_ts"), "ip1", "ip2", "ip3")
+    return final.select("user_id", F.timestamp_micros("first_us").alias("first_ts"),
+                        F.timestamp_micros("last_us").alias("last_ts"), "ip1", "ip2", "ip3")
 
 
 def order_timeout_stream(spark: SparkSession, data_dir: str, delay: str = "1 hour",
@@ -312,11 +312,11 @@ def order_timeout_stream(spark: SparkSession, data_dir: str, delay: str = "1 hou
     """Order payment timeouts as a continuous pattern job; paid orders, timeouts and late rows have outputs of their own."""
     stream = table_stream(spark, data_dir, "order_events")
     final, _ = run_gated(spark, "order_timeout", stream, ["order_id"], ["event_type"], OrderTimeouts(),
-                         "order_id string, status string, create_ms bigint, pay_ms bigint, emitted_ms bigint",
+                         "order_id string, status string, create_us bigint, pay_us bigint, emitted_us bigint",
                          delay, checkpoint, output, statuses=("paid", "timeout"))
-    return final.select("order_id", "status", F.timestamp_millis("create_ms").alias("create_ts"),
-                        F.timestamp_millis("pay_ms").alias("pay_ts"),
-                        F.timestamp_millis("emitted_ms").alias("emitted_at"))
+    return final.select("order_id", "status", F.timestamp_micros("create_us").alias("create_ts"),
+                        F.timestamp_micros("pay_us").alias("pay_ts"),
+                        F.timestamp_micros("emitted_us").alias("emitted_at"))
 
 
 def rising_value_alert_stream(spark: SparkSession, data_dir: str, delay: str = "1 hour",
@@ -324,19 +324,19 @@ def rising_value_alert_stream(spark: SparkSession, data_dir: str, delay: str = "
     """Rising-temperature alerts with per-sensor state and timers; late readings reported apart."""
     stream = table_stream(spark, data_dir, "sensor_readings").where(F.col("temperature").isNotNull())
     final, _ = run_gated(spark, "rising_value_alert", stream, ["sensor_id"], ["temperature"], RisingAlerts(),
-                         "sensor_id string, alert_ms bigint, temperature double", delay, checkpoint, output)
-    return final.select("sensor_id", F.timestamp_millis("alert_ms").alias("alert_ts"), "temperature")
+                         "sensor_id string, alert_us bigint, temperature double", delay, checkpoint, output)
+    return final.select("sensor_id", F.timestamp_micros("alert_us").alias("alert_ts"), "temperature")
 
 
 class Reconciliation(Machine):
     """One pending slot per side; an arriving row matches the other side or waits;
     timers (never cancelled) flush whatever is pending."""
 
-    result_columns = ["status", "order_id", "order_ms", "pay_ms", "provider", "emitted_ms"]
+    result_columns = ["status", "order_id", "order_us", "pay_us", "provider", "emitted_us"]
     tie_fields = ["side"]
 
     def __init__(self, wait_ms: int = 5_000):
-        self.wait_ms = wait_ms
+        self.wait_us = wait_ms * 1_000
 
     def start(self):
         return {"slots": [None, None], "timers": []}
@@ -357,10 +357,10 @@ class Reconciliation(Machine):
         if other is not None:
             state["slots"][1 - side] = None
             if side == 0:
-                return [("matched", key[0], row["ms"], other[0], other[1], row["ms"])]
-            return [("matched", key[0], other[0], row["ms"], row["provider"], row["ms"])]
-        state["slots"][side] = [row["ms"], row["provider"]]
-        state["timers"].append(row["ms"] + self.wait_ms)
+                return [("matched", key[0], row["us"], other[0], other[1], row["us"])]
+            return [("matched", key[0], other[0], row["us"], row["provider"], row["us"])]
+        state["slots"][side] = [row["us"], row["provider"]]
+        state["timers"].append(row["us"] + self.wait_us)
         return []
 
     def due(self, key, state, watermark):
@@ -376,7 +376,7 @@ class Reconciliation(Machine):
 class GateControl(Machine):
     """Opens from commands, closes from their timers; readings pass while open."""
 
-    result_columns = ["sensor_id", "ts_ms", "temperature", "seq", "arrived_ms"]
+    result_columns = ["sensor_id", "ts_us", "temperature", "seq", "arrived_us"]
     tie_fields = ["rank"]
 
     def start(self):
@@ -385,10 +385,10 @@ class GateControl(Machine):
     def step(self, key, state, row):
         if row["rank"] == 0:
             state["open"] = True
-            state["closes"] = sorted(state["closes"] + [row["ms"] + int(row["duration_ms"])])
+            state["closes"] = sorted(state["closes"] + [row["us"] + max(int(row["duration_ms"]), 0) * 1_000])
             return []
         if state["open"]:
-            return [(key[0], row["ts_ms"], row["temperature"], row["seq"], row["ms"])]
+            return [(key[0], row["ts_us"], row["temperature"], row["seq"], row["us"])]
         return []
 
     def due(self, key, state, watermark):
@@ -410,12 +410,12 @@ def reconcile_payments_stream(spark: SparkSession, data_dir: str, wait_ms: int =
     pays = table_stream(spark, data_dir, "pay_events").select(
         "order_id", "ts", "seq", F.lit(1).alias("side"), F.col("event_type").alias("provider"))
     final, _ = run_gated(spark, "reconcile_payments", orders.unionByName(pays), ["order_id"], ["side", "provider"],
-                         Reconciliation(wait_ms), "status string, order_id string, order_ms bigint, pay_ms bigint, "
-                                                  "provider string, emitted_ms bigint", delay, checkpoint, output,
+                         Reconciliation(wait_ms), "status string, order_id string, order_us bigint, pay_us bigint, "
+                                                  "provider string, emitted_us bigint", delay, checkpoint, output,
                          statuses=("matched", "order_only", "pay_only"))
-    return final.select("status", "order_id", F.timestamp_millis("order_ms").alias("order_ts"),
-                        F.timestamp_millis("pay_ms").alias("pay_ts"), "provider",
-                        F.timestamp_millis("emitted_ms").alias("emitted_at"))
+    return final.select("status", "order_id", F.timestamp_micros("order_us").alias("order_ts"),
+                        F.timestamp_micros("pay_us").alias("pay_ts"), "provider",
+                        F.timestamp_micros("emitted_us").alias("emitted_at"))
 
 
 def control_gate_stream(spark: SparkSession, data_dir: str, delay: str = "1 hour",
@@ -423,174 +423,25 @@ def control_gate_stream(spark: SparkSession, data_dir: str, delay: str = "1 hour
     """Gate control over readings (arrival time) and commands (their time) per sensor."""
     readings = table_stream(spark, data_dir, "sensor_readings").select(
         "sensor_id", F.col("arrived_at").alias("ts"), "seq", F.lit(1).alias("rank"),
-        F.lit(None).cast("bigint").alias("duration_ms"), "temperature", F.unix_millis("ts").alias("ts_ms"))
+        F.lit(None).cast("bigint").alias("duration_ms"), "temperature", F.unix_micros("ts").alias("ts_us"))
     controls = table_stream(spark, data_dir, "gate_controls").where(F.col("duration_ms").isNotNull()).select(
         "sensor_id", "ts", "seq", F.lit(0).alias("rank"), "duration_ms", F.lit(None).cast("double").alias("temperature"),
-        F.lit(None).cast("bigint").alias("ts_ms"))
+        F.lit(None).cast("bigint").alias("ts_us"))
     final, _ = run_gated(spark, "control_gate", readings.unionByName(controls), ["sensor_id"],
-                         ["rank", "duration_ms", "temperature", "ts_ms"], GateControl(),
-                         "sensor_id string, ts_ms bigint, temperature double, seq bigint, arrived_ms bigint",
+                         ["rank", "duration_ms", "temperature", "ts_us"], GateControl(),
+                         "sensor_id string, ts_us bigint, temperature double, seq bigint, arrived_us bigint",
                          delay, checkpoint, output)
-    return final.select("sensor_id", F.timestamp_millis("ts_ms").alias("ts"), "temperature", "seq",
-                        F.timestamp_millis("arrived_ms").alias("arrived_at"))
-
-
-class TumblingWindows(Machine):
-    """State per window; a row counts until ``lateness_ms`` after its window's end."""
-
-    def __init__(self, size_ms: int, lateness_ms: int = 0):
-        self.size_ms, self.lateness_ms = size_ms, lateness_ms
-
-    def start(self):
-        return {"windows": {}}
-
-    def window_start(self, row: dict) -> int:
-        return row["ms"] - row["ms"] % self.size_ms
-
-    def too_late(self, row, watermark):
-        return self.window_start(row) + self.size_ms + self.lateness_ms <= watermark
-
-
-class WindowCounts(TumblingWindows):
-    """Counts per tumbling window, emitted once the watermark has passed the window end."""
-
-    result_columns = ["key", "start_ms", "end_ms", "row_count"]
-
-    def step(self, key, state, row):
-        start = self.window_start(row)
-        state["windows"][str(start)] = state["windows"].get(str(start), 0) + 1
-        return []
-
-    def due(self, key, state, watermark):
-        out = []
-        for start in sorted(state["windows"], key=int):
-            end = int(start) + self.size_ms
-            if watermark is None or end <= watermark:
-                out.append((key[0], int(start), end, state["windows"].pop(start)))
-        return out
-
-    def deadlines(self, state):
-        return [min(int(s) for s in state["windows"]) + self.size_ms - 1] if state["windows"] else []
-
-
-class CorrectedCounts(TumblingWindows):
-    """A window's count when the watermark passes its end, then a corrected one for each late row."""
-
-    result_columns = ["key", "start_ms", "end_ms", "row_count", "is_update"]
-
-    def step(self, key, state, row):
-        start = self.window_start(row)
-        window = state["windows"].setdefault(str(start), {"count": 0, "reported": False})
-        window["count"] += 1
-        return [(key[0], start, start + self.size_ms, window["count"], True)] if window["reported"] else []
-
-    def due(self, key, state, watermark):
-        out = []
-        for start in sorted(state["windows"], key=int):
-            window, end = state["windows"][start], int(start) + self.size_ms
-            if not window["reported"] and (watermark is None or end <= watermark):
-                window["reported"] = True
-                out.append((key[0], int(start), end, window["count"], False))
-            if watermark is None or end + self.lateness_ms <= watermark:
-                del state["windows"][start]
-        return out
-
-    def deadlines(self, state):
-        ends = [int(s) + self.size_ms + self.lateness_ms * w["reported"] for s, w in state["windows"].items()]
-        return [min(ends) - 1] if ends else []
-
-
-class EarlyFirings(TumblingWindows):
-    """Running count of each open window at every whole step, then its final count."""
-
-    result_columns = ["key", "start_ms", "end_ms", "emit_ms", "row_count", "is_final"]
-
-    def __init__(self, size_ms: int, step_ms: int = 1_000):
-        super().__init__(size_ms)
-        self.step_ms = step_ms
-
-    def step(self, key, state, row):
-        """A row joins the count at the next whole step; after that step, at the next report."""
-        step = (row["ms"] // self.step_ms + 1) * self.step_ms
-        w = state["windows"].setdefault(str(self.window_start(row)), {"next": step, "count": 0, "joining": {}})
-        joins = str(max(step, w["next"]))
-        w["joining"][joins] = w["joining"].get(joins, 0) + 1
-        return []
-
-    def due(self, key, state, watermark):
-        out = []
-        for start in sorted(state["windows"], key=int):
-            w, end = state["windows"][start], int(start) + self.size_ms
-            while w["next"] <= end and (watermark is None or w["next"] <= watermark):
-                w["count"] += w["joining"].pop(str(w["next"]), 0)
-                out.append((key[0], int(start), end, w["next"], w["count"], w["next"] == end))
-                w["next"] += self.step_ms
-            if w["next"] > end:
-                del state["windows"][start]
-        return out
-
-    def deadlines(self, state):
-        return [min(w["next"] for w in state["windows"].values()) - 1] if state["windows"] else []
-
-
-def _keyed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ripplekit.sources.lines import parse_keyed_lines
-    return parse_keyed_lines(table_stream(spark, data_dir, "keyed_lines")).rows
-
-
-def late_event_routing_stream(spark: SparkSession, data_dir: str, size_ms: int = 10_000, delay: str = "0 seconds",
-                              checkpoint: str | None = None, output: str | None = None) -> DataFrame:
-    """Window counts per key emitted when the watermark passes the window end, and
-    rows that arrive after their window has closed routed to a late output."""
-    final, late = run_gated(spark, "late_event_routing", _keyed_stream(spark, data_dir), ["key"], [],
-                            WindowCounts(size_ms), "key string, start_ms bigint, end_ms bigint, row_count bigint",
-                            delay, checkpoint, output)
-    counts = final.select(F.lit("count").alias("kind"), "key", F.timestamp_millis("start_ms").alias("window_start"),
-                          F.timestamp_millis("end_ms").alias("window_end"), "row_count",
-                          F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp").alias("ts"))
-    row = F.from_json("late_row", "key array<string>, ms bigint, seq bigint")
-    late_rows = late.select(row.alias("r")).select(
-        F.lit("late").alias("kind"), F.col("r.key")[0].alias("key"),
-        F.timestamp_millis(F.col("r.ms") - F.pmod(F.col("r.ms"), F.lit(size_ms))).alias("window_start"),
-        F.timestamp_millis(F.col("r.ms") - F.pmod(F.col("r.ms"), F.lit(size_ms)) + size_ms).alias("window_end"),
-        F.lit(None).cast("bigint").alias("row_count"), F.col("r.seq").alias("seq"),
-        F.timestamp_millis("r.ms").alias("ts"))
-    return counts.unionByName(late_rows)
-
-
-def early_window_counts_stream(spark: SparkSession, data_dir: str, size_ms: int = 10_000, step_ms: int = 1_000,
-                               delay: str = "0 seconds", checkpoint: str | None = None,
-                               output: str | None = None) -> DataFrame:
-    """Running counts of open windows at every whole step as the watermark passes it, then the final count."""
-    final, _ = run_gated(spark, "early_window_counts", _keyed_stream(spark, data_dir), ["key"], [],
-                         EarlyFirings(size_ms, step_ms), "key string, start_ms bigint, end_ms bigint, emit_ms bigint, "
-                                                         "row_count bigint, is_final boolean",
-                         delay, checkpoint, output)
-    return final.select("key", F.timestamp_millis("start_ms").alias("window_start"),
-                        F.timestamp_millis("end_ms").alias("window_end"),
-                        F.timestamp_millis("emit_ms").alias("emit_at"), "row_count", "is_final")
-
-
-def late_window_updates_stream(spark: SparkSession, data_dir: str, size_ms: int = 5_000, delay: str = "5 seconds",
-                               lateness_ms: int = 5_000, checkpoint: str | None = None,
-                               output: str | None = None) -> DataFrame:
-    """A count when the watermark passes a window's end, then a corrected one
-    (``is_update``) for each row that comes up to ``lateness_ms`` later."""
-    final, _ = run_gated(spark, "late_window_updates", _keyed_stream(spark, data_dir), ["key"], [],
-                         CorrectedCounts(size_ms, lateness_ms),
-                         "key string, start_ms bigint, end_ms bigint, row_count bigint, is_update boolean",
-                         delay, checkpoint, output)
-    return final.select("key", F.timestamp_millis("start_ms").alias("window_start"),
-                        F.timestamp_millis("end_ms").alias("window_end"), "row_count", "is_update")
+    return final.select("sensor_id", F.timestamp_micros("ts_us").alias("ts"), "temperature", "seq",
+                        F.timestamp_micros("arrived_us").alias("arrived_at"))
 
 
 class PeriodicCounts(Machine):
     """All-time reading count reported ``delay`` after the first unreported reading."""
 
-    result_columns = ["sensor_id", "report_ms", "reading_count"]
+    result_columns = ["sensor_id", "report_us", "reading_count"]
 
     def __init__(self, delay_ms: int = 10_000):
-        self.delay_ms = delay_ms
+        self.delay_us = delay_ms * 1_000
 
     def start(self):
         return {"count": 0, "timer": None}
@@ -598,7 +449,7 @@ class PeriodicCounts(Machine):
     def step(self, key, state, row):
         state["count"] += 1
         if state["timer"] is None:
-            state["timer"] = row["ms"] + self.delay_ms
+            state["timer"] = row["us"] + self.delay_us
         return []
 
     def due(self, key, state, watermark):
@@ -625,6 +476,6 @@ def periodic_running_count_stream(spark: SparkSession, data_dir: str, delay_ms:
     readings = table_stream(spark, data_dir, "sensor_readings").select(
         "sensor_id", F.col("arrived_at").alias("ts"), "seq")
     final, _ = run_gated(spark, "periodic_running_count", readings, ["sensor_id"], [], PeriodicCounts(delay_ms),
-                         "sensor_id string, report_ms bigint, reading_count bigint", watermark_delay, checkpoint,
+                         "sensor_id string, report_us bigint, reading_count bigint", watermark_delay, checkpoint,
                          output, trigger, timeout_s)
-    return final.select("sensor_id", F.timestamp_millis("report_ms").alias("report_at"), "reading_count")
+    return final.select("sensor_id", F.timestamp_micros("report_us").alias("report_at"), "reading_count")

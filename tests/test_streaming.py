@@ -1,5 +1,6 @@
 """Continuous jobs: final results against batch bounds, and restarts from a checkpoint."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -8,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ripplekit.plans import sensors, shop, words
+from ripplekit.plans import alerts, logins, marketing, payments, sensors, shop, words
 from ripplekit.sources.lines import parse_behaviour_lines
 from ripplekit.sources.tables import read_table
-from ripplekit.streaming import jobs
+from ripplekit.streaming import jobs, replay
 from ripplekit.streaming.runtime import new_run, run_until_caught_up, table_stream
 from tests.oracle import compare
+from tests.tables import at, write_tables
 
 
 def _rows(df):
@@ -79,8 +81,6 @@ def test_gated_replay_leaves_out_late_rows(spark, data_root, tmp_path):
 
     import pyarrow.compute as pc
 
-    from ripplekit.plans import payments
-    from ripplekit.streaming import replay
     from ripplekit.streaming.runtime import table_stream
 
     src = os.path.join(data_root, "sf0.01")
@@ -91,7 +91,7 @@ def test_gated_replay_leaves_out_late_rows(spark, data_root, tmp_path):
     os.utime(first, (1_700_000_001.5, 1_700_000_001.5))
     final, late = replay.run_gated(
         spark, "order_timeout", table_stream(spark, streamed, "order_events"), ["order_id"], ["event_type"],
-        replay.OrderTimeouts(), "order_id string, status string, create_ms bigint, pay_ms bigint, emitted_ms bigint",
+        replay.OrderTimeouts(), "order_id string, status string, create_us bigint, pay_us bigint, emitted_us bigint",
         "2 seconds", None, str(tmp_path / "out"))
     late_seqs = {json.loads(r.late_row)["seq"] for r in late.collect()}
     assert late_seqs, "the short delay should leave some rows out"
@@ -100,9 +100,9 @@ def test_gated_replay_leaves_out_late_rows(spark, data_root, tmp_path):
     batch_dir = str(tmp_path / "batch")
     os.makedirs(batch_dir)
     pq.write_table(kept, os.path.join(batch_dir, "order_events.parquet"))
-    got = final.select("order_id", "status", F.col("create_ms"), F.col("pay_ms"), F.col("emitted_ms"))
+    got = final.select("order_id", "status", F.col("create_us"), F.col("pay_us"), F.col("emitted_us"))
     expected = payments.order_timeout(spark, batch_dir).select(
-        "order_id", "status", F.unix_millis("create_ts"), F.unix_millis("pay_ts"), F.unix_millis("emitted_at"))
+        "order_id", "status", F.unix_micros("create_ts"), F.unix_micros("pay_ts"), F.unix_micros("emitted_at"))
     compare(_rows(got), _rows(expected))
 
 
@@ -113,19 +113,19 @@ def pa_array(values):
 
 def test_early_window_counts_stream_equals_batch(spark, data_root, tmp_path):
     from ripplekit.plans import keyed
-    from ripplekit.streaming import replay
+    from ripplekit.streaming import window_state
     src = os.path.join(data_root, "sf0.001")
     _split_table(src, "keyed_lines", 3, str(tmp_path), 3)
-    compare(_rows(replay.early_window_counts_stream(spark, str(tmp_path))),
+    compare(_rows(window_state.early_window_counts_stream(spark, str(tmp_path))),
             _rows(keyed.early_window_counts(spark, src)))
 
 
 def test_late_event_routing_stream_keeps_every_row(spark, data_root, tmp_path):
     from ripplekit.plans import keyed
-    from ripplekit.streaming import replay
+    from ripplekit.streaming import window_state
     src = os.path.join(data_root, "sf0.001")
     _split_table(src, "keyed_lines", 4, str(tmp_path), 4)
-    routed = replay.late_event_routing_stream(spark, str(tmp_path))
+    routed = window_state.late_event_routing_stream(spark, str(tmp_path))
     counted = routed.where("kind = 'count'").agg(F.sum("row_count")).first()[0]
     late = routed.where("kind = 'late'").count()
     assert counted + late == keyed.ingest_keyed_lines(spark, src).count()
@@ -133,7 +133,6 @@ def test_late_event_routing_stream_keeps_every_row(spark, data_root, tmp_path):
 
 def test_periodic_running_count_stream_resumes(spark, data_root, tmp_path):
     from ripplekit.plans import alerts
-    from ripplekit.streaming import replay
     src = os.path.join(data_root, "sf0.001")
     part = str(tmp_path / "in")
     out = str(tmp_path / "out")
@@ -197,13 +196,50 @@ def _late_lines(folder):
 
 
 def test_late_rows_of_open_windows_count(spark, tmp_path):
-    from ripplekit.streaming import replay
+    from ripplekit.streaming import window_state
     _late_lines(str(tmp_path))
-    routed = replay.late_event_routing_stream(spark, str(tmp_path)).where("key = 'a'").collect()
+    routed = window_state.late_event_routing_stream(spark, str(tmp_path)).where("key = 'a'").collect()
     assert sorted((r.kind, r.row_count, r.seq) for r in routed) == [("count", 4, None), ("late", None, 5)]
-    early = replay.early_window_counts_stream(spark, str(tmp_path)).where("key = 'a' AND is_final").collect()
+    early = window_state.early_window_counts_stream(spark, str(tmp_path)).where("key = 'a' AND is_final").collect()
     assert [r.row_count for r in early] == [4]
     # With 30 s of allowed lateness the last row still corrects the window's count.
-    updates = replay.late_window_updates_stream(spark, str(tmp_path), size_ms=10_000, delay="0 seconds",
+    updates = window_state.late_window_updates_stream(spark, str(tmp_path), size_ms=10_000, delay="0 seconds",
                                                 lateness_ms=30_000).where("key = 'a'").collect()
     assert sorted((r.row_count, r.is_update) for r in updates) == [(4, False), (5, True)]
+
+
+GATED = {"consecutive_failures": logins, "order_timeout": payments, "rising_value_alert": alerts,
+         "reconcile_payments": payments, "control_gate": alerts, "periodic_running_count": alerts}
+
+
+@pytest.mark.parametrize("name", GATED)
+def test_gated_streams_equal_their_batch_jobs(spark, data_root, name):
+    """One file holds the whole table, so no row is late."""
+    folder = os.path.join(data_root, "sf0.01" if name in ("control_gate", "periodic_running_count") else "sf0.001")
+    expected = _rows(getattr(GATED[name], name)(spark, folder))
+    assert expected
+    compare(_rows(getattr(replay, f"{name}_stream")(spark, folder)), expected)
+
+
+def test_gate_with_a_negative_duration_and_fine_times(spark):
+    """Made-up commands and readings, some a few microseconds apart."""
+    us = dt.timedelta(microseconds=1)
+    folder = write_tables(
+        gate_controls=[("s", at(0), -5, 1), ("s", at(100), 10, 2)],
+        sensor_readings=[("s", at(1), 1.0, 3, at(0)), ("s", at(1), 2.0, 4, at(0) + us), ("s", at(1) + us, 3.0, 5, at(110)),
+                         ("s", at(1), 4.0, 6, at(110) + us)])
+    found = _rows(replay.control_gate_stream(spark, folder))
+    compare(found, _rows(alerts.control_gate(spark, folder)))
+    assert {row[3] for row in found} == {3, 5}
+
+
+def test_unbroken_streams_equal_their_batch_jobs(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    compare(_rows(jobs.channel_counts_stream(spark, folder)), _rows(marketing.channel_counts(spark, folder)))
+    views = parse_behaviour_lines(read_table(spark, folder, "behaviour_lines")).rows.where("behaviour = 'pv'")
+    exact = {r[0]: r[1] for r in views.groupBy(F.window("ts", "1 hour").start).agg(F.count_distinct("user_id")).collect()}
+    assert {r.window_start: r.visitors for r in jobs.unique_visitors_stream(spark, folder).collect()} == exact
+    estimated = jobs.unique_visitors_approx_stream(spark, folder).collect()
+    assert len(estimated) == len(exact) and all(abs(r.visitors_estimate - exact[r.window_start]) <= 0.05 * exact[r.window_start] for r in estimated)
+    averages = jobs.live_sensor_averages(spark, folder)
+    assert averages.agg(F.sum("reading_count")).first()[0] == sensors.readings(spark, folder).count()
