@@ -25,7 +25,7 @@ def scan_groups(df: DataFrame, keys: list[str], order: list[str],
     """Run ``fn(key, rows)`` on every group of ``keys``, rows sorted by ``order``.
 
     ``fn`` returns output tuples matching ``columns`` / ``schema``. A group
-    that spans Arrow batches is carried over to the next batch, so only one
+    that spans Arrow batches is held until its last one, so only one
     incomplete group is held at a time. ``batch_fn`` instead receives many
     complete groups at once (sorted) and returns their output frame, for
     logic vectorised across groups.
@@ -40,23 +40,29 @@ def scan_groups(df: DataFrame, keys: list[str], order: list[str],
             out.extend(fn(key if isinstance(key, tuple) else (key,), g))
         return pd.DataFrame(out, columns=columns)
 
+    def of_group(rows: pd.DataFrame, one: pd.Series) -> pd.Series:
+        """Which rows belong to the group of ``one``; null keys are one group."""
+        own = pd.Series(True, index=rows.index)
+        for k in keys:
+            own &= rows[k].isna() if pd.isna(one[k]) else (rows[k] == one[k]).fillna(False).astype(bool)
+        return own
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
+        held: list[pd.DataFrame] = []  # pieces of the last group, joined once it is whole
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
             last = pdf.iloc[-1]
-            tail = pd.Series(True, index=pdf.index)
-            for k in keys:
-                tail &= pdf[k] == last[k]
-            carry = pdf[tail]
-            done = pdf[~tail]
-            if len(done):
-                yield apply(done)
-        if carry is not None and len(carry):
-            yield apply(carry)
+            if held and of_group(pdf, held[0].iloc[0]).all():
+                held.append(pdf)
+                continue
+            rows = pd.concat([*held, pdf], ignore_index=True) if held else pdf
+            tail = of_group(rows, last)
+            held = [rows[tail]]
+            if not tail.all():
+                yield apply(rows[~tail])
+        if held:
+            yield apply(pd.concat(held, ignore_index=True))
 
     arranged = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     return arranged.mapInPandas(run, schema)

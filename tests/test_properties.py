@@ -41,3 +41,17 @@ def test_split_length_and_hash_match_models(spark, values):
         assert [row.s0, row.s1, row.s2] == [java_split(v, " "), java_split(v, "_"), java_split(v, "#")]
         assert row.n == len(v.encode("utf-16-be")) // 2
         assert row.h == java_hash(v, 10)
+
+
+def test_groups_that_span_batches_come_once(spark):
+    from ripplekit.operators.state import scan_groups
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows = [(k, i) for k, n in ((None, 7), ("a", 5), ("b", 1), ("c", 4)) for i in range(n)]
+    spark.conf.set(setting, "2")
+    try:
+        df = spark.createDataFrame(rows, "k string, n bigint").coalesce(1)
+        found = scan_groups(df, ["k"], ["n"], lambda key, g: [(g["k"].iloc[0], len(g), list(g["n"]) == sorted(g["n"]))],
+                            "k string, size bigint, sorted boolean", ["k", "size", "sorted"]).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert {tuple(r) for r in found} == {(None, 7, True), ("a", 5, True), ("b", 1, True), ("c", 4, True)} and len(found) == 4
