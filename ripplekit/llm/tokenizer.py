@@ -14,7 +14,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 400_000
+# A full memory takes about 250 MB of a Python worker; with much less, rare words are encoded again and again.
+WORDS_KEPT = 700_000
 LONGEST_KEPT = 64
 beyond_latin = re.compile("[^\\x00-\\xff]").search
 
