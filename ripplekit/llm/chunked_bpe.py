@@ -24,9 +24,8 @@ LEAST_CHUNK = 64
 # What a Python worker remembers, about 60 MB. Pieces take longest to encode, so most room is theirs.
 WORDS_KEPT = 80_000
 PIECES_KEPT = 150_000
-CHUNKS_KEPT = 60_000
-CHUNK_ROOM = 8 << 20
-LONGEST_CHUNK_KEPT = 8_192
+CHUNKS_KEPT = 14_000
+LONGEST_CHUNK_KEPT = 2_048
 GEAR = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
@@ -51,7 +50,7 @@ class ChunkEncoder:
 
     def __init__(self, words: WordEncoder):
         self.words = words
-        self.chunks = Memo(self._chunk, CHUNKS_KEPT, LONGEST_CHUNK_KEPT, CHUNK_ROOM)
+        self.chunks = Memo(self._chunk, CHUNKS_KEPT, LONGEST_CHUNK_KEPT)
 
     def _chunk(self, chunk: bytes) -> tuple[bytes, bytes, bytes | None]:
         """The fragment before the first white space, ids of the whole words, the fragment after the last."""

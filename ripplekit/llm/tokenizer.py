@@ -35,21 +35,17 @@ def byte_letters() -> str:
 
 
 class Memo(dict):
-    """A dictionary that computes missing entries and forgets all when full: at
-    ``size`` entries, or when the keys hold ``room`` bytes."""
+    """A dictionary that computes missing entries and forgets all when full."""
 
-    def __init__(self, compute, size: int, longest: int = 1 << 30, room: int = 1 << 40):
+    def __init__(self, compute, size: int, longest: int = 1 << 30):
         super().__init__()
-        self.compute, self.size, self.longest, self.room = compute, size, longest, room
-        self.held = 0
+        self.compute, self.size, self.longest = compute, size, longest
 
     def __missing__(self, key):
         value = self.compute(key)
         if len(key) <= self.longest:
-            if len(self) >= self.size or self.held >= self.room:
+            if len(self) >= self.size:
                 self.clear()
-                self.held = 0
-            self.held += len(key)
             self[key] = value
         return value
 
@@ -75,14 +71,15 @@ class WordEncoder:
         self.letters = byte_letters()
         self.plain_decoder = parts["decoder"] is None
         self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.packed = [i.to_bytes(4, "little") for i in range(len(self.tokens))]
+        self.tokenize = self.tokenizer.model.tokenize
         self.pieces = Memo(self._piece, pieces_kept, LONGEST_KEPT)
         self.ids = Memo(self._word, words_kept, LONGEST_KEPT)
 
     def _piece(self, piece: str) -> bytes:
         if not (piece.isascii() and piece.isprintable()):
             piece = charmap_decode(piece.encode(), "strict", self.letters)[0]
-        ids = [t.id for t in self.tokenizer.model.tokenize(piece)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join([self.packed[t.id] for t in self.tokenize(piece)])
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
