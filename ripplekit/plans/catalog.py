@@ -9,7 +9,7 @@ from ripplekit.streaming import deliveries, joins, keyed_state, replay, window_s
 JOBS = {
     # web shop: raw behaviour file
     "ingest_behaviour": shop.ingest_behaviour, "csv_table": shop.csv_table, "hot_items": shop.hot_items,
-    "hot_categories": shop.hot_categories,
+    "hot_categories": shop.hot_categories, "bought_together": shop.bought_together,
     "user_sessions": shop.user_sessions, "conversion_funnel": shop.conversion_funnel, "page_views": shop.page_views, "unique_visitors": shop.unique_visitors,
     "unique_visitors_approx": shop.unique_visitors_approx, "shop_hourly_report": shop.shop_hourly_report,
     # access log
@@ -47,7 +47,8 @@ JOBS = {
     "payment_health_report": payments.payment_health_report,
     # logins and marketing
     "consecutive_failures": logins.consecutive_failures, "login_attack_report": logins.login_attack_report,
-    "suspicious_logins": logins.suspicious_logins, "install_attribution": marketing.install_attribution,
+    "suspicious_logins": logins.suspicious_logins, "attack_campaigns": logins.attack_campaigns,
+    "install_attribution": marketing.install_attribution,
     "channel_counts": marketing.channel_counts,
     "channel_install_rate": marketing.channel_install_rate, "interval_join": marketing.interval_join,
     # continuous jobs
@@ -67,6 +68,7 @@ JOBS = {
     "interval_join_stream": joins.interval_join_stream, "window_join_stream": joins.window_join_stream,
     "search_index_docs_stream": deliveries.search_index_docs_stream,
     "latest_by_key_stream": deliveries.latest_by_key_stream,
+    "database_append_stream": deliveries.database_append_stream,
     "retract_changelog_stream": keyed_state.retract_changelog_stream,
     "arrival_time_followups_stream": keyed_state.arrival_time_followups_stream,
     "watermark_audit_stream": streams.watermark_audit_stream,

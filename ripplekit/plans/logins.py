@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripplekit.operators.components import components
 from ripplekit.operators.scan import neighbours
-from ripplekit.sources.tables import read_table
+from ripplekit.sources.tables import read_table, written
 
 
 def consecutive_failures(spark: SparkSession, data_dir: str, within_ms: int = 10_000) -> DataFrame:
@@ -48,3 +49,20 @@ def _attack_report(matches: DataFrame) -> DataFrame:
     ips = (matches.select("user_id", F.explode(F.array("ip1", "ip2", "ip3")).alias("ip"))
            .groupBy("user_id").agg(F.count_distinct("ip").alias("distinct_ips")))
     return per_user.join(ips, "user_id").select("user_id", "matches", "first_ts", "last_ts", "distinct_ips")
+
+
+def attack_campaigns(spark: SparkSession, data_dir: str, within_ms: int = 10_000) -> DataFrame:
+    """Users under attack, grouped where an address attacks several of them, also through other users.
+
+    Each address links its users to the smallest of them, so one that attacks
+    very many adds one link for each, not one for each pair.
+    """
+    attacks = written(consecutive_failures(spark, data_dir, within_ms)
+                      .select("user_id", F.explode(F.array("ip1", "ip2", "ip3")).alias("ip")).distinct(), "attacks")
+    links = (attacks.where("ip IS NOT NULL")
+             .join(attacks.groupBy("ip").agg(F.min("user_id").alias("first_user")), "ip").select("user_id", "first_user"))
+    campaigns = attacks.select("user_id").distinct().join(
+        components(links).withColumnRenamed("node", "user_id"), "user_id", "left").select(
+        "user_id", F.coalesce("root", "user_id").alias("campaign_id"))
+    return campaigns.join(campaigns.groupBy("campaign_id").agg(F.count("*").alias("campaign_users")), "campaign_id").select(
+        "user_id", "campaign_id", "campaign_users")

@@ -29,6 +29,7 @@ PRELUDES = {
     "word_count": ["word_tokens"], "running_word_count": ["word_tokens"], "windowed_word_count": ["word_tokens"],
     "replicate_rows": ["word_tokens"],
     "consecutive_failures": ["failure_bursts"], "login_attack_report": ["failure_bursts"],
+    "attack_campaigns": ["failure_bursts"], "bought_together": ["behaviour_parsed"],
 }
 _STEPS = {"behaviour_parsed", "keyed_parsed", "access_parsed", "response_parsed", "word_tokens", "failure_bursts"}
 
@@ -46,8 +47,8 @@ def reference_sql(name: str) -> str | None:
     steps = [f"{p} AS (\n{_strip_comments((SQL_DIR / f'{p}.sql').read_text())}\n)" for p in PRELUDES.get(name, [])]
     if not steps:
         return query
-    if re.match(r"(?i)^with\s", query):
-        return "WITH " + ",\n".join(steps) + ",\n" + query[5:].lstrip()
+    if own := re.match(r"(?i)with\s+(recursive\s+)?", query):
+        return own[0] + ",\n".join(steps) + ",\n" + query[own.end():]
     return "WITH " + ",\n".join(steps) + "\n" + query
 
 

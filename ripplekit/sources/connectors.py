@@ -9,6 +9,8 @@ Connection settings are always parameters or session settings, never code.
 from __future__ import annotations
 
 import json
+import uuid
+from contextlib import contextmanager
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -69,6 +71,70 @@ def append_to_table(rows: DataFrame, url: str, table: str, properties: dict, bat
     rows.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=properties)
 
 
+@contextmanager
+def _transaction(spark: SparkSession, url: str, properties: dict) -> Iterator:
+    """A database connection of Spark's driver whose statements take effect together, or not at all."""
+    jvm = spark._jvm
+    if "driver" in properties:
+        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(properties["driver"])
+    settings = jvm.java.util.Properties()
+    for name, value in properties.items():
+        settings.setProperty(name, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+    try:
+        connection.setAutoCommit(False)
+        yield connection
+        connection.commit()
+    except BaseException:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
+
+
+def append_batch_once(rows: DataFrame, batch_id: int, job: str, url: str, table: str, properties: dict) -> bool:
+    """Append a micro-batch of ``job`` to a database table, unless it is there already.
+
+    The tasks write to a new staging table. One transaction then copies it to
+    ``table`` within the database and notes the batch in ``<table>_batches``,
+    so a failure at any point leaves all of the batch or nothing. A repeated
+    task may stage its rows twice, so they are numbered, and one copy of each
+    number counts; ``rows`` must be the same when read again. A driver that dies half-way
+    leaves its staging table behind. Returns whether rows were added.
+    """
+    spark = rows.sparkSession
+    ledger, staging = f"{table}_batches", f"{table}_{uuid.uuid4().hex[:12]}"
+    append_to_table(rows.limit(0), url, table, properties)  # made if it is missing
+    (spark.createDataFrame([], "job string, batch bigint").write.option("createTableColumnTypes", "job VARCHAR(1000)")
+     .jdbc(url, ledger, mode="append", properties=properties))
+    with _transaction(spark, url, properties) as connection:
+        quote = connection.getMetaData().getIdentifierQuoteString().strip()
+        known = connection.prepareStatement(f"SELECT 1 FROM {ledger} WHERE {quote}job{quote} = ? AND {quote}batch{quote} = ?")
+        known.setString(1, job)
+        known.setLong(2, batch_id)
+        if known.executeQuery().next():
+            return False
+    # Unlike uuid(), the method is called anew when a task is repeated.
+    copy = F.xxhash64(F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    numbered = rows.withColumns({"row_no": F.monotonically_increasing_id(), "row_copy": copy})
+    numbered.write.jdbc(url, staging, mode="errorifexists", properties=properties)
+    columns = ", ".join(f"{quote}{c}{quote}" for c in rows.columns)
+    number, copy = f"{quote}row_no{quote}", f"{quote}row_copy{quote}"
+    try:
+        with _transaction(spark, url, properties) as connection:
+            connection.createStatement().executeUpdate(
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} JOIN (SELECT {number} AS kept_no, "
+                f"MIN({copy}) AS kept_copy FROM {staging} GROUP BY {number}) kept ON {number} = kept_no AND {copy} = kept_copy")
+            note = connection.prepareStatement(f"INSERT INTO {ledger} ({quote}job{quote}, {quote}batch{quote}) VALUES (?, ?)")
+            note.setString(1, job)
+            note.setLong(2, batch_id)
+            note.executeUpdate()
+    finally:
+        with _transaction(spark, url, properties) as connection:
+            connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
+    return True
+
+
 def bulk_bodies(documents: DataFrame, index: str, doc_type: str, batch_size: int = 2) -> DataFrame:
     """Group documents into bulk-request bodies of ``batch_size`` documents each.
 

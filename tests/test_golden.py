@@ -126,6 +126,48 @@ def test_rising_value_alert(spark):
     assert got == [(2500, 11.0)]
 
 
+def test_a_sensor_that_only_rises_is_split(spark, monkeypatch):
+    """Two thousand rises without a fall, then one that cancels the last timer."""
+    times, sizes, scan = [300 * i + i * i % 211 for i in range(2000)], [], alerts.scan_groups
+
+    def counted(df, keys, *args, **kwargs):
+        sizes.append(df.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return scan(df, keys, *args, **kwargs)
+
+    monkeypatch.setattr(alerts, "scan_groups", counted)
+    readings = [(t, float(i)) for i, t in enumerate(times)] + [(times[-1] + 1, -1.0)]
+    d = write_tables(sensor_readings=_readings(readings))
+    got = rows(alerts.rising_value_alert(spark, d).select(ms("alert_ts").alias("t"), "temperature"), "t", "temperature")
+    want, due = [], -1
+    for t in times[1:]:
+        if t > due:
+            due = t + 1000
+            want.append((due, float(sum(other <= due for other in times) - 1)))
+    assert got == [w for w in want if w[0] < times[-1] + 1] and max(sizes) < len(times) / 2
+
+
+def test_bought_together_with_busy_buyers(spark):
+    """However few items make a buyer busy, the pairs are those of a plain count."""
+    bought = [(u, i) for u in range(12) for i in range(1, 40) if (u * i + i * i) % (u + 2) == 0 or u == 5]
+    d = write_tables(behaviour_lines=[(n, f"{u},{i},1,buy,{S}") for n, (u, i) in enumerate(bought + bought[:9])])
+    buyers = {i: {u for u, own in bought if own == i} for _, i in bought}
+    want = []
+    for i in buyers:
+        shared = sorted((-len(buyers[i] & buyers[o]), o) for o in buyers if o != i and buyers[i] & buyers[o])
+        want += [(i, rank, o, -n) for rank, (n, o) in enumerate(shared[:3], 1)]
+    for busy in (0, 8, 1000):
+        assert sorted(tuple(r) for r in shop.bought_together(spark, d, busy_items=busy).collect()) == sorted(want)
+
+
+def test_attack_campaigns_follow_shared_addresses(spark):
+    """Made-up attacks: u1 - u2 - u3 share addresses in a chain, u4 none, u5 only a missing one."""
+    attacked = {"u1": "abc", "u2": "cde", "u3": "efg", "u4": "xyz", "u5": [None] * 3, "u6": [None] * 3}
+    events = [(u, "fail", ip, at(1000 * k), 10 * n + k) for n, (u, ips) in enumerate(attacked.items()) for k, ip in enumerate(ips)]
+    found = logins.attack_campaigns(spark, write_tables(login_events=events)).collect()
+    assert sorted(tuple(r) for r in found) == [("u1", "u1", 3), ("u2", "u1", 3), ("u3", "u1", 3), ("u4", "u4", 1),
+                                               ("u5", "u5", 1), ("u6", "u6", 1)]
+
+
 def test_periodic_running_count(spark):
     d = write_tables(sensor_readings=_readings([(1000, 1.0), (4000, 1.0), (12000, 1.0), (30000, 1.0)]))
     got = rows(alerts.periodic_running_count(spark, d).select(ms("report_at").alias("t"), "reading_count"), "t",

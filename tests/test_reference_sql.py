@@ -16,7 +16,7 @@ ODD = ["ingest_behaviour", "csv_table", "hot_items", "page_views", "unique_visit
        "split_tokens", "watermark_audit", "order_timeout", "consecutive_failures", "latest_by_key",
        "scalar_udf_hash", "search_index_docs", "error_rate_report", "traffic_volume", "user_sessions",
        "install_attribution", "suspicious_logins", "hot_urls", "hot_categories",
-       "freezing_episodes", "sensor_outliers", "page_flow"]
+       "freezing_episodes", "sensor_outliers", "page_flow", "bought_together", "attack_campaigns"]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from ripplekit.plans import sensors
+from ripplekit.sources.connectors import append_batch_once, append_to_table
 from ripplekit.streaming import deliveries, jobs, keyed_state
 from ripplekit.streaming.files import ingest_behaviour_stream
 from tests.oracle import compare
@@ -93,6 +94,43 @@ def test_documents_are_indexed_once(spark, tmp_path, whole):
     assert Counter(held) == Counter(document for *_, document in found)
 
 
+def test_database_rows_are_added_once(spark, tmp_path, whole, monkeypatch):
+    """A batch that fails after its rows are in the table is handed over again; older rows stay."""
+    url = f"jdbc:derby:memory:{tmp_path.name}{os.getpid()};create=true"
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    options = {"url": url, "table": "temps", "output": f"{tmp_path}/out"}
+    append_to_table(spark.createDataFrame([("old", 1.0)], "sensor string, temp double"), url, "temps", properties)
+    append, added = deliveries.append_batch_once, []
+
+    def failing(*args):
+        added.append(append(*args))
+        if len(added) == 2:
+            raise ConnectionError("made up for the test")
+
+    monkeypatch.setattr(deliveries, "append_batch_once", failing)
+    with pytest.raises(Exception, match="made up for the test"):
+        deliveries.database_append_stream(spark, growing(tmp_path / "in", 2), **options)
+    found = rows(deliveries.database_append_stream(spark, growing(tmp_path / "in"), **options))
+    assert added == [True, True, False, True]
+    expected = rows(sensors.readings(spark, whole).select("sensor_id", "temperature"))
+    compare(found, expected)
+    compare(rows(spark.read.jdbc(url, "temps", properties=properties)), [*expected, ("old", 1.0)])
+
+
+def test_a_batch_that_fails_half_way_leaves_no_rows(spark, tmp_path):
+    """The target lacks a column, so the copy within the database fails."""
+    url = f"jdbc:derby:memory:{tmp_path.name}{os.getpid()};create=true"
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    good = spark.createDataFrame([("a", 1), ("a", 1), (None, 2)], "name string, n int")
+    assert append_batch_once(good, 0, "job", url, "counts", properties)
+    with pytest.raises(Exception):
+        append_batch_once(good.selectExpr("name", "'much' AS n"), 1, "job", url, "counts", properties)
+    assert append_batch_once(good.limit(1), 1, "job", url, "counts", properties)
+    assert not append_batch_once(good, 1, "job", url, "counts", properties)
+    assert append_batch_once(good.limit(1), 1, "other job", url, "counts", properties)
+    assert spark.read.jdbc(url, "counts", properties=properties).count() == 5
+
+
 def test_retract_changelog_resumes(spark, data_root, tmp_path):
     """Files in the order of arrival give the batch changelog, also over a restart."""
     import pyarrow.parquet as pq
