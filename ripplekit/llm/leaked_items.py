@@ -5,14 +5,18 @@ passage of every document is a query. As in block-max WAND, a passage first
 adds up the highest weights that its words have in each small block of items;
 only blocks whose bound reaches the threshold are scored item by item. What
 is retrieved must also share most words of the item's question and its answer,
-or of both together where the answer is short.
+or of both together where the answer is short. Passages are as long as the
+items looked for: short items are searched in short ones, so a long item in
+the same benchmark changes nothing for them.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,8 @@ OVERLAP = 0.8
 # In a shorter answer, a single changed word weighs too much to clear a text.
 ANSWER_WORDS = 5
 BLOCK = 8
+# Items of up to this many words share the shortest passages; each further length has twice as many.
+SHORT_WORDS = 32
 INDEX_CHARS = 200_000
 GROUP_WORDS = 200_000
 MARKS = string.punctuation + "«»“”„‘’…–—¿¡"
@@ -43,84 +49,113 @@ def words_of(text: str) -> list[str]:
     return [w for w in map(plain, text.split()) if w]
 
 
+class ItemCounts:
+    """What BM25 needs to know of all items: their number, their words, and how many hold each word."""
+
+    def __init__(self, items: Iterable[tuple[int, str, str]] = ()):
+        self.items, self.words, self.holding = 0, 0, Counter()
+        for _, question, answer in items:
+            words = words_of(question) + words_of(answer)
+            self.items += 1
+            self.words += len(words)
+            self.holding.update(set(words))
+
+
+def _half_passage(item: tuple[int, str, str]) -> int:
+    """Words in half a passage for this item; two halves in a row hold it whole, wherever it starts."""
+    size = len(item[1].split()) + len(item[2].split())
+    return SHORT_WORDS << max(0, (-(-size // SHORT_WORDS) - 1).bit_length())
+
+
 class ItemIndex:
     """BM25 weights of the items' words, and their maxima over blocks of items."""
 
-    def __init__(self, items: list[tuple[int, str, str]]):
-        # Similar lengths share a block, which keeps its maxima tight.
-        self.items = sorted(items, key=lambda i: len(i[1]) + len(i[2]))
+    def __init__(self, items: list[tuple[int, str, str]], counted: ItemCounts | None = None):
+        counted = counted or ItemCounts(items)
+        # Similar lengths share a block, which keeps its maxima tight. No block has items with different passages.
+        self.items: list[tuple[int | None, str, str]] = []
+        self.lengths: list[tuple[int, slice]] = []
+        for half, group in groupby(sorted(items, key=lambda i: (_half_passage(i), len(i[1]) + len(i[2]))), _half_passage):
+            first = len(self.items) // BLOCK
+            self.items += group
+            self.items += [(None, "", "")] * (-len(self.items) % BLOCK)
+            self.lengths.append((half, slice(first, len(self.items) // BLOCK)))
         self.questions = [set(words_of(q)) for _, q, _ in self.items]
         self.answers = [set(words_of(a)) for _, _, a in self.items]
         texts = [words_of(q) + words_of(a) for _, q, a in self.items]
         self.terms = {w: i for i, w in enumerate(dict.fromkeys(w for t in texts for w in t))}
-        n = len(texts)
-        counts = np.zeros((len(self.terms) + 1, -(-n // BLOCK) * BLOCK), np.float32)
+        counts = np.zeros((len(self.terms) + 1, len(texts)), np.float32)
         for i, text in enumerate(texts):
             for word in text:
                 counts[self.terms[word], i] += 1
-        lengths = np.maximum(counts.sum(0), 1)
-        holding = (counts > 0).sum(1, keepdims=True)
-        weights = (np.log(1 + (n - holding + 0.5) / (holding + 0.5)) * counts * (K1 + 1)
-                   / (counts + K1 * (1 - B + B * lengths / lengths[:n].mean())))
+        sizes = np.maximum(counts.sum(0), 1)
+        holding = np.array([counted.holding[w] for w in self.terms] + [0])[:, None]
+        weights = (np.log(1 + (counted.items - holding + 0.5) / (holding + 0.5)) * counts * (K1 + 1)
+                   / (counts + K1 * (1 - B + B * sizes * counted.items / counted.words)))
         weights[-1] = 0  # words of no item
         self.weights = (weights / np.maximum(weights.sum(0), 1e-9)).astype(np.float32)
         self.highest = self.weights.reshape(len(weights), -1, BLOCK).max(2)
         self.numbers = Memo(self._number, 400_000, 64)
-        # Two half windows in a row hold any item whole.
-        self.half = max(len(q.split()) + len(a.split()) for _, q, a in self.items)
 
     def _number(self, word: str) -> int:
         return self.terms.get(plain(word), -1)
 
-    def search(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """(passage, item, score) of all scores from the threshold up.
+    def search(self, words: np.ndarray, starts: np.ndarray, blocks: slice) -> Iterator[tuple[int, int, float]]:
+        """(passage, item, score) of all scores from the threshold up, for the items of some blocks.
 
         ``words`` are numbers of known words without repeats in a passage, ``starts`` the passages' first ones.
         """
-        bounds = np.add.reduceat(self.highest[words], starts)
+        bounds = np.add.reduceat(self.highest[words, blocks], starts)
         ends = np.append(starts[1:], len(words))
-        passages, blocks = np.nonzero(bounds >= THRESHOLD)
-        for passage, block in zip(passages.tolist(), blocks.tolist()):
+        passages, found = np.nonzero(bounds >= THRESHOLD)
+        for passage, block in zip(passages.tolist(), (found + blocks.start).tolist()):
             scores = self.weights[words[starts[passage]:ends[passage]], block * BLOCK:(block + 1) * BLOCK].sum(0)
             for i in np.flatnonzero(scores >= THRESHOLD).tolist():
                 yield passage, block * BLOCK + i, float(scores[i])
 
+    def retrieved(self, known: np.ndarray, sizes: np.ndarray, half: int,
+                  blocks: slice) -> Iterator[tuple[int, int, int, float]]:
+        """(text, first word of the passage, item, score) over passages of two halves, for the items of some blocks.
+
+        ``known`` are the numbers of all words of the texts, ``sizes`` how many each text has.
+        """
+        place = np.arange(len(known)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        halves = np.maximum(-(-sizes // half), 1)
+        offset = np.cumsum(halves) - halves
+        own = place // half + np.repeat(offset, sizes)
+        met = self.highest[:, blocks].any(1)[known]
+        own, known = own[met], known[met]
+        opens = np.zeros(halves.sum() + 1, bool)
+        opens[offset] = True
+        # Each word belongs to the passage that starts in its half and to the one before in the same text.
+        before = ~opens[own]
+        pairs = np.unique(np.concatenate([own, own[before] - 1]) * len(self.weights) + np.concatenate([known, known[before]]))
+        if len(pairs):
+            passage, words = np.divmod(pairs, len(self.weights))
+            starts = np.flatnonzero(np.diff(passage, prepend=-1))
+            for found, item, score in self.search(words, starts, blocks):
+                number = int(passage[starts[found]])
+                text = int(np.searchsorted(offset, number, side="right")) - 1
+                yield text, (number - int(offset[text])) * half, item, score
+
     def leaks(self, texts: list[str]) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, shared part of the question, of the answer), best passage of each."""
         lists = [t.split() for t in texts]
         known = np.array([n for t in lists for n in map(self.numbers.__getitem__, t)], np.int64)
         sizes = np.array([len(t) for t in lists])
-        firsts = np.cumsum(sizes) - sizes
-        place = np.arange(len(known)) - np.repeat(firsts, sizes)
-        halves = np.maximum(-(-sizes // self.half), 1)
-        offset = np.cumsum(halves) - halves
-        half = place // self.half + np.repeat(offset, sizes)
-        met = known >= 0
-        half, known = half[met], known[met]
-        opens = np.zeros(halves.sum() + 1, bool)
-        opens[offset] = True
-        # Each word belongs to the passage that starts in its half and to the one before in the same text.
-        before = ~opens[half]
-        pairs = np.unique(np.concatenate([half, half[before] - 1]) * len(self.weights) + np.concatenate([known, known[before]]))
-        if not len(pairs):
-            return
-        passage, words = np.divmod(pairs, len(self.weights))
-        starts = np.flatnonzero(np.diff(passage, prepend=-1))
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for found, item, score in self.search(words, starts):
-            number = int(passage[starts[found]])
-            text = int(np.searchsorted(offset, number, side="right")) - 1
-            begin = (number - int(offset[text])) * self.half
-            own = set(map(plain, lists[text][begin:begin + 2 * self.half]))
-            shared = [len(own & part) / len(part) if part else 1.0 for part in (self.questions[item], self.answers[item])]
-            question, answer = self.questions[item], self.answers[item]
-            if len(answer) < ANSWER_WORDS:
-                whole = question | answer
-                told = max(shared[1], len(own & whole) / len(whole))
-            else:
-                told = shared[1]
-            if min(shared[0], told) >= OVERLAP:
-                best[text, item] = max(best.get((text, item), (0.0,)), (score, *shared))
+        for half, blocks in self.lengths:
+            for text, begin, item, score in self.retrieved(known, sizes, half, blocks):
+                own = set(map(plain, lists[text][begin:begin + 2 * half]))
+                question, answer = self.questions[item], self.answers[item]
+                shared = [len(own & part) / len(part) if part else 1.0 for part in (question, answer)]
+                if len(answer) < ANSWER_WORDS:
+                    whole = question | answer
+                    told = max(shared[1], len(own & whole) / len(whole))
+                else:
+                    told = shared[1]
+                if min(shared[0], told) >= OVERLAP:
+                    best[text, item] = max(best.get((text, item), (0.0,)), (score, *shared))
         for (text, item), result in sorted(best.items()):
             yield text, item, *result
 
@@ -149,12 +184,16 @@ def _groups(batches) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
 
 
 def item_indexes(items: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes of bounded size that together hold all items; a benchmark rarely needs a second one."""
+    """Indexes of bounded size that together hold all items; a benchmark rarely needs a second one.
+
+    Words weigh the same however the items are split.
+    """
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + chars // INDEX_CHARS
+    counted = ItemCounts(i for part in range(parts) for i in read_items(items, part, parts)) if parts > 1 else None
     for part in range(parts):
         if found := read_items(items, part, parts):
-            yield ItemIndex(found)
+            yield ItemIndex(found, counted)
 
 
 def find_leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
