@@ -67,13 +67,13 @@ def watermark_audit(spark: SparkSession, data_dir: str, delay_ms: int = 1) -> Da
     """
     merged = (orders(spark, data_dir).select(F.lit("order").alias("source"), "seq", "ts")
               .unionByName(payments(spark, data_dir).select(F.lit("payment").alias("source"), "seq", "ts"))
-              .withColumn("_o", F.when(F.col("source") == "order", epoch_millis("ts")))
-              .withColumn("_p", F.when(F.col("source") == "payment", epoch_millis("ts"))))
+              .withColumn("_o", F.when(F.col("source") == "order", F.unix_micros("ts")))
+              .withColumn("_p", F.when(F.col("source") == "payment", F.unix_micros("ts"))))
     scanned = running(merged, [], ["seq"], [Running("max_o", "max", "_o", exclusive=True),
                                             Running("max_p", "max", "_p", exclusive=True)])
-    wm = F.least(F.col("max_o"), F.col("max_p")) - F.lit(delay_ms)
+    wm = F.least(F.col("max_o"), F.col("max_p")) - F.lit(1000 * delay_ms)
     return scanned.select("source", "seq", "ts", F.when(F.col("max_o").isNotNull() & F.col("max_p").isNotNull(),
-                                                         from_millis(wm)).alias("watermark"))
+                                                         F.timestamp_micros(wm)).alias("watermark"))
 
 
 def order_timeout(spark: SparkSession, data_dir: str, within_ms: int = 5_000,
@@ -99,7 +99,7 @@ RECONCILE_SCHEMA = ("status string, order_id string, order_ts timestamp, pay_ts
                     "emitted_at timestamp")
 
 
-def _replay_reconcile(wait_ms: int):
+def _replay_reconcile(wait_us: int):
     """State machine of one order segment: one pending slot per side, never-cancelled timers."""
 
     def replay(key: tuple, pdf: pd.DataFrame) -> list[tuple]:
@@ -116,19 +116,19 @@ def _replay_reconcile(wait_ms: int):
                 out.append(("pay_only", oid, None, slots[1][0], slots[1][1], t))
                 slots[1] = None
 
-        for ms, side, provider in zip(pdf["ms"].tolist(), pdf["side"].tolist(), pdf["provider"].tolist()):
-            while timers and timers[0] < ms:
+        for at, side, provider in zip(pdf["at"].tolist(), pdf["side"].tolist(), pdf["provider"].tolist()):
+            while timers and timers[0] < at:
                 flush(timers.popleft())
             other = slots[1 - side]
             if other is not None:
                 if side == 0:
-                    out.append(("matched", oid, ms, other[0], other[1], ms))
+                    out.append(("matched", oid, at, other[0], other[1], at))
                 else:
-                    out.append(("matched", oid, other[0], ms, provider, ms))
+                    out.append(("matched", oid, other[0], at, provider, at))
                 slots[1 - side] = None
             else:
-                slots[side] = (ms, provider)
-                timers.append(ms + wait_ms)
+                slots[side] = (at, provider)
+                timers.append(at + wait_us)
         while timers:
             flush(timers.popleft())
         return out
@@ -149,23 +149,24 @@ def reconcile_payments(spark: SparkSession, data_dir: str, wait_ms: int = 5_000,
     names a new folder that receives matched and both kinds of unmatched rows
     as separate tables.
     """
+    wait_us = 1000 * wait_ms
     o = orders(spark, data_dir).where(F.col("event_type") == "pay").select(
         "order_id", F.lit(0).alias("side"), "ts", "seq", F.lit(None).cast("string").alias("provider"))
     p = payments(spark, data_dir).select("order_id", F.lit(1).alias("side"), "ts", "seq",
                                          F.col("event_type").alias("provider"))
-    rows = o.unionByName(p).withColumn("ms", epoch_millis("ts"))
-    prev = neighbours(with_chunks(rows, "ms"), ["order_id"], ["ms", "side", "seq"], ["ms"], prev=1)
-    starts = prev.withColumn("_start", F.when(F.col("_prev1").isNull() | (F.col("ms") - F.col("_prev1.ms") > wait_ms),
+    rows = o.unionByName(p).withColumn("at", F.unix_micros("ts"))
+    prev = neighbours(with_chunks(rows, "at"), ["order_id"], ["at", "side", "seq"], ["at"], prev=1)
+    starts = prev.withColumn("_start", F.when(F.col("_prev1").isNull() | (F.col("at") - F.col("_prev1.at") > wait_us),
                                               1).otherwise(0))
-    segmented = running(starts, ["order_id"], ["ms", "side", "seq"], [Running("segment", "sum", "_start")])
+    segmented = running(starts, ["order_id"], ["at", "side", "seq"], [Running("segment", "sum", "_start")])
     replayed = scan_groups(
-        segmented.select("order_id", "segment", "ms", "side", "seq", "provider"), ["order_id", "segment"],
-        ["ms", "side", "seq"], _replay_reconcile(wait_ms),
-        "status string, order_id string, order_ms bigint, pay_ms bigint, provider string, emitted_ms bigint",
-        ["status", "order_id", "order_ms", "pay_ms", "provider", "emitted_ms"])
-    found = replayed.select("status", "order_id", from_millis("order_ms").alias("order_ts"),
-                            from_millis("pay_ms").alias("pay_ts"), "provider",
-                            from_millis("emitted_ms").alias("emitted_at"))
+        segmented.select("order_id", "segment", "at", "side", "seq", "provider"), ["order_id", "segment"],
+        ["at", "side", "seq"], _replay_reconcile(wait_us),
+        "status string, order_id string, order_us bigint, pay_us bigint, provider string, emitted_us bigint",
+        ["status", "order_id", "order_us", "pay_us", "provider", "emitted_us"])
+    found = replayed.select("status", "order_id", F.timestamp_micros("order_us").alias("order_ts"),
+                            F.timestamp_micros("pay_us").alias("pay_ts"), "provider",
+                            F.timestamp_micros("emitted_us").alias("emitted_at"))
     return with_outputs(found, "status", outputs)
 
 

@@ -204,6 +204,20 @@ def test_times_keep_microseconds(spark):
     assert [(t % 60_000_000, n) for t, n in got] == [(11_000_400, 2)]
 
 
+def test_payment_times_keep_microseconds(spark):
+    """A payment a fraction of a millisecond after the limit no longer matches."""
+    later = dt.timedelta(microseconds=400)
+    d = write_tables(order_events=[("o1", "pay", at(1000), 1), ("o2", "pay", at(1000) + later, 3)],
+                     pay_events=[("o1", "p", at(6000) + later, 2), ("o2", "p", at(6000) + later, 4)])
+    def day(col):
+        return F.unix_micros(col) - F.lit(1000 * B)
+    found = payments.reconcile_payments(spark, d).select("status", "order_id", day("emitted_at").alias("t"))
+    assert rows(found, "order_id", "status", "t") == [("o1", "order_only", 6_000_000), ("o1", "pay_only", 11_000_400),
+                                                      ("o2", "matched", 6_000_400)]
+    marks = payments.watermark_audit(spark, d).select("seq", day("watermark").alias("t"))
+    assert rows(marks, "seq", "t") == [(1, None), (2, None), (3, 999_000), (4, 999_400)]
+
+
 def test_control_gate_durations(spark):
     readings = _readings([(1000, 1.0), (2000, 2.0), (900000, 3.0)])
     for duration, passing in ((0, [(1.0,)]), (-5, [(1.0,)]), (10**17, [(1.0,), (2.0,), (3.0,)])):
