@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 ROWS_PER_CHUNK_CONF = "spark.ripplekit.scan.rowsPerChunk"
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
-MAX_CHUNKS = 65536
 CHUNK = "_chunk"
 
 
@@ -48,7 +47,7 @@ def with_chunks(df: DataFrame, order_col: str | Column, rows_per_chunk: int | No
     target = _rows_per_chunk(df, rows_per_chunk)
     num = F.unix_micros(c) if dict(df.select(c.alias("_o")).dtypes)["_o"].startswith("timestamp") else c
     staged = df.withColumn("_order_num", num.cast("double"))
-    chunks = min(MAX_CHUNKS, max(1, math.ceil(staged.count() / target)))
+    chunks = max(1, math.ceil(staged.count() / target))
     if chunks == 1:
         return staged.drop("_order_num").withColumn(CHUNK, F.lit(0))
     bounds = staged.approxQuantile("_order_num", [i / chunks for i in range(1, chunks)], 1.0 / (4 * chunks))
