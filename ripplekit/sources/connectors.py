@@ -122,9 +122,10 @@ def append_batch_once(rows: DataFrame, batch_id: int, job: str, url: str, table:
     number, copy = f"{quote}row_no{quote}", f"{quote}row_copy{quote}"
     try:
         with _transaction(spark, url, properties) as connection:
+            connection.createStatement().executeUpdate(f"CREATE INDEX {staging}_no ON {staging} ({number}, {copy})")
             connection.createStatement().executeUpdate(
-                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} JOIN (SELECT {number} AS kept_no, "
-                f"MIN({copy}) AS kept_copy FROM {staging} GROUP BY {number}) kept ON {number} = kept_no AND {copy} = kept_copy")
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} staged WHERE NOT EXISTS (SELECT 1 FROM {staging} "
+                f"other WHERE other.{number} = staged.{number} AND other.{copy} < staged.{copy})")
             note = connection.prepareStatement(f"INSERT INTO {ledger} ({quote}job{quote}, {quote}batch{quote}) VALUES (?, ?)")
             note.setString(1, job)
             note.setLong(2, batch_id)
