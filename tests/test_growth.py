@@ -1,6 +1,8 @@
 """Work and state that must not grow faster than the input. All rows are made up."""
 
 from ripplekit.operators.windows import top_of_runs
+from ripplekit.streaming import jobs
+from tests.tables import at, write_tables
 
 
 def test_windows_are_listed_only_for_keys_near_the_top(spark):
@@ -13,3 +15,12 @@ def test_windows_are_listed_only_for_keys_near_the_top(spark):
         found.setdefault(r.e, []).append((r.key, r.n))
     assert found == {e: [("a", 5), ("b", 4)] for e in (10, 11, 13, 14)} | {12: [("d", 9), ("a", 5)]} | {
         e: [("b", 6), ("a", 5)] for e in range(15, 20)} | {20: [("c", 3)]}
+
+
+def test_ranked_windows_keep_one_count_per_row_not_per_window(spark, tmp_path):
+    """A request lies in 120 windows, but the checkpoint holds it once."""
+    lines = [(n, f"10.0.0.1 - - 06/05/2024:00:{n:02d}:00 +0000 GET /{n % 7} HTTP/1.1") for n in range(40)]
+    found = jobs.hot_urls_stream(spark, write_tables(access_lines=lines), output=str(tmp_path)).collect()
+    assert spark.read.parquet(f"{tmp_path}/_checkpoint/counts").count() == 40
+    assert {(r.url, r.request_count) for r in found if r.window_end == at(600_000).replace(tzinfo=None)} == {
+        ("/0", 2), ("/1", 2), ("/2", 2), ("/3", 1), ("/4", 1)}
