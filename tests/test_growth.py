@@ -2,7 +2,7 @@
 
 from ripplekit.operators.windows import top_of_runs
 from ripplekit.streaming import jobs
-from tests.tables import at, write_tables
+from tests.tables import at, base_ms, write_tables
 
 
 def test_windows_are_listed_only_for_keys_near_the_top(spark):
@@ -24,3 +24,11 @@ def test_ranked_windows_keep_one_count_per_row_not_per_window(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/_checkpoint/counts").count() == 40
     assert {(r.url, r.request_count) for r in found if r.window_end == at(600_000).replace(tzinfo=None)} == {
         ("/0", 2), ("/1", 2), ("/2", 2), ("/3", 1), ("/4", 1)}
+
+
+def test_hot_items_keep_one_count_per_item_and_slide(spark, tmp_path):
+    """Thirty views of two items within five minutes make two counts, each for twelve windows."""
+    views = [(n, f"1,{n % 3 // 2},7,pv,{base_ms() // 1000 + n}") for n in range(30)]
+    found = jobs.hot_items_stream(spark, write_tables(behaviour_lines=views), output=str(tmp_path)).collect()
+    assert spark.read.parquet(f"{tmp_path}/_checkpoint/counts").count() == 2
+    assert len(found) == 24 and {(r.rank, r.item_id, r.view_count) for r in found} == {(1, 0, 20), (2, 1, 10)}
