@@ -1,35 +1,29 @@
 """Watermark-gated per-key replay for continuous pattern and timer jobs.
 
-Rows of a key wait in state until the stream's event-time watermark (largest
-event time seen minus a delay) passes them; then they are handed, in
-(time, seq) order, to a small per-key state machine together with any
-deadlines it set. A row that comes too late for its machine (behind the
-watermark) is left out and
-reported on a ``late`` output. At the end of the available
-input, the remaining state is read back from the checkpoint and finished in
-batch, as if every pending timer fired.
-
-The watermarked timestamp is dropped before the stateful operator and time
-is passed as epoch microseconds, so Spark hands late rows to the processor
-instead of discarding them silently.
+Rows wait beside the checkpoint until the stream's event-time watermark
+(largest event time seen minus a delay) passes them; then they are handed, in
+(time, seq) order, to a small state machine per key together with any
+deadlines it set. Spark deals the rows out by key and sorts them, so a task
+holds one key's machine and never a key's rows. A row that was behind the
+watermark when it was read is left out and reported on a ``late`` output. At
+the end of the available input, the rows and machines left are finished as if
+every pending timer fired.
 """
 
 from __future__ import annotations
 
 import json
-import sys
-from typing import Iterator
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from ripplekit.functions.time import interval_micros
 from ripplekit.session import ship_package
-from ripplekit.streaming.runtime import new_run, run_until_caught_up, table_stream
-
-STATE_VAR = "replay"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from ripplekit.streaming.runtime import Changelog, TimedRows, new_run, run_until_caught_up, table_stream
 
 
 class Machine:
@@ -38,15 +32,9 @@ class Machine:
     result_columns: list[str] = []
     tie_fields: list[str] = []   # ordering between time and seq at equal times
 
-    def order(self, row: dict) -> tuple:
-        return (row["us"],) + tuple(row[f] for f in self.tie_fields) + (row["seq"],)
-
     def start(self) -> dict:
         return {}
 
-    def too_late(self, row: dict, watermark: int) -> bool:
-        return row["us"] < watermark
-
     def step(self, key: tuple, state: dict, row: dict) -> list[tuple]:
         raise NotImplementedError
 
@@ -58,101 +46,57 @@ class Machine:
         return []
 
 
-class GatedReplay(StatefulProcessor):
-    def __init__(self, machine: Machine, fields: list[str]):
-        self.machine = machine
-        self.fields = fields
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState(STATE_VAR, "doc string")
-
-    def _load(self) -> dict:
-        if self.state.exists():
-            return json.loads(self.state.get()[0])
-        return {"pending": [], "machine": self.machine.start()}
-
-    def _frame(self, results: list[tuple], late: list[dict]) -> Iterator[pd.DataFrame]:
-        cols = ["kind"] + self.machine.result_columns + ["late_row"]
-        rows = [("result",) + tuple(r) + (None,) for r in results]
-        blank = tuple(None for _ in self.machine.result_columns)
-        rows += [("late",) + blank + (json.dumps(r),) for r in late]
-        if rows:
-            yield pd.DataFrame(rows, columns=cols)
-
-    def _advance(self, key: tuple, doc: dict, watermark: int) -> list[tuple]:
-        pending = sorted(doc["pending"], key=self.machine.order)
-        ready = [r for r in pending if r["us"] < watermark]
-        doc["pending"] = [r for r in pending if r["us"] >= watermark]
-        out: list[tuple] = []
-        for row in ready:
-            out += self.machine.due(key, doc["machine"], row["us"])
-            out += self.machine.step(key, doc["machine"], row)
-        out += self.machine.due(key, doc["machine"], watermark)
-        return out
+def advance(released: DataFrame, machines: DataFrame | None, machine: Machine, keys: list[str], result_schema: str,
+            watermark: int | None) -> DataFrame:
+    """Hand released rows to the machines of their keys, and fire the deadlines that the watermark has passed.
 
-    def _save(self, doc: dict, watermark: int) -> None:
-        if not doc["pending"] and doc["machine"] == self.machine.start():
-            self.state.clear()
-            return
-        self.state.update((json.dumps(doc),))
-        # Timers fire once the watermark reaches them; the earliest pending row and
-        # the earliest deadline are enough, later ones are re-armed when these fire.
-        wake = [min(r["us"] for r in doc["pending"])] if doc["pending"] else []
-        wake += self.machine.deadlines(doc["machine"])
-        for t in sorted({t // 1_000 + 1 for t in wake}):  # timers are in milliseconds
-            if 1_000 * t > watermark:
-                self.handle.registerTimer(t)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        watermark = 1_000 * timerValues.getCurrentWatermarkInMs()
-        doc = self._load()
-        # What the watermark has released came before the new rows.
-        results = self._advance(key, doc, watermark) if watermark > 0 else []
-        late = []
-        for pdf in rows:
-            for rec in pdf[["us", "seq"] + self.fields].to_dict("records"):
-                rec = {k: (None if isinstance(v, float) and v != v else v) for k, v in rec.items()}
-                rec["us"], rec["seq"] = int(rec["us"]), int(rec["seq"])
-                if watermark > 0 and self.machine.too_late(rec, watermark):
-                    late.append(dict(rec, key=list(key)))
-                else:
-                    doc["pending"].append(rec)
-        if watermark > 0:
-            results += self._advance(key, doc, watermark)
-        self._save(doc, watermark)
-        yield from self._frame(results, late)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = 1_000 * timerValues.getCurrentWatermarkInMs()
-        doc = self._load()
-        results = self._advance(key, doc, watermark)
-        self._save(doc, watermark)
-        yield from self._frame(results, [])
-
-    def close(self) -> None:
-        pass
-
-
-def finish_state(spark: SparkSession, checkpoint: str, machine: Machine, key_names: list[str],
-                 result_schema: str) -> DataFrame:
-    """End of input: release every pending row and fire every deadline, per key, in batch."""
-    state = spark.read.format("statestore").option("stateVarName", STATE_VAR).load(checkpoint)
-    flat = state.select(*[F.col(f"key.{k}").alias(k) for k in key_names], F.col("value.doc").alias("doc"))
-
-    def finish(batches):
-        for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                key = tuple(rec[k] for k in key_names)
-                doc = json.loads(rec["doc"])
-                for row in sorted(doc["pending"], key=machine.order):
-                    out += machine.due(key, doc["machine"], row["us"])
-                    out += machine.step(key, doc["machine"], row)
-                out += machine.due(key, doc["machine"], None)
-            yield pd.DataFrame(out, columns=machine.result_columns)
-
-    return flat.mapInPandas(finish, result_schema)
+    ``machines`` holds each key's machine as JSON in ``doc``. Returns results,
+    and a row with ``doc`` and the key (``for_<key>``) for each machine that has
+    something to remember. ``watermark=None`` is the end of the input.
+    """
+    rows = released.withColumn("doc", F.lit(None).cast("string"))
+    if machines is not None:
+        rows = machines.unionByName(rows, allowMissingColumns=True)
+    schema = StructType.fromDDL(result_schema)
+    for key in keys:
+        schema = schema.add(f"for_{key}", released.schema[key].dataType)
+    schema = schema.add("doc", "string")
+    arrow, blank = to_arrow_schema(schema), (None,) * len(machine.result_columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def close() -> None:
+            out.extend((*r, *no_key) for r in machine.due(key, state, watermark))
+            if watermark is not None and state != machine.start():
+                out.append((*blank, *key, json.dumps(state)))
+
+        key, state, no_key, out = None, None, (None,) * (len(keys) + 1), []
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = tuple([row[k] for k in keys])
+                if own != key:
+                    if key is not None:
+                        close()
+                    key, state = own, machine.start()
+                if row["doc"] is not None:
+                    state = json.loads(row["doc"])
+                    continue
+                for r in machine.due(key, state, row["us"]):
+                    out.append((*r, *no_key))
+                for r in machine.step(key, state, row):
+                    out.append((*r, *no_key))
+            yield from table(out)
+            out.clear()
+        if key is not None:
+            close()
+            yield from table(out)
+
+    def table(out: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), arrow)], schema=arrow)
+
+    # A key's machine comes before its rows.
+    arranged = rows.repartition(*keys).sortWithinPartitions(*keys, F.col("doc").isNull(), "us", *machine.tie_fields, "seq")
+    return arranged.mapInArrow(run, schema)
 
 
 def run_gated(spark: SparkSession, job: str, stream: DataFrame, keys: list[str], fields: list[str],
@@ -165,39 +109,39 @@ def run_gated(spark: SparkSession, job: str, stream: DataFrame, keys: list[str],
     one changelog for each value of their ``status`` column.
     """
     ship_package(spark)
-    # The processor is also loaded by a helper process of the driver that does
-    # not see shipped files, so its classes travel by value.
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    gated = (stream.withWatermark("ts", delay).withColumn("us", F.unix_micros("ts")).drop("ts")
-             .select(*keys, "us", "seq", *fields))
-    out_schema = f"kind string, {result_schema}, late_row string"
-    replayed = gated.groupBy(*keys).transformWithStateInPandas(
-        statefulProcessor=GatedReplay(machine, fields), outputStructType=out_schema,
-        outputMode="Append", timeMode="EventTime")
+    delay_us = interval_micros(spark, delay)
     run = new_run(spark, job, checkpoint, output)
     late = run.changelog("late")
     results = {run.changelog(s): F.col("status") == s for s in statuses} or {run.changelog("results"): F.lit(True)}
+    waiting, machines = TimedRows(spark, run, "waiting", "us"), Changelog(run.checkpoint, "machines")
+
+    def watermark(largest: int | None) -> int | None:
+        return None if largest is None else largest // 1_000 * 1_000 - delay_us
+
+    def released(batch_id: int, since: int | None, until: int | None) -> DataFrame:
+        rows = waiting.rows(batch_id)
+        rows = rows if since is None else rows.where(F.col("us") >= since)
+        return rows if until is None else rows.where(F.col("us") < until)
 
     def sinks(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        before, now = map(watermark, waiting.add(batch, batch_id, delay_us + 1_000))
+        behind = F.lit(False) if before is None else F.col("us") < before
+        row = F.struct("us", "seq", *fields, F.array(*keys).alias("key"))
+        late.write(waiting.log.batch(spark, batch_id).where(behind).select(
+            F.to_json(row, {"ignoreNullFields": "false"}).alias("late_row")), batch_id)
+        known = machines.batch(spark, batch_id - 1) if batch_id else None
+        # Without any row so far, there is no watermark and nothing to release.
+        moved = advance(released(batch_id, before, now), known, machine, keys, result_schema, -(1 << 63) if now is None else now).persist()
         for log, own in results.items():
-            log.write(batch.where("kind = 'result'").where(own).drop("kind", "late_row"), batch_id)
-        late.write(batch.where("kind = 'late'").select("late_row"), batch_id)
-        batch.unpersist()
-
-    # Timers need the RocksDB state store; the query records it in its checkpoint.
-    provider_conf = "spark.sql.streaming.stateStore.providerClass"
-    previous = spark.conf.get(provider_conf, None)
-    spark.conf.set(provider_conf, ROCKSDB)
-    try:
-        run_until_caught_up(replayed, run, sinks, mode="append", timeout_s=timeout_s, trigger=trigger)
-    finally:
-        if previous is None:
-            spark.conf.unset(provider_conf)
-        else:
-            spark.conf.set(provider_conf, previous)
-    final = finish_state(spark, run.checkpoint, machine, keys, result_schema)
+            log.write(moved.where("doc IS NULL").where(own).select(*machine.result_columns), batch_id)
+        machines.write(moved.where("doc IS NOT NULL").select(*[F.col(f"for_{k}").alias(k) for k in keys], "doc"), batch_id)
+        moved.unpersist()
+
+    rows = stream.select(*keys, F.unix_micros("ts").alias("us"), "seq", *fields)
+    run_until_caught_up(rows, run, sinks, mode="append", timeout_s=timeout_s, trigger=trigger)
+    last, largest = waiting.end()
+    final = advance(released(last, watermark(largest), None), machines.batch(spark, last), machine, keys, result_schema, None)
+    final = final.select(*machine.result_columns)
     for log in results:
         final = final.unionByName(log.rows(spark).drop("batch_id"))
     return final, late.rows(spark).drop("batch_id")
@@ -275,7 +219,7 @@ class RisingAlerts(Machine):
 
     def step(self, key, state, row):
         t = row["temperature"]
-        if t is None:
+        if t is None or t != t:
             return []
         last = state["last"]
         if last is None or t < last:

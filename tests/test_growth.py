@@ -1,8 +1,9 @@
 """Work and state that must not grow faster than the input. All rows are made up."""
 
 from ripplekit.operators.windows import top_of_runs
-from ripplekit.streaming import jobs
+from ripplekit.streaming import jobs, replay
 from tests.tables import at, base_ms, write_tables
+from tests.test_stream_joins import add_file
 
 
 def test_windows_are_listed_only_for_keys_near_the_top(spark):
@@ -32,3 +33,15 @@ def test_hot_items_keep_one_count_per_item_and_slide(spark, tmp_path):
     found = jobs.hot_items_stream(spark, write_tables(behaviour_lines=views), output=str(tmp_path)).collect()
     assert spark.read.parquet(f"{tmp_path}/_checkpoint/counts").count() == 2
     assert len(found) == 24 and {(r.rank, r.item_id, r.view_count) for r in found} == {(1, 0, 20), (2, 1, 10)}
+
+
+def test_an_order_is_remembered_until_it_is_paid_or_times_out(spark, tmp_path):
+    """The watermark passes each file's orders with the next file; only "b" is still open then."""
+    files = [[("a", "create", at(0), 1), ("b", "create", at(9_000), 2), ("a", "pay", at(1_000), 3), ("c", "x", at(10_000), 4)],
+             [("b", "pay", at(13_000), 5), ("c", "create", at(30_000), 6)]]
+    for number, events in enumerate(files):
+        add_file(tmp_path / "in", "order_events", number, events)
+    found = replay.order_timeout_stream(spark, str(tmp_path / "in"), delay="0 seconds", output=f"{tmp_path}/out").collect()
+    assert sorted((r.order_id, r.status) for r in found) == [("a", "paid"), ("b", "paid"), ("c", "timeout")]
+    machines = spark.read.parquet(f"{tmp_path}/out/_checkpoint/machines")
+    assert [r.order_id for r in machines.where("batch_id = 0").collect()] == ["b"]
