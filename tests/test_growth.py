@@ -45,3 +45,14 @@ def test_an_order_is_remembered_until_it_is_paid_or_times_out(spark, tmp_path):
     assert sorted((r.order_id, r.status) for r in found) == [("a", "paid"), ("b", "paid"), ("c", "timeout")]
     machines = spark.read.parquet(f"{tmp_path}/out/_checkpoint/machines")
     assert [r.order_id for r in machines.where("batch_id = 0").collect()] == ["b"]
+
+
+def test_a_payment_waits_for_its_order_in_a_later_file(spark, tmp_path):
+    orders = [[("a", "pay", at(1_000), 1), ("z", "pay", at(2_000), 2)], [("b", "pay", at(4_000), 3)]]
+    payments = [[("b", "card", at(1_500), 4)], [("a", "card", at(3_000), 5)]]
+    for number in range(2):
+        add_file(tmp_path / "in", "order_events", number, orders[number])
+        add_file(tmp_path / "in", "pay_events", number, payments[number])
+        found = replay.reconcile_payments_stream(spark, str(tmp_path / "in"), delay="0 seconds", output=f"{tmp_path}/out")
+    assert sorted((r.order_id, r.status) for r in found.collect()) == [("a", "matched"), ("b", "matched"), ("z", "order_only")]
+    assert spark.read.parquet(f"{tmp_path}/out/_checkpoint/waiting").count() == 5
