@@ -1,5 +1,9 @@
 """Work and state that must not grow faster than the input. All rows are made up."""
 
+import os
+
+from pyspark.sql import functions as F
+
 from ripplekit.operators.windows import top_of_runs
 from ripplekit.streaming import jobs, replay
 from tests.tables import at, base_ms, write_tables
@@ -56,3 +60,12 @@ def test_a_payment_waits_for_its_order_in_a_later_file(spark, tmp_path):
         found = replay.reconcile_payments_stream(spark, str(tmp_path / "in"), delay="0 seconds", output=f"{tmp_path}/out")
     assert sorted((r.order_id, r.status) for r in found.collect()) == [("a", "matched"), ("b", "matched"), ("z", "order_only")]
     assert spark.read.parquet(f"{tmp_path}/out/_checkpoint/waiting").count() == 5
+
+
+def test_a_busy_key_waits_as_rows_not_in_its_machine(spark, tmp_path):
+    readings = [("s", at(n), 1.0, n, at(n)) for n in range(2_000)]
+    folder = write_tables(sensor_readings=readings, gate_controls=[("s", at(500), 1_000, 1)])
+    found = replay.control_gate_stream(spark, folder, delay="1 second", output=str(tmp_path))
+    assert sorted(r.seq for r in found.collect()) == list(range(500, 1_501))
+    machines = spark.read.parquet(f"{tmp_path}/_checkpoint/machines").agg(F.max(F.length("doc"))).first()[0]
+    assert machines < 100 and os.path.isdir(f"{tmp_path}/_checkpoint/waiting")
