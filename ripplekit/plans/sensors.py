@@ -12,11 +12,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.functions.text import jvm_hash_sql
+from ripplekit.operators.state import scan_groups
 from ripplekit.operators.udaf import Mean, aggregate_by
 from ripplekit.sources.connectors import bulk_bodies, send_bodies, upsert_hash
 from ripplekit.sources.tables import read_table
@@ -138,22 +140,35 @@ def window_udaf(spark: SparkSession, data_dir: str, time_col: str = "arrived_at"
     return aggregate_by(keyed, ["sensor_id", "window_end"], "temperature", Mean(), "avg_temp")
 
 
-def window_apply(spark: SparkSession, data_dir: str, time_col: str = "arrived_at", size: str = "5 seconds"):
-    """A user function over all readings of each (sensor, window), given the key and bounds."""
+def mean_and_count(sensor_id: str, start_ms: int, end_ms: int, temperatures: np.ndarray) -> tuple:
+    """One row for all readings of a sensor's window; a missing temperature is NaN."""
+    known = temperatures[~np.isnan(temperatures)]
+    return sensor_id, float(known.mean()) if len(known) else None, len(temperatures), start_ms, end_ms
+
+
+def window_apply(spark: SparkSession, data_dir: str, time_col: str = "arrived_at", size: str = "5 seconds",
+                 fn: Callable[[str, int, int, np.ndarray], tuple] = mean_and_count) -> DataFrame:
+    """A user function over all readings of each (sensor, window), given the key and bounds.
+
+    There may be nearly as many windows as readings, so ``fn`` gets slices of
+    a sorted array instead of a frame of its own for each window.
+    """
     grouped = readings(spark, data_dir).select(
         "sensor_id", "temperature", F.window(time_col, size).alias("w")).select(
         "sensor_id", "temperature", F.unix_millis("w.start").alias("window_start_ms"),
         F.unix_millis("w.end").alias("window_end_ms"))
-
-    def summarise(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        sensor_id, start, end = key
-        temps = pdf["temperature"].dropna()
-        return pd.DataFrame({"sensor_id": [sensor_id], "avg_temp": [temps.mean() if len(temps) else None],
-                             "reading_count": [len(pdf)], "window_start_ms": [start], "window_end_ms": [end]})
-
-    return grouped.groupBy("sensor_id", "window_start_ms", "window_end_ms").applyInPandas(
-        summarise, "sensor_id string, avg_temp double, reading_count bigint, window_start_ms bigint, "
-                   "window_end_ms bigint")
+    columns = ["sensor_id", "avg_temp", "reading_count", "window_start_ms", "window_end_ms"]
+
+    def each(rows: pd.DataFrame) -> pd.DataFrame:
+        sensors, starts, ends = (rows[c].to_numpy() for c in ("sensor_id", "window_start_ms", "window_end_ms"))
+        temperatures = rows["temperature"].to_numpy(dtype=float)
+        first = np.flatnonzero(np.r_[True, (sensors[1:] != sensors[:-1]) | (starts[1:] != starts[:-1])])
+        found = [fn(sensors[i], int(starts[i]), int(ends[i]), temperatures[i:j]) for i, j in zip(first, [*first[1:], len(rows)])]
+        return pd.DataFrame(found, columns=columns)
+
+    return scan_groups(grouped, ["sensor_id", "window_start_ms", "window_end_ms"], [], None,
+                       "sensor_id string, avg_temp double, reading_count bigint, window_start_ms bigint, window_end_ms bigint",
+                       columns, batch_fn=each)
 
 
 def open_task(task_index: int) -> dict:

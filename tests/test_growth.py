@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from ripplekit.operators.windows import top_of_runs
+from ripplekit.plans import sensors
 from ripplekit.streaming import jobs, replay
 from tests.tables import at, base_ms, write_tables
 from tests.test_stream_joins import add_file
@@ -69,3 +70,13 @@ def test_a_busy_key_waits_as_rows_not_in_its_machine(spark, tmp_path):
     assert sorted(r.seq for r in found.collect()) == list(range(500, 1_501))
     machines = spark.read.parquet(f"{tmp_path}/_checkpoint/machines").agg(F.max(F.length("doc"))).first()[0]
     assert machines < 100 and os.path.isdir(f"{tmp_path}/_checkpoint/waiting")
+
+
+def test_a_window_function_gets_each_window_whole(spark):
+    def spread(sensor_id, start_ms, end_ms, temperatures):
+        return sensor_id, float(temperatures.max() - temperatures.min()), len(temperatures), start_ms, end_ms
+
+    folder = write_tables(sensor_readings=[("s", at(0), 4.0, 1, at(0)), ("t", at(0), 1.0, 2, at(10)), ("s", at(0), 9.0, 3, at(4_999)),
+                                           ("s", at(0), 2.0, 4, at(5_000))])
+    found = sensors.window_apply(spark, folder, fn=spread).collect()
+    assert sorted((r.sensor_id, r.avg_temp, r.reading_count) for r in found) == [("s", 0.0, 1), ("s", 5.0, 2), ("t", 0.0, 1)]
