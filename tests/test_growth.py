@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ripplekit.operators.windows import top_of_runs
+from ripplekit.operators.windows import near_top, slot_runs, top_of_runs
 from ripplekit.plans import sensors
 from ripplekit.streaming import jobs, replay
 from tests.tables import at, base_ms, write_tables
@@ -23,6 +23,23 @@ def test_windows_are_listed_only_for_keys_near_the_top(spark):
         e: [("b", 6), ("a", 5)] for e in range(15, 20)} | {20: [("c", 3)]}
 
 
+def test_keys_far_from_the_top_need_no_running_sums(spark):
+    """Two keys lead everywhere; "late" leads one window across two stretches of slots; the tail never does."""
+    counts = [(k, slot, 10) for k in ("a", "b") for slot in range(12)] + [("late", 3, 20), ("late", 4, 20)]
+    counts += [(f"tail{n}", n % 12, 1) for n in range(50)]
+    per_slot = spark.createDataFrame(counts, "key string, slot bigint, n bigint")
+    near = near_top(per_slot, "key", "n", 2, 4)
+    assert {r.key for r in near.select("key").distinct().collect()} == {"a", "b", "late"}
+
+    def top(rows):
+        return sorted(tuple(r) for r in top_of_runs(slot_runs(rows, ["key"], 4, "n"), "key", "n", 2, 4).select("e", "rank", "key", "n").collect())
+
+    assert top(near) == top(per_slot)
+    # With fewer leaders than places, any key may be among the first.
+    few = per_slot.where("key <> 'b'")
+    assert top(near_top(few, "key", "n", 2, 4)) == top(few)
+
+
 def test_ranked_windows_keep_one_count_per_row_not_per_window(spark, tmp_path):
     """A request lies in 120 windows, but the checkpoint holds it once."""
     lines = [(n, f"10.0.0.1 - - 06/05/2024:00:{n:02d}:00 +0000 GET /{n % 7} HTTP/1.1") for n in range(40)]
