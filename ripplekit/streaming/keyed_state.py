@@ -17,7 +17,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from ripplekit.operators.scan import Running, running
 from ripplekit.plans.sensors import count_changes
 from ripplekit.session import ship_package
-from ripplekit.streaming.runtime import new_run, run_until_caught_up, run_until_idle, rocksdb_state, table_stream
+from ripplekit.streaming.runtime import clock_ticks, new_run, run_until_caught_up, run_until_idle, rocksdb_state, table_stream
 
 
 def _with_state(rows: DataFrame, keys: list[str], processor: StatefulProcessor, schema: str, time_mode: str) -> DataFrame:
@@ -125,7 +125,7 @@ def arrival_time_followups_stream(spark: SparkSession, data_dir: str, delay_ms:
     sent by the next run on this checkpoint.
     """
     sizes = table_stream(spark, data_dir, "sensor_readings").select("sensor_id").mapInPandas(_sizes, "sensor_id string, n bigint")
-    notices = _with_state(sizes, ["sensor_id"], Notices(delay_ms),
+    notices = _with_state(clock_ticks(sizes), ["sensor_id"], Notices(delay_ms),
                           "sensor_id string, notice_ms bigint, sent_ms bigint, reading_count bigint", "ProcessingTime")
     run = new_run(spark, "arrival_time_followups", checkpoint, output)
     log = run.changelog("notices")

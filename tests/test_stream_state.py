@@ -162,6 +162,14 @@ def test_notices_wait_for_the_clock_and_survive_a_stop(spark, tmp_path):
     assert counts == {"s1": 5, "s2": 3, "s3": 1} and len({(r.sensor_id, r.notice_at) for r in found}) == len(found)
 
 
+def test_notices_survive_a_stop_between_micro_batches(spark, tmp_path):
+    data, out = growing(tmp_path / "in"), f"{tmp_path}/out"
+    with pytest.raises(TimeoutError):  # the second micro-batch would come much later
+        keyed_state.arrival_time_followups_stream(spark, data, interval="1 day", output=out, timeout_s=20)
+    found = keyed_state.arrival_time_followups_stream(spark, data, output=out, timeout_s=300).collect()
+    assert sum(r.reading_count for r in found) == 9
+
+
 def test_a_silent_stream_holds_the_watermark(spark, data_root, tmp_path):
     for write in in_time_order(data_root, "order_events", tmp_path, 3):
         write()
